@@ -78,7 +78,7 @@ def parse_offset_time_ms(text, pattern: str = OFFSET_TIME_PATTERN) -> Column:
     offsets do not match the pattern and give null, as do impossible dates or times.
     """
     t = _col(text)
-    day = F.try_to_date(F.regexp_extract(t, pattern, 1), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.regexp_extract(t, pattern, 1), "yyyy-MM-dd")
     hh = F.regexp_extract(t, pattern, 2).cast("int")
     mi = F.regexp_extract(t, pattern, 3).cast("int")
     ss = F.regexp_extract(t, pattern, 4).cast("int")
