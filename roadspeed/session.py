@@ -51,7 +51,7 @@ def shared_root(spark: SparkSession) -> str:
     Jobs keep their checkpoints, ledgers and output tables below it, so that any
     executor and any later run can read them.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
