@@ -5,7 +5,8 @@ an id (``mid``) and a publish time (``PBT``); flow items (``FI``) carry a segmen
 (``TMC.PC``) and speed entries (``CF[].SP``). Bodies are parsed once with an explicit
 schema that keeps only those paths; the ingest rules are checked per row with
 higher-order functions, so no rule needs a shuffle. Only the segment lookup joins,
-against the (size-checked, broadcast) dimension.
+against the dimension; callers pass it through ``segments.sized_broadcast`` once so
+that a count proves it small before it is broadcast.
 
 Rules, in order (the first broken one names the reason):
 
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from roadspeed import schemas
 from roadspeed.functions.timefmt import parse_offset_time_ms
 from roadspeed.operators.readings import order_key
-from roadspeed.operators.segments import sized_broadcast
 
 REASONS = ("fetch", "parse", "structure", "time", "reading")
 
@@ -98,7 +98,7 @@ def parse_bodies(snapshots: DataFrame) -> DataFrame:
 
 
 def _segment_codes(segments: DataFrame) -> DataFrame:
-    return sized_broadcast(segments.select(F.col("pc").alias("_pc"), F.lit(True).alias("_known")))
+    return segments.select(F.col("pc").alias("_pc"), F.lit(True).alias("_known"))
 
 
 def check_snapshots(parsed: DataFrame, segments: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def reading_failures(parsed: DataFrame, segments: DataFrame) -> DataFrame:
 def valid_parsed(parsed: DataFrame, segments: DataFrame) -> DataFrame:
     """Parsed snapshots that break no rule."""
     return (parsed.filter(F.col("pre_reason").isNull())
-            .join(sized_broadcast(reading_failures(parsed, segments)), "snapshot_id", "left_anti"))
+            .join(reading_failures(parsed, segments), "snapshot_id", "left_anti"))
 
 
 def flatten_entries(parsed: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def events_of(valid: DataFrame, segments: DataFrame) -> DataFrame:
 
     ``order`` ranks events by snapshot id, then by place in the body.
     """
-    seg = sized_broadcast(segments.select(F.col("pc").alias("_pc"), "lat", "lon"))
+    seg = segments.select(F.col("pc").alias("_pc"), "lat", "lon")
     entries = valid.select("snapshot_id", F.posexplode(speed_entries(F.col("rws")))
                            .alias("pos", "e"))
     return (entries.join(seg, F.col("e.pc") == F.col("_pc"), "inner")
@@ -175,7 +175,7 @@ def events_of(valid: DataFrame, segments: DataFrame) -> DataFrame:
 
 def unmatched_items(valid: DataFrame, locations: DataFrame) -> DataFrame:
     """Codes of valid snapshots' items that no dimension row holds, with counts."""
-    codes = sized_broadcast(locations.select(F.col("pc").alias("_pc")).distinct())
+    codes = locations.select(F.col("pc").alias("_pc")).distinct()
     items = valid.select("snapshot_id", F.explode(flow_items(F.col("rws"))).alias("item"))
     return (items.join(codes, F.col("item.pc") == F.col("_pc"), "left_anti")
             .groupBy(F.col("item.pc").alias("pc"))

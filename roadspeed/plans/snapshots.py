@@ -21,8 +21,9 @@ from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, write_b
 
 
 def _segments(spark: SparkSession, root: str, box: str | None = None) -> DataFrame:
+    """The current dimension, broadcast when a count shows it small enough."""
     latest = segments.latest_segments(read_table(spark, root, "tmc_locations"))
-    return segments.in_box(latest, box)
+    return segments.sized_broadcast(segments.in_box(latest, box))
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +70,8 @@ def unmatched_flow_items(spark: SparkSession, root: str) -> DataFrame:
     """Codes of valid snapshots that the dimension lacks, with how often they occur."""
     parsed = _parsed(spark, root)
     valid = snapshots.valid_parsed(parsed, _segments(spark, root))
-    return snapshots.unmatched_items(valid, read_table(spark, root, "tmc_locations"))
+    codes = segments.sized_broadcast(read_table(spark, root, "tmc_locations").select("pc").distinct())
+    return snapshots.unmatched_items(valid, codes)
 
 
 def snapshot_publish_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +96,7 @@ def ingest_batch(batch: DataFrame, dimension: DataFrame, box: str | None = None)
     quarantine = (checked.filter(~F.col("valid"))
                   .select("snapshot_id", "source_file", "fetched_at", "reason"))
     valid = snapshots.valid_parsed(parsed, dimension)
-    events = snapshots.events_of(valid, segments.in_box(dimension, box))
+    events = snapshots.events_of(valid, segments.in_box(dimension, box) if box else dimension)
     records = messages.encode_events(events, keep=("snapshot_id",))
     return quarantine, records
 
@@ -115,8 +117,8 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
     root, name = landing.rstrip("/").rsplit("/", 1)
     stream = read_table_stream(spark, root, name.removesuffix(".parquet"))
     loc_root, loc_name = locations.rstrip("/").rsplit("/", 1)
-    dimension = segments.latest_segments(
-        read_table(spark, loc_root, loc_name.removesuffix(".parquet")))
+    dimension = segments.sized_broadcast(segments.latest_segments(
+        read_table(spark, loc_root, loc_name.removesuffix(".parquet"))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
