@@ -45,13 +45,19 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Session option naming the folder for job state and outputs; defaults to the
+# cluster-shared ``spark.checkpoint.dir``.
+JOBS_ROOT_KEY = "roadspeed.jobs.root"
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-shared folder jobs keep their checkpoints and output tables in.
 
-    Jobs keep their checkpoints, ledgers and output tables below it, so that any
-    executor and any later run can read them.
+    ``roadspeed.jobs.root`` when set, else ``spark.checkpoint.dir``: any executor and
+    any later run of the same job can read it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (spark.conf.get(JOBS_ROOT_KEY, None) or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
