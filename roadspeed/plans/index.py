@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadspeed.functions.timefmt import utc_text
 from roadspeed.operators import documents, messages, readings, windows
-from roadspeed.plans.log import LOG_KEEP, log_window_documents
+from roadspeed.plans.log import log_window_documents
 from roadspeed.session import job_folder, prepare
 from roadspeed.sources.tables import read_table
 
@@ -56,7 +56,8 @@ def index_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _computed_windows(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
-    events = messages.decoded_events(read_table(spark, root, "speed_log"), LOG_KEEP)
+    # The codec step is opaque to column pruning, so pass it only what is used.
+    events = messages.decoded_events(read_table(spark, root, "speed_log"), ("seq",))
     return windows.window_speeds(events, minutes, order="seq")
 
 
@@ -115,7 +116,7 @@ def index_upsert_by_window(spark: SparkSession, root: str, out: str | None = Non
         existing = spark.read.parquet(f"{records}/v={current}")
     else:
         existing = _stored_as_documents(_stored(spark, root))
-    events = messages.decoded_events(read_table(spark, root, "speed_log"), LOG_KEEP)
+    events = messages.decoded_events(read_table(spark, root, "speed_log"), ("seq",))
     new = log_window_documents(events, 5)
     return merge_into_index(spark, existing, new, records)
 

@@ -96,3 +96,48 @@ def test_events_count_agrees(spark):
     total = plans.parse_snapshots(spark, root).agg(F.sum("events")).first()[0]
     assert plans.snapshot_events(spark, root).count() == total
     assert plans.ingest_snapshot_files(spark, root).count() == total
+
+
+def _raw_text(v):
+    if v is None:
+        return None
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, separators=(",", ":"))
+    return v
+
+
+def reference_flatten(rows):
+    """Speed entries of parseable bodies with the literal text of every scalar."""
+    out = []
+    for r in rows:
+        if r["http_status"] != 200 or r["body"] is None:
+            continue
+        try:
+            doc = json.loads(r["body"], parse_float=lambda s: s, parse_int=lambda s: s)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("RWS"), list):
+            continue
+        for a in doc["RWS"]:
+            for w in (a.get("RW") or []) if isinstance(a, dict) else []:
+                if not isinstance(w, dict):
+                    continue
+                for f in w.get("FIS") or []:
+                    for i in (f.get("FI") or []) if isinstance(f, dict) else []:
+                        if not isinstance(i, dict):
+                            continue
+                        tmc = i.get("TMC")
+                        pc = tmc.get("PC") if isinstance(tmc, dict) else None
+                        for c in i.get("CF") or []:
+                            sp = c.get("SP") if isinstance(c, dict) else None
+                            out.append((r["snapshot_id"], _raw_text(w.get("mid")),
+                                        _raw_text(w.get("PBT")), _raw_text(pc), _raw_text(sp)))
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flatten_keeps_literal_text(spark, folder):
+    root = data_dir(folder)
+    got = sorted((tuple(r) for r in plans.flatten_flow_items(spark, root).collect()), key=str)
+    rows = [r.asDict() for r in read_table(spark, root, "flow_snapshots").collect()]
+    assert got == reference_flatten(rows)
