@@ -15,14 +15,14 @@ from roadspeed.functions.timefmt import utc_text
 from roadspeed.operators import documents, messages, readings, windows
 from roadspeed.plans.log import log_window_documents
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import read_table
+from roadspeed.sources.tables import read_table, spread
 
 DOC_COLUMNS = ("doc_id", "indexed_at", "tmc_code", "lat", "lon", "speed", "window_end")
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return documents.read_documents(read_table(spark, root, "speed_index"))
+    return documents.read_documents(spread(read_table(spark, root, "speed_index")))
 
 
 def read_speed_index(spark: SparkSession, root: str) -> DataFrame:

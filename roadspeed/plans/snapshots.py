@@ -16,7 +16,7 @@ from roadspeed.functions.bbox import Box
 from roadspeed.operators import documents, messages, segments, snapshots, windows
 from roadspeed.plans.log import write_documents
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import read_table, read_table_stream, table_path
+from roadspeed.sources.tables import read_table, read_table_stream, spread, table_path
 from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, write_batch
 
 
@@ -28,7 +28,7 @@ def _segments(spark: SparkSession, root: str, box: str | None = None) -> DataFra
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return snapshots.parse_bodies(read_table(spark, root, "flow_snapshots"))
+    return snapshots.parse_bodies(spread(read_table(spark, root, "flow_snapshots")))
 
 
 def parse_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +91,7 @@ def ingest_batch(batch: DataFrame, dimension: DataFrame, box: str | None = None)
 
     ``box`` keeps only segments inside it; validation still uses the whole dimension.
     """
-    parsed = snapshots.parse_bodies(batch)
+    parsed = snapshots.parse_bodies(spread(batch))
     checked = snapshots.check_snapshots(parsed, dimension)
     quarantine = (checked.filter(~F.col("valid"))
                   .select("snapshot_id", "source_file", "fetched_at", "reason"))

@@ -54,3 +54,17 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its input has fewer splits.
+
+    A table landed as one large file yields a single task per row group, which then
+    parses or decodes alone. When the scan has fewer partitions than the default
+    parallelism, a round-robin repartition spreads the CPU-heavy steps that follow; a
+    scan that is already split widely is left alone, so large inputs pay nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
