@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadspeed.functions.timefmt import utc_text
 from roadspeed.operators import documents, messages, readings, windows
 from roadspeed.plans.log import log_window_documents
+from roadspeed.plans.readings import _geohash_sql
 from roadspeed.session import job_folder, prepare
 from roadspeed.sources.tables import read_table, spread
 
@@ -25,23 +26,62 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return documents.read_documents(spread(read_table(spark, root, "speed_index")))
 
 
+READ_SPEED_INDEX_SQL = r"""
+WITH p AS (
+  SELECT doc_id, indexed_at, json_type(source, '$.tmc_code') AS tt,
+         json_extract_string(source, '$.tmc_code') AS tc, json_type(source, '$.location') AS lt,
+         json_extract_string(source, '$.location') AS loc, json_type(source, '$.speed') AS st,
+         json_extract_string(source, '$.speed') AS sp, json_type(source, '$.timestamp') AS tst,
+         json_extract_string(source, '$.timestamp') AS ts
+  FROM speed_index WHERE json_valid(source) AND json_type(source) = 'OBJECT')
+SELECT doc_id, indexed_at, CAST(tc AS INTEGER) AS tmc_code,
+       CAST(regexp_extract(loc, '^(-?\d+(\.\d+)?),', 1) AS DOUBLE) AS lat,
+       CAST(regexp_extract(loc, ',(-?\d+(\.\d+)?)$', 1) AS DOUBLE) AS lon,
+       CAST(sp AS DOUBLE) AS speed, strptime(ts, '%Y-%m-%dT%H:%M:%S%z') AS window_end
+FROM p
+WHERE tt IN ('UBIGINT', 'BIGINT') AND TRY_CAST(tc AS INTEGER) IS NOT NULL AND lt = 'VARCHAR'
+  AND regexp_full_match(loc, '-?\d+(\.\d+)?,-?\d+(\.\d+)?') AND st IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+  AND tst = 'VARCHAR' AND regexp_full_match(ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}')"""
+
+
 def read_speed_index(spark: SparkSession, root: str) -> DataFrame:
     """Readable stored documents as typed rows."""
     return _stored(spark, root).select(*DOC_COLUMNS)
 
 
+TIME_RANGE_DOCUMENTS_SQL = f"""
+SELECT * FROM ({READ_SPEED_INDEX_SQL})
+WHERE window_end BETWEEN TIMESTAMPTZ '2026-03-09 00:00:00+00' AND TIMESTAMPTZ '2026-03-09 12:00:00+00'"""
+
+
 def time_range_documents(spark: SparkSession, root: str, start: str = "2026-03-09T00:00:00Z",
                          end: str = "2026-03-09T12:00:00Z") -> DataFrame:
     """Stored documents whose window end lies in [start, end] (instants)."""
     return documents.in_time_range(_stored(spark, root), start, end).select(*DOC_COLUMNS)
 
 
+DASHBOARD_TILE_MAP_SQL = f"""
+SELECT {_geohash_sql('lat', 'lon', 5)} AS cell, avg(speed) AS speed, count(*) AS docs,
+       avg(lat) AS lat, avg(lon) AS lon
+FROM ({READ_SPEED_INDEX_SQL})
+WHERE window_end BETWEEN TIMESTAMPTZ '2026-03-09 00:00:00+00' AND TIMESTAMPTZ '2026-03-10 00:00:00+00'
+GROUP BY 1"""
+
+
 def dashboard_tile_map(spark: SparkSession, root: str, start: str = "2026-03-09T00:00:00Z",
                        end: str = "2026-03-10T00:00:00Z", precision: int = 5) -> DataFrame:
     """Dashboard tiles: documents in a date range rolled up per geohash cell."""
     return documents.tile_map(documents.in_time_range(_stored(spark, root), start, end), precision)
 
 
+DASHBOARD_TILE_WINDOWS_SQL = f"""
+SELECT {_geohash_sql('lat', 'lon', 4)} AS cell, window_end, avg(speed) AS speed, count(*) AS docs,
+       count(DISTINCT tmc_code) AS segments
+FROM ({READ_SPEED_INDEX_SQL})
+WHERE window_end BETWEEN TIMESTAMPTZ '2026-03-09 06:00:00+00' AND TIMESTAMPTZ '2026-03-09 10:00:00+00'
+GROUP BY 1, 2"""
+
+
 def dashboard_tile_windows(spark: SparkSession, root: str,
                            start: str = "2026-03-09T06:00:00Z",
                            end: str = "2026-03-09T10:00:00Z", precision: int = 4) -> DataFrame:
@@ -50,6 +90,13 @@ def dashboard_tile_windows(spark: SparkSession, root: str,
                                   precision)
 
 
+INDEX_DUPLICATE_DOCUMENTS_SQL = f"""
+SELECT tmc_code, window_end, count(*) AS copies, count(DISTINCT speed) AS speeds,
+       arg_min(doc_id, (indexed_at, doc_id)) AS first_doc
+FROM ({READ_SPEED_INDEX_SQL})
+GROUP BY tmc_code, window_end HAVING count(*) > 1"""
+
+
 def index_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """(segment, window) pairs stored more than once."""
     return documents.duplicate_documents(_stored(spark, root))
