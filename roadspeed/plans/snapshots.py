@@ -80,6 +80,16 @@ def snapshot_publish_lag(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.publish_lag(snapshots.valid_parsed(parsed, _segments(spark, root)))
 
 
+REPEATED_SNAPSHOTS_SQL = """
+WITH ok AS (SELECT snapshot_id, fetched_at, body FROM flow_snapshots
+            WHERE http_status = 200 AND body IS NOT NULL),
+f AS (SELECT snapshot_id, fetched_at, first_value(snapshot_id) OVER w AS first_id,
+             first_value(fetched_at) OVER w AS first_at, row_number() OVER w AS rn
+      FROM ok WINDOW w AS (PARTITION BY body ORDER BY fetched_at, snapshot_id))
+SELECT snapshot_id, first_id, (epoch_us(fetched_at) - epoch_us(first_at)) / 1e6 AS gap_s
+FROM f WHERE rn > 1"""
+
+
 def repeated_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots whose body repeats an earlier response unchanged."""
     prepare(spark)

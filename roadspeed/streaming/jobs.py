@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadspeed.functions.timefmt import window_end_ms
 from roadspeed.operators import documents, messages, readings
 from roadspeed.operators.windows import check_minutes
+from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
 from roadspeed.sources.tables import read_table, read_table_stream
 from roadspeed.streaming.runner import AVAILABLE_NOW, run_to_files
@@ -45,6 +46,10 @@ def stream_window_speeds(events: DataFrame, minutes: int = 5,
                     "lon"))
 
 
+# A single backlog micro-batch emits exactly the windows the watermark has closed.
+READINGS_STREAM_WINDOWS_SQL = CLOSED_WINDOW_SPEEDS_SQL
+
+
 def readings_stream_windows(spark: SparkSession, root: str, minutes: int = 5,
                             trigger: str = AVAILABLE_NOW, out: str | None = None) -> DataFrame:
     """Stream landed readings into closed-window speeds; invalid readings quarantined."""
@@ -104,6 +109,10 @@ def stream_distinct(events: DataFrame, delay: str = "60 seconds") -> DataFrame:
             .select(*DISTINCT_COLUMNS))
 
 
+# Over a single backlog micro-batch every identity's first arrival is emitted.
+STREAM_DISTINCT_READINGS_SQL = DISTINCT_READINGS_SQL
+
+
 def stream_distinct_readings(spark: SparkSession, root: str, trigger: str = AVAILABLE_NOW,
                              out: str | None = None) -> DataFrame:
     """Streaming de-duplication of landed readings; invalid readings quarantined."""

@@ -4,10 +4,11 @@ import pytest
 
 from compare import diff, duck
 from conftest import data_dir
-from roadspeed.plans import index, log, readings
+from roadspeed.plans import index, log, readings, snapshots
+from roadspeed.streaming import jobs
 
 CASES = [
-    (mod, name) for mod in (readings, log, index)
+    (mod, name) for mod in (readings, log, index, snapshots, jobs)
     for name in dir(mod) if name.endswith("_SQL") and callable(getattr(mod, name[:-4].lower(), None))
 ]
 
