@@ -8,6 +8,7 @@ find replays, reconcile the index with the event log and merge recomputed docume
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,21 +134,20 @@ def merge_into_index(spark: SparkSession, existing: DataFrame, new: DataFrame, r
     merged = documents.upsert(existing, new)
     version = _latest_version(spark, records) + 1
     merged.write.mode("overwrite").parquet(f"{records}/v={version}")
-    return spark.read.parquet(f"{records}/v={version}").select(*MERGED_COLUMNS)
+    return spark.read.parquet(records).filter(F.col("v") == version).select(*MERGED_COLUMNS)
 
 
 def _latest_version(spark: SparkSession, records: str) -> int:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(records)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """Highest committed version under ``records`` (0 when there is none yet).
+
+    Versions are partitions ``v=<n>``; a write that did not commit leaves no data
+    files, so it does not count.
+    """
+    try:
+        latest = spark.read.parquet(records).agg(F.max("v")).first()[0]
+    except AnalysisException:
         return 0
-    versions = [0]
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions)
+    return int(latest or 0)
 
 
 def index_upsert_by_window(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -160,7 +160,7 @@ def index_upsert_by_window(spark: SparkSession, root: str, out: str | None = Non
     records = f"{out or job_folder(spark, 'index_upsert_by_window', root)}/records"
     current = _latest_version(spark, records)
     if current:
-        existing = spark.read.parquet(f"{records}/v={current}")
+        existing = spark.read.parquet(records).filter(F.col("v") == current)
     else:
         existing = _stored_as_documents(_stored(spark, root))
     events = messages.decoded_events(read_table(spark, root, "speed_log"), ("seq",))
