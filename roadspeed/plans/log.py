@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import documents, lateness, messages, ordered, readings, windows
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import read_table, read_table_stream, table_path
+from roadspeed.sources.tables import TABLE_SCHEMAS, read_path_stream, read_table, table_path
 from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, write_batch
 
 LOG_KEEP = ("seq", "partition", "offset", "log_time")
@@ -171,8 +171,7 @@ def archive_log(spark: SparkSession, log_path: str, archive: str, quarantine: st
     checkpoint remembers consumed log input, so reruns and restarts add nothing twice.
     """
     prepare(spark)
-    root, name = log_path.rstrip("/").rsplit("/", 1)
-    stream = read_table_stream(spark, root, name.removesuffix(".parquet"))
+    stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode_messages(batch, LOG_KEEP).persist()
@@ -221,8 +220,7 @@ def publish_readings(spark: SparkSession, readings_path: str, log: str, quaranti
     reruns and restarts publish nothing twice.
     """
     prepare(spark)
-    root, name = readings_path.rstrip("/").rsplit("/", 1)
-    stream = read_table_stream(spark, root, name.removesuffix(".parquet"))
+    stream = read_path_stream(spark, readings_path, TABLE_SCHEMAS["speed_readings"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(readings.invalid_readings(batch), quarantine, batch_id)

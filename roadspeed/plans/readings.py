@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspeed.functions.bbox import Box
 from roadspeed.functions.timefmt import MS_PER_HOUR, utc_date
 from roadspeed.operators import dedup, lateness, readings, segments, windows
 from roadspeed.session import prepare

@@ -16,7 +16,8 @@ from roadspeed.functions.bbox import Box
 from roadspeed.operators import documents, messages, segments, snapshots, windows
 from roadspeed.plans.log import write_documents
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import read_table, read_table_stream, spread, table_path
+from roadspeed.sources.tables import (TABLE_SCHEMAS, read_path_stream, read_table, spread,
+                                       table_path)
 from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, write_batch
 
 
@@ -124,11 +125,9 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
     prepare(spark)
     if box is not None:
         Box.parse(box)
-    root, name = landing.rstrip("/").rsplit("/", 1)
-    stream = read_table_stream(spark, root, name.removesuffix(".parquet"))
-    loc_root, loc_name = locations.rstrip("/").rsplit("/", 1)
+    stream = read_path_stream(spark, landing, TABLE_SCHEMAS["flow_snapshots"])
     dimension = segments.sized_broadcast(segments.latest_segments(
-        read_table(spark, loc_root, loc_name.removesuffix(".parquet"))))
+        spark.read.schema(TABLE_SCHEMAS["tmc_locations"]).parquet(locations)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

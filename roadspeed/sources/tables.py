@@ -68,3 +68,12 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def read_path_stream(spark: SparkSession, path: str, schema,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landing folder, file or glob pattern as a parquet file stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(path))

@@ -10,6 +10,7 @@ repeating output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ from roadspeed.operators import documents, messages, readings
 from roadspeed.operators.windows import check_minutes
 from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import read_table, read_table_stream
-from roadspeed.streaming.runner import AVAILABLE_NOW, run_to_files
+from roadspeed.sources.tables import TABLE_SCHEMAS, read_path_stream, read_table, read_table_stream
+from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, run_to_files, write_batch
 
 WINDOW_COLUMNS = ("tmc_code", "window_end", "speed", "n", "lat", "lon")
 
@@ -160,3 +161,54 @@ def stream_late_drop_counts(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     valid = readings.valid_readings(read_table(spark, root, "speed_readings"))
     return micro_batch_late_counts(valid)
+
+
+def count_late_drops(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                     minutes: int = 5, delay_ms: int = 60_000, trigger: str = "60 seconds",
+                     wait: bool = True):
+    """Live counter of the readings a window stream over ``landing`` drops as late.
+
+    Every micro-batch records its highest event time in ``out/marks``; its rows are
+    checked against the watermark the earlier batches left (their highest event time
+    minus the delay), as the window aggregation does, and the late ones are counted
+    per segment and window into ``out/counts``. Both are written per batch id, so a
+    replayed batch sees the same earlier marks and replaces its own output.
+    """
+    prepare(spark)
+    minutes = check_minutes(minutes)
+    stream = read_path_stream(spark, landing, TABLE_SCHEMAS["speed_readings"])
+    marks, counts = f"{out}/marks", f"{out}/counts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = readings.valid_readings(batch).persist()
+        try:
+            prior = _prior_mark(spark, marks, batch_id)
+            write_batch(valid.agg(F.max("timestamp").alias("max_event_ms")), marks, batch_id)
+            if prior is None:
+                return
+            late = valid.filter(window_end_ms("timestamp", minutes) <= F.lit(prior - delay_ms))
+            write_batch(late.groupBy("tmc_code", window_end_ms("timestamp", minutes).alias("end_ms"))
+                        .agg(F.count("*").alias("dropped")), counts, batch_id)
+        finally:
+            valid.unpersist()
+
+    return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
+
+
+def _prior_mark(spark: SparkSession, marks: str, batch_id: int):
+    try:
+        row = (spark.read.parquet(marks).filter(F.col("batch") < batch_id)
+               .agg(F.max("max_event_ms")).first())
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
+def read_late_drops(spark: SparkSession, out: str) -> DataFrame:
+    """Totals of a live counter: readings dropped per segment and window."""
+    try:
+        counts = spark.read.parquet(f"{out}/counts")
+    except AnalysisException:
+        return spark.createDataFrame([], "tmc_code int, window_end timestamp, dropped bigint")
+    return (counts.groupBy("tmc_code", "end_ms").agg(F.sum("dropped").alias("dropped"))
+            .select("tmc_code", F.timestamp_millis("end_ms").alias("window_end"), "dropped"))

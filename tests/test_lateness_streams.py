@@ -85,3 +85,27 @@ def test_backfill_equals_live_rule(spark):
                                                 out=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert docs.count() > 0
     assert docs.filter(F.col("speed").isNull()).count() == 0
+
+
+def test_live_late_drop_counter(spark):
+    # Made-up readings landed in two files; the second brings one reading whose
+    # window the first file's watermark has already closed.
+    from roadspeed import schemas
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def land(rows, name):
+        df = spark.createDataFrame(
+            [(s, "m", int(T0 + m * 60000), 7.0, 51.0, v, 1) for s, m, v in rows],
+            "seq long, mid string, timestamp long, lon double, lat double, speed double, tmc_code int")
+        df = df.withColumn("arrived_at", F.timestamp_millis("timestamp"))
+        df.select([F.col(f.name).cast(f.dataType) for f in schemas.SPEED_READINGS.fields]) \
+            .write.parquet(f"{landing}/{name}")
+
+    land([(0, 1.0, 30.0), (1, 12.0, 40.0)], "a")
+    jobs.count_late_drops(spark, landing + "/*", out, out + "/checkpoint", trigger="available_now")
+    land([(2, 3.0, 99.0), (3, 11.5, 50.0)], "b")
+    jobs.count_late_drops(spark, landing + "/*", out, out + "/checkpoint", trigger="available_now")
+    got = [(r["tmc_code"], int(r["window_end"].timestamp() * 1000), r["dropped"])
+           for r in jobs.read_late_drops(spark, out).collect()]
+    assert got == [(1, T0 + 5 * 60000, 1)]
