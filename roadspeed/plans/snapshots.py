@@ -97,12 +97,11 @@ def repeated_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.repeated_bodies(read_table(spark, root, "flow_snapshots"))
 
 
-def ingest_batch(batch: DataFrame, dimension: DataFrame, box: str | None = None):
-    """(quarantine rows, log records) of one set of landed snapshots.
+def ingest_batch(parsed: DataFrame, dimension: DataFrame, box: str | None = None):
+    """(quarantine rows, log records) of a set of parsed snapshots.
 
     ``box`` keeps only segments inside it; validation still uses the whole dimension.
     """
-    parsed = snapshots.parse_bodies(spread(batch))
     checked = snapshots.check_snapshots(parsed, dimension)
     quarantine = (checked.filter(~F.col("valid"))
                   .select("snapshot_id", "source_file", "fetched_at", "reason"))
@@ -130,13 +129,15 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
         spark.read.schema(TABLE_SCHEMAS["tmc_locations"]).parquet(locations)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Bodies are parsed once per micro-batch; the narrow parsed paths (not the raw
+        # text) are kept for the rule check, the reading check and the events.
+        parsed = snapshots.parse_bodies(spread(batch)).persist()
         try:
-            rejected, records = ingest_batch(batch, dimension, box)
+            rejected, records = ingest_batch(parsed, dimension, box)
             write_batch(rejected, quarantine, batch_id)
             write_batch(records, log, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
 
@@ -178,13 +179,17 @@ def snapshots_to_speed_documents(spark: SparkSession, root: str, minutes: int =
     each window's first location. Rejected snapshots go to a quarantine folder and
     documents are written by window-end date.
     """
-    parsed = _parsed(spark, root)
+    parsed = _parsed(spark, root).persist()
     dimension = _segments(spark, root)
     folder = out or job_folder(spark, "snapshots_to_speed_documents", root, str(minutes))
-    checked = snapshots.check_snapshots(parsed, dimension)
-    (checked.filter(~F.col("valid")).select("snapshot_id", "source_file", "fetched_at", "reason")
-     .write.mode("overwrite").parquet(f"{folder}/quarantine"))
-    events = snapshots.events_of(snapshots.valid_parsed(parsed, dimension), dimension)
-    docs = documents.to_documents(windows.window_speeds(events, minutes, order="order"))
-    write_documents(docs, f"{folder}/documents")
+    try:
+        checked = snapshots.check_snapshots(parsed, dimension)
+        (checked.filter(~F.col("valid"))
+         .select("snapshot_id", "source_file", "fetched_at", "reason")
+         .write.mode("overwrite").parquet(f"{folder}/quarantine"))
+        events = snapshots.events_of(snapshots.valid_parsed(parsed, dimension), dimension)
+        docs = documents.to_documents(windows.window_speeds(events, minutes, order="order"))
+        write_documents(docs, f"{folder}/documents")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{folder}/documents").select(*documents.DOCUMENT_COLUMNS)

@@ -141,3 +141,20 @@ def test_flatten_keeps_literal_text(spark, folder):
     got = sorted((tuple(r) for r in plans.flatten_flow_items(spark, root).collect()), key=str)
     rows = [r.asDict() for r in read_table(spark, root, "flow_snapshots").collect()]
     assert got == reference_flatten(rows)
+
+
+def test_ingest_with_box_keeps_only_segments_inside(spark):
+    import tempfile
+
+    from roadspeed.plans.readings import DEFAULT_BOX
+    from roadspeed.sources.tables import table_path
+    root = data_dir()
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    plans.ingest_snapshots(spark, table_path(root, "flow_snapshots"),
+                           table_path(root, "tmc_locations"), f"{out}/log", f"{out}/quarantine",
+                           f"{out}/checkpoint", box=DEFAULT_BOX)
+    records = spark.read.parquet(f"{out}/log").count()
+    boxed = plans.snapshot_events(spark, root, box=DEFAULT_BOX).count()
+    assert 0 < records == boxed < plans.snapshot_events(spark, root).count()
+    rejected = spark.read.parquet(f"{out}/quarantine").count()
+    assert rejected == plans.ingest_quarantine_report(spark, root).count()
