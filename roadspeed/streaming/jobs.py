@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspeed.functions.timefmt import window_end_ms
-from roadspeed.operators import documents, messages, readings
+from roadspeed.functions.timefmt import utc_date
+from roadspeed.operators import dedup, documents, messages, readings
 from roadspeed.operators.windows import check_minutes
 from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import TABLE_SCHEMAS, read_path_stream, read_table, read_table_stream
+from roadspeed.sources.tables import (TABLE_SCHEMAS, read_path_stream, read_table,
+                                       read_table_stream, table_path)
 from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, run_to_files, write_batch
 
 WINDOW_COLUMNS = ("tmc_code", "window_end", "speed", "n", "lat", "lon")
@@ -100,35 +102,77 @@ DISTINCT_COLUMNS = ("seq", "mid", "timestamp", "lon", "lat", "speed", "tmc_code"
 
 
 def stream_distinct(events: DataFrame, delay: str = "60 seconds") -> DataFrame:
-    """First arrival of every identity (mid, tmc_code, timestamp) of a reading stream.
+    """First arrival per identity with Spark's streaming de-duplication operator.
 
-    The event time is part of the identity, so the state of an identity is freed once
-    the watermark passes it; repeats arriving later than that are dropped as late.
+    The event time is part of the identity, so an identity's state is freed once the
+    watermark passes it. Within one micro-batch Spark keeps the copy it meets first;
+    ``distinct_reading_stream`` picks the lowest ``seq`` exactly instead.
     """
     return (with_event_time(events, delay)
             .dropDuplicates(["mid", "tmc_code", "timestamp", "event_time"])
             .select(*DISTINCT_COLUMNS))
 
 
-# Over a single backlog micro-batch every identity's first arrival is emitted.
-STREAM_DISTINCT_READINGS_SQL = DISTINCT_READINGS_SQL
+def distinct_reading_stream(spark: SparkSession, landing: str, out: str, quarantine: str,
+                            checkpoint: str, delay_ms: int = 60_000,
+                            trigger: str = AVAILABLE_NOW, wait: bool = True):
+    """Append each identity's earliest-arrived reading once, as readings land.
+
+    Per micro-batch: the lowest-``seq`` reading of every identity in the batch (a hash
+    aggregate, so a large group of copies is reduced map-side), minus readings behind
+    the watermark the earlier batches left (highest event time seen minus the delay),
+    minus identities earlier batches already emitted. Only emitted rows still inside
+    the watermark can match, so that lookup reads just the day partitions the
+    watermark covers. Output and marks are written per batch id, so a replayed batch
+    sees the same history and replaces its own output.
+    """
+    prepare(spark)
+    stream = read_path_stream(spark, landing, TABLE_SCHEMAS["speed_readings"])
+    marks = f"{out}/marks"
+    emitted = f"{out}/readings"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(readings.invalid_readings(batch), quarantine, batch_id)
+            valid = readings.valid_readings(batch)
+            firsts = dedup.distinct_readings(valid)
+            prior = _prior_mark(spark, marks, batch_id)
+            if prior is not None:
+                mark = prior - delay_ms
+                firsts = firsts.filter(F.col("timestamp") >= mark)
+                seen = _emitted_since(spark, emitted, batch_id, mark)
+                if seen is not None:
+                    firsts = firsts.join(seen, list(dedup.IDENTITY), "left_anti")
+            write_batch(valid.agg(F.max("timestamp").alias("max_event_ms")), marks, batch_id)
+            write_batch(firsts.withColumn("day", utc_date("timestamp")), emitted, batch_id,
+                        ("day",))
+        finally:
+            batch.unpersist()
+
+    return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
+
+
+def _emitted_since(spark: SparkSession, emitted: str, batch_id: int, mark_ms: int):
+    try:
+        rows = spark.read.parquet(emitted)
+    except AnalysisException:
+        return None
+    first_day = F.date_from_unix_date(F.lit(mark_ms // 86_400_000).cast("int"))
+    return (rows.filter((F.col("day") >= first_day) & (F.col("batch") < batch_id)
+                        & (F.col("timestamp") >= mark_ms))
+            .select(*dedup.IDENTITY))
 
 
 def stream_distinct_readings(spark: SparkSession, root: str, trigger: str = AVAILABLE_NOW,
                              out: str | None = None) -> DataFrame:
     """Streaming de-duplication of landed readings; invalid readings quarantined."""
-    prepare(spark)
     folder = out or job_folder(spark, "stream_distinct_readings", root)
-    stream = read_table_stream(spark, root, "speed_readings")
-    quarantine = run_to_files(readings.invalid_readings(stream), f"{folder}/quarantine",
-                              f"{folder}/checkpoint-quarantine", trigger, wait=False)
-    result = run_to_files(stream_distinct(readings.valid_readings(stream)),
-                          f"{folder}/readings", f"{folder}/checkpoint-readings", trigger,
-                          wait=False)
+    query = distinct_reading_stream(spark, table_path(root, "speed_readings"), folder,
+                                    f"{folder}/quarantine", f"{folder}/checkpoint",
+                                    trigger=trigger)
     if trigger != AVAILABLE_NOW:
-        return result
-    quarantine.awaitTermination()
-    result.awaitTermination()
+        return query
     return spark.read.parquet(f"{folder}/readings").select(*DISTINCT_COLUMNS)
 
 

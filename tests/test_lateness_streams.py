@@ -109,3 +109,33 @@ def test_live_late_drop_counter(spark):
     got = [(r["tmc_code"], int(r["window_end"].timestamp() * 1000), r["dropped"])
            for r in jobs.read_late_drops(spark, out).collect()]
     assert got == [(1, T0 + 5 * 60000, 1)]
+
+
+def test_distinct_stream_over_several_batches(spark):
+    # Made-up readings landed in three files: copies of one identity arrive in the
+    # same file and in a later one; a copy far behind the watermark arrives last.
+    from roadspeed import schemas
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def land(rows, name):
+        df = spark.createDataFrame(
+            [(s, mid, int(T0 + m * 60000), 7.0, 51.0, v, 1) for s, mid, m, v in rows],
+            "seq long, mid string, timestamp long, lon double, lat double, speed double, tmc_code int")
+        df = df.withColumn("arrived_at", F.timestamp_millis("timestamp"))
+        df.select([F.col(f.name).cast(f.dataType) for f in schemas.SPEED_READINGS.fields]) \
+            .repartition(3).write.parquet(f"{landing}/{name}")
+
+    def run():
+        jobs.distinct_reading_stream(spark, landing + "/*", out, out + "/quarantine",
+                                     out + "/checkpoint")
+
+    land([(2, "a", 1.0, 20.0), (1, "a", 1.0, 10.0), (3, "b", 2.0, 30.0)], "f1")
+    run()
+    land([(4, "a", 1.0, 40.0), (5, "c", 9.0, 50.0), (6, "b", 2.0, 60.0)], "f2")
+    run()
+    land([(7, "d", 1.0, 70.0)], "f3")
+    run()
+    got = sorted((r["seq"], r["mid"], r["speed"]) for r in
+                 spark.read.parquet(out + "/readings").collect())
+    assert got == [(1, "a", 10.0), (3, "b", 30.0), (5, "c", 50.0)]
