@@ -84,3 +84,43 @@ def check(row, known: set[str]):
                     return "reading", 0
             events += len(cf)
     return None, events
+
+
+def _offset_ms(pbt: str) -> int:
+    import calendar
+    m = _TIME.match(pbt)
+    local = calendar.timegm(tuple(int(x) for x in m.group(1).split("-"))
+                            + (int(m.group(2)), int(m.group(3)), int(m.group(4))))
+    off = m.group(5)
+    if off == "Z":
+        seconds = 0
+    else:
+        digits = off[1:].replace(":", "")
+        seconds = int(digits[:2]) * 3600 + (int(digits[2:4]) * 60 if len(digits) > 2 else 0)
+        seconds *= -1 if off[0] == "-" else 1
+    return (local - seconds) * 1000
+
+
+def walk(row):
+    """Roadways and items of a valid snapshot body, in body order."""
+    doc = json.loads(row["body"], parse_float=lambda s: s, parse_int=lambda s: s)
+    roadways, items = [], []
+    for r in doc["RWS"]:
+        for w in r["RW"]:
+            roadways.append((_text(w["mid"]), _offset_ms(_text(w["PBT"]))))
+            for f in w["FIS"]:
+                for i in f["FI"]:
+                    items.append((_text(w["mid"]), _offset_ms(_text(w["PBT"])),
+                                  _text(i["TMC"]["PC"]), i.get("CF")))
+    return roadways, items
+
+
+def events(row, dimension: dict):
+    """Typed events of a valid snapshot in body order: (mid, ms, lon, lat, speed, code)."""
+    out = []
+    for mid, ms, pc, cf in walk(row)[1]:
+        if pc in dimension:
+            lat, lon = dimension[pc]
+            for c in cf:
+                out.append((mid, ms, lon, lat, float(_text(c["SP"])), int(pc)))
+    return out
