@@ -107,3 +107,29 @@ def tile_window_series(windows: DataFrame, precision: int = 5, minutes: int = 5)
             .groupBy("cell", "hour")
             .agg(F.avg("speed").alias("speed"), F.count("*").alias("windows"),
                  F.count_distinct("tmc_code").alias("segments")))
+
+
+def speed_anomalies(windows: DataFrame, minutes: int = 5, threshold: float = 3.0,
+                    min_windows: int = 10) -> DataFrame:
+    """Windows whose mean speed departs from the segment's usual speed at that hour.
+
+    ``typical`` and ``spread`` are the mean and population standard deviation of the
+    segment's window means in the same UTC hour of day over all days. A window is
+    returned when its (segment, hour) has at least ``min_windows`` windows, a positive
+    spread, and ``|z| >= threshold`` with ``z = (speed - typical) / spread``. A
+    (segment, hour) holds at most 60/minutes windows per day, so the statistics come
+    from a window whose partitions grow with the span in days, not with data volume
+    or segment skew.
+    """
+    from pyspark.sql import Window
+    start = F.unix_millis("window_end") - minutes * 60_000
+    hour = F.pmod(F.floor(start / MS_PER_HOUR), F.lit(24)).cast("int")
+    same_hour = Window.partitionBy("tmc_code", "_hour")
+    z = (F.col("speed") - F.col("typical")) / F.col("spread")
+    return (windows.select("tmc_code", "window_end", "speed", hour.alias("_hour"))
+            .withColumn("typical", F.avg("speed").over(same_hour))
+            .withColumn("spread", F.stddev_pop("speed").over(same_hour))
+            .withColumn("_k", F.count("*").over(same_hour))
+            .filter((F.col("_k") >= min_windows) & (F.col("spread") > 0)
+                    & (F.abs(z) >= threshold))
+            .select("tmc_code", "window_end", "speed", "typical", "spread", z.alias("z")))

@@ -392,3 +392,18 @@ def approx_distinct_identities_daily(spark: SparkSession, root: str) -> DataFram
     return (_valid(spark, root).groupBy(utc_date("timestamp").alias("day"))
             .agg(F.count("*").alias("readings"),
                  _approx_distinct(identity).alias("identities")))
+
+
+SEGMENT_SPEED_ANOMALIES_SQL = f"""
+WITH w AS ({SEGMENT_WINDOW_SPEEDS_SQL}),
+h AS (SELECT *, hour(window_end - INTERVAL 5 MINUTE) AS hod FROM w),
+p AS (SELECT *, avg(speed) OVER s AS typical, stddev_pop(speed) OVER s AS spread, count(*) OVER s AS k
+      FROM h WINDOW s AS (PARTITION BY tmc_code, hod))
+SELECT tmc_code, window_end, speed, typical, spread, (speed - typical) / spread AS z
+FROM p WHERE k >= 10 AND spread > 0 AND abs((speed - typical) / spread) >= 3"""
+
+
+def segment_speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """5-minute windows whose mean speed is at least 3 standard deviations away from
+    the segment's usual speed in the same UTC hour of day (incidents, sensor faults)."""
+    return windows.speed_anomalies(windows.window_speeds(_valid(spark, root), 5))

@@ -104,3 +104,52 @@ def test_distinct_counts_within_two_percent(spark):
         .agg(F.count_distinct("mid", "tmc_code", "timestamp").alias("n")).collect()}
     for r in plans.approx_distinct_identities_daily(spark, root).collect():
         assert abs(r["identities"] - exact[r["day"]]) <= math.ceil(0.02 * exact[r["day"]])
+
+
+def test_lag_quantiles_within_rank_error(spark):
+    root = data_dir()
+    got = {r["tmc_code"]: r for r in plans.approx_arrival_lag_quantiles(spark, root).collect()}
+    lags = {}
+    for r in plans._valid(spark, root).select("tmc_code", "timestamp", "arrived_at").collect():
+        us = int(r["arrived_at"].timestamp() * 1_000_000)
+        lags.setdefault(r["tmc_code"], []).append((us - r["timestamp"] * 1000) / 1e6)
+    for code, values in lags.items():
+        assert got[code]["n"] == len(values)
+        assert _rank_ok(values, got[code]["p50_s"], 0.5)
+        assert _rank_ok(values, got[code]["p99_s"], 0.99)
+
+
+def test_distinct_segments_within_two_percent(spark):
+    root = data_dir("sf0.1")
+    exact = {}
+    for r in plans._valid(spark, root).select("tmc_code", "timestamp").collect():
+        exact.setdefault(r["timestamp"] // 3_600_000, set()).add(r["tmc_code"])
+    rows = plans.approx_distinct_segments_hourly(spark, root).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        n = len(exact[int(r["hour"].timestamp()) // 3600])
+        assert abs(r["segments"] - n) <= math.ceil(0.02 * n)
+
+
+def test_late_drop_replay_matches_brute_force(spark):
+    from collections import Counter
+
+    from roadspeed.streaming import jobs
+    valid = plans._valid(spark, data_dir()).select("tmc_code", "timestamp", "arrived_at").collect()
+    batches = {}
+    for r in valid:
+        b = int(r["arrived_at"].timestamp() * 1000) // 60_000
+        batches.setdefault(b, []).append(r)
+    want, best = Counter(), None
+    for b in sorted(batches):
+        rows = batches[b]
+        if best is not None:
+            for r in rows:
+                end = (r["timestamp"] // 300_000 + 1) * 300_000
+                if end <= best - 60_000:
+                    want[(r["tmc_code"], end)] += 1
+        top = max(r["timestamp"] for r in rows)
+        best = top if best is None else max(best, top)
+    got = {(r["tmc_code"], int(r["window_end"].timestamp() * 1000)): r["dropped"]
+           for r in jobs.stream_late_drop_counts(spark, data_dir()).collect()}
+    assert got == dict(want)
