@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roadspeed.functions.timefmt import window_end_ms
 from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import dedup, documents, messages, readings
+from roadspeed.operators.segments import sized_broadcast
 from roadspeed.operators.windows import check_minutes
 from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
@@ -188,7 +189,8 @@ def micro_batch_late_counts(valid: DataFrame, minutes: int = 5, delay_ms: int =
     ``trigger_ms``: a micro-batch checks its rows against the watermark left by the
     batches before it (highest event time seen minus the delay) and drops those whose
     window had already closed. Per-batch maxima form a small table (one row per
-    trigger interval) whose prefix maximum is broadcast back.
+    trigger interval, so it grows with the time span only) whose prefix maximum is
+    joined back, broadcast when a count shows it small.
     """
     minutes = check_minutes(minutes)
     arrival = F.unix_millis("arrived_at")
@@ -198,7 +200,7 @@ def micro_batch_late_counts(valid: DataFrame, minutes: int = 5, delay_ms: int =
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = (batched.groupBy("batch").agg(F.max("timestamp").alias("_max"))
              .select("batch", (F.max("_max").over(earlier) - F.lit(delay_ms)).alias("mark")))
-    late = (batched.join(F.broadcast(marks), "batch")
+    late = (batched.join(sized_broadcast(marks), "batch")
             .filter(F.col("end_ms") <= F.col("mark")))
     return (late.groupBy("tmc_code", "end_ms").agg(F.count("*").alias("dropped"))
             .select("tmc_code", F.timestamp_millis("end_ms").alias("window_end"), "dropped"))
