@@ -89,13 +89,9 @@ def log_partition_summary(spark: SparkSession, root: str) -> DataFrame:
                     "retries"))
 
 
-def _documents_of(windows_df: DataFrame) -> DataFrame:
-    return documents.to_documents(windows_df)
-
-
 def log_window_documents(events: DataFrame, minutes: int = 5) -> DataFrame:
     """Documents of ``minutes`` windows over decoded log events (first location by seq)."""
-    return _documents_of(windows.window_speeds(events, minutes, order="seq"))
+    return documents.to_documents(windows.window_speeds(events, minutes, order="seq"))
 
 
 def write_documents(docs: DataFrame, path: str) -> None:

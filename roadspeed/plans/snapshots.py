@@ -21,6 +21,10 @@ from roadspeed.sources.tables import (TABLE_SCHEMAS, read_path_stream, read_tabl
 from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, write_batch
 
 
+# Landed responses are polled once a minute, so the continuous ingest fires as often.
+INGEST_TRIGGER = "60 seconds"
+
+
 def _segments(spark: SparkSession, root: str, box: str | None = None) -> DataFrame:
     """The current dimension, broadcast when a count shows it small enough."""
     latest = segments.latest_segments(read_table(spark, root, "tmc_locations"))
@@ -112,14 +116,15 @@ def ingest_batch(parsed: DataFrame, dimension: DataFrame, box: str | None = None
 
 
 def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str,
-                     quarantine: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
+                     quarantine: str, checkpoint: str, trigger: str = INGEST_TRIGGER,
                      box: str | None = None, wait: bool = True):
     """Ingest landed snapshots into the event log, exactly once per snapshot.
 
     ``landing`` is the folder (or file) of landed snapshots, ``locations`` the
     segment dimension table. Each micro-batch appends its records to ``log`` and its
     rejected snapshots to ``quarantine``; the checkpoint remembers which landed files
-    were ingested.
+    were ingested. By default it fires every 60 seconds and keeps running;
+    ``trigger="available_now"`` drains what has landed and stops (the batch form).
     """
     prepare(spark)
     if box is not None:
@@ -168,9 +173,6 @@ def ingest_snapshot_stream(spark: SparkSession, root: str, trigger: str = AVAILA
     return _ingest(spark, root, "ingest_snapshot_stream", AVAILABLE_NOW)
 
 
-INGEST_TRIGGER = "60 seconds"
-
-
 def snapshots_to_speed_documents(spark: SparkSession, root: str, minutes: int = 5,
                                  out: str | None = None) -> DataFrame:
     """Landed snapshots straight to speed documents, without an intermediate log.

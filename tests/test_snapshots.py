@@ -152,9 +152,28 @@ def test_ingest_with_box_keeps_only_segments_inside(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     plans.ingest_snapshots(spark, table_path(root, "flow_snapshots"),
                            table_path(root, "tmc_locations"), f"{out}/log", f"{out}/quarantine",
-                           f"{out}/checkpoint", box=DEFAULT_BOX)
+                           f"{out}/checkpoint", trigger="available_now", box=DEFAULT_BOX)
     records = spark.read.parquet(f"{out}/log").count()
     boxed = plans.snapshot_events(spark, root, box=DEFAULT_BOX).count()
     assert 0 < records == boxed < plans.snapshot_events(spark, root).count()
     rejected = spark.read.parquet(f"{out}/quarantine").count()
     assert rejected == plans.ingest_quarantine_report(spark, root).count()
+
+
+def test_continuous_ingest_then_restart(spark):
+    import tempfile
+
+    from roadspeed.sources.tables import table_path
+    root = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    args = (spark, table_path(root, "flow_snapshots"), table_path(root, "tmc_locations"),
+            f"{out}/log", f"{out}/quarantine", f"{out}/checkpoint")
+    query = plans.ingest_snapshots(*args, trigger="1 second", wait=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    first = spark.read.parquet(f"{out}/log").count()
+    assert first == plans.snapshot_events(spark, root).count()
+    plans.ingest_snapshots(*args, trigger="available_now")
+    assert spark.read.parquet(f"{out}/log").count() == first
