@@ -145,7 +145,7 @@ def distinct_reading_stream(spark: SparkSession, landing: str, out: str, quarant
                 seen = _emitted_since(spark, emitted, batch_id, mark)
                 if seen is not None:
                     firsts = firsts.join(seen, list(dedup.IDENTITY), "left_anti")
-            write_batch(valid.agg(F.max("timestamp").alias("max_event_ms")), marks, batch_id)
+            _write_mark(valid, prior, marks, batch_id)
             write_batch(firsts.withColumn("day", utc_date("timestamp")), emitted, batch_id,
                         ("day",))
         finally:
@@ -218,7 +218,7 @@ def count_late_drops(spark: SparkSession, landing: str, out: str, checkpoint: st
                      wait: bool = True):
     """Live counter of the readings a window stream over ``landing`` drops as late.
 
-    Every micro-batch records its highest event time in ``out/marks``; its rows are
+    Every micro-batch records the highest event time so far in ``out/marks``; its rows are
     checked against the watermark the earlier batches left (their highest event time
     minus the delay), as the window aggregation does, and the late ones are counted
     per segment and window into ``out/counts``. Both are written per batch id, so a
@@ -233,7 +233,7 @@ def count_late_drops(spark: SparkSession, landing: str, out: str, checkpoint: st
         valid = readings.valid_readings(batch).persist()
         try:
             prior = _prior_mark(spark, marks, batch_id)
-            write_batch(valid.agg(F.max("timestamp").alias("max_event_ms")), marks, batch_id)
+            _write_mark(valid, prior, marks, batch_id)
             if prior is None:
                 return
             late = valid.filter(window_end_ms("timestamp", minutes) <= F.lit(prior - delay_ms))
@@ -246,6 +246,19 @@ def count_late_drops(spark: SparkSession, landing: str, out: str, checkpoint: st
 
 
 def _prior_mark(spark: SparkSession, marks: str, batch_id: int):
+    """Highest event time of all batches before ``batch_id`` (None for the first).
+
+    Every batch stores the running maximum, and micro-batch ids are consecutive, so
+    this reads the one tiny folder of the previous batch, however long the stream ran.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        row = spark.read.parquet(f"{marks}/batch={batch_id - 1}").first()
+    except AnalysisException:
+        row = None
+    if row is not None:
+        return row["max_event_ms"]
     try:
         row = (spark.read.parquet(marks).filter(F.col("batch") < batch_id)
                .agg(F.max("max_event_ms")).first())
@@ -254,6 +267,11 @@ def _prior_mark(spark: SparkSession, marks: str, batch_id: int):
     return None if row is None else row[0]
 
 
+def _write_mark(valid: DataFrame, prior, marks: str, batch_id: int) -> None:
+    running = F.max("timestamp") if prior is None else F.greatest(F.max("timestamp"), F.lit(prior))
+    write_batch(valid.agg(running.cast("long").alias("max_event_ms")), marks, batch_id)
+
+
 def read_late_drops(spark: SparkSession, out: str) -> DataFrame:
     """Totals of a live counter: readings dropped per segment and window."""
     try:

@@ -28,13 +28,15 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Write one micro-batch so that replaying the batch replaces its own output.
 
-    The batch id is a partition column and only the partitions being written are
-    replaced (dynamic overwrite), so earlier batches stay and a retried batch does not
-    leave duplicates. Files appear only when the write commits.
+    The batch id is the innermost partition column and only the partitions being
+    written are replaced (dynamic overwrite), so earlier batches stay and a retried
+    batch does not leave duplicates. Files appear only when the write commits. Outer
+    partition columns (such as a date) come first, so readers that filter on them list
+    only the matching folders.
     """
     (df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch", *partition_by).parquet(path))
+       .partitionBy(*partition_by, "batch").parquet(path))
 
 
 def run_foreach_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
