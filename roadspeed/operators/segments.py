@@ -43,11 +43,12 @@ def in_box(df: DataFrame, box: str | Box | None, lat: str = "lat", lon: str = "l
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when a count shows it is small enough.
 
-    The count runs on the (small, usually already aggregated) side only. Beyond the
-    bound the plain frame is returned and the join shuffles on its key, which adaptive
-    execution can still turn into a broadcast from exact runtime sizes.
+    The count stops after ``max_rows + 1`` rows, so checking a large side costs no
+    full scan. Beyond the bound the plain frame is returned and the join shuffles on
+    its key, which adaptive execution can still turn into a broadcast from exact
+    runtime sizes.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def segment_cells(segments: DataFrame, precision: int = 7) -> DataFrame:
