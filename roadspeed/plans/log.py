@@ -16,7 +16,8 @@ from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import documents, lateness, messages, ordered, readings, windows
 from roadspeed.session import job_folder, prepare
 from roadspeed.sources.tables import TABLE_SCHEMAS, read_path_stream, read_table, table_path
-from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, write_batch
+from roadspeed.streaming.runner import (AVAILABLE_NOW, check_on_error, fail_on_first,
+                                       run_foreach_batch, write_batch)
 
 LOG_KEEP = ("seq", "partition", "offset", "log_time")
 
@@ -159,19 +160,24 @@ ARCHIVE_COLUMNS = ("seq", "partition", "offset", "log_time", "mid", "timestamp",
 
 
 def archive_log(spark: SparkSession, log_path: str, archive: str, quarantine: str,
-                checkpoint: str, trigger: str = AVAILABLE_NOW, wait: bool = True):
+                checkpoint: str, trigger: str = AVAILABLE_NOW, wait: bool = True,
+                on_error: str = "quarantine"):
     """Mirror the event log into a flat event table partitioned by event date.
 
     Streams the landed log; each micro-batch is decoded once, decodable records are
     appended to ``archive`` (by ``day``) and the others to ``quarantine``. The
     checkpoint remembers consumed log input, so reruns and restarts add nothing twice.
+    ``on_error="fail"`` stops at the first undecodable record instead.
     """
     prepare(spark)
+    check_on_error(on_error)
     stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode_messages(batch, LOG_KEEP).persist()
         try:
+            if on_error == "fail":
+                fail_on_first(decoded.filter(F.col("reason").isNotNull()), "log record", "seq")
             write_batch(decoded.filter(F.col("reason").isNotNull())
                         .select("seq", "partition", "offset", "reason", "bytes"),
                         quarantine, batch_id)

@@ -18,7 +18,8 @@ from roadspeed.plans.log import write_documents
 from roadspeed.session import job_folder, prepare
 from roadspeed.sources.tables import (TABLE_SCHEMAS, read_path_stream, read_table, spread,
                                        table_path)
-from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, write_batch
+from roadspeed.streaming.runner import (AVAILABLE_NOW, check_on_error, fail_on_first,
+                                       run_foreach_batch, write_batch)
 
 
 # Landed responses are polled once a minute, so the continuous ingest fires as often.
@@ -117,7 +118,7 @@ def ingest_batch(parsed: DataFrame, dimension: DataFrame, box: str | None = None
 
 def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str,
                      quarantine: str, checkpoint: str, trigger: str = INGEST_TRIGGER,
-                     box: str | None = None, wait: bool = True):
+                     box: str | None = None, wait: bool = True, on_error: str = "quarantine"):
     """Ingest landed snapshots into the event log, exactly once per snapshot.
 
     ``landing`` is the folder (or file) of landed snapshots, ``locations`` the
@@ -125,8 +126,11 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
     rejected snapshots to ``quarantine``; the checkpoint remembers which landed files
     were ingested. By default it fires every 60 seconds and keeps running;
     ``trigger="available_now"`` drains what has landed and stops (the batch form).
+    ``on_error="fail"`` stops the stream at the first rejected snapshot instead of
+    quarantining it; the failed batch writes nothing and is retried on restart.
     """
     prepare(spark)
+    check_on_error(on_error)
     if box is not None:
         Box.parse(box)
     stream = read_path_stream(spark, landing, TABLE_SCHEMAS["flow_snapshots"])
@@ -139,6 +143,8 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
         parsed = snapshots.parse_bodies(spread(batch)).persist()
         try:
             rejected, records = ingest_batch(parsed, dimension, box)
+            if on_error == "fail":
+                fail_on_first(rejected, "snapshot", "snapshot_id")
             write_batch(rejected, quarantine, batch_id)
             write_batch(records, log, batch_id)
         finally:

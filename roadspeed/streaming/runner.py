@@ -63,3 +63,20 @@ def run_to_files(stream: DataFrame, path: str, checkpoint: str, trigger: str,
     if wait and trigger == AVAILABLE_NOW:
         query.awaitTermination()
     return query
+
+
+ON_ERROR = ("quarantine", "fail")
+
+
+def check_on_error(on_error: str) -> str:
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
+    return on_error
+
+
+def fail_on_first(rejected: DataFrame, what: str, key: str) -> None:
+    """Raise for the first rejected row, naming it and its reason (``on_error="fail"``)."""
+    first = rejected.limit(1).collect()
+    if first:
+        row = first[0]
+        raise ValueError(f"{what} {row[key]} rejected: {row['reason']}")

@@ -177,3 +177,16 @@ def test_continuous_ingest_then_restart(spark):
     assert first == plans.snapshot_events(spark, root).count()
     plans.ingest_snapshots(*args, trigger="available_now")
     assert spark.read.parquet(f"{out}/log").count() == first
+
+
+def test_fail_mode_stops_at_the_first_rejected_snapshot(spark):
+    import tempfile
+
+    from roadspeed.sources.tables import table_path
+    root = data_dir()
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(Exception, match="rejected"):
+        plans.ingest_snapshots(spark, table_path(root, "flow_snapshots"),
+                               table_path(root, "tmc_locations"), f"{out}/log",
+                               f"{out}/quarantine", f"{out}/checkpoint",
+                               trigger="available_now", on_error="fail")
