@@ -112,6 +112,7 @@ def test_encode_matches_reference_and_round_trips(rows):
 @settings(max_examples=80, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.binary(max_size=60)), min_size=1, max_size=40))
 def test_decode_of_arbitrary_bytes_matches_reference(values):
+    # Random byte strings, made up for the test: most are not valid records.
     status, fields = wirecodec.decode(pa.array(values, pa.binary()))
     for i, v in enumerate(values):
         want, reason = reference_decode(v)
@@ -124,6 +125,7 @@ def test_decode_of_arbitrary_bytes_matches_reference(values):
 
 
 def test_failure_kinds():
+    # Deliberately corrupted records, made up for the test.
     good = reference_encode("m-a", 1519891260000, 11.56305, 48.1598, 30.0, 27944)
     bad_utf8 = zigzag_varint(2) + b"\xc3\x28" + good[4:]
     too_big_code = good[:-3] + zigzag_varint(2 ** 33)

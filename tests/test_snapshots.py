@@ -54,6 +54,7 @@ def test_sample_events(spark):
         ("m-b", 1519891500000, 11.56305, 48.1598, 60.0, 27944)])
 
 
+# Made-up bodies, each breaking one ingest rule (or none), with the expected reason.
 RULE_CASES = [
     ("FETCH", "fetch"), ("", "parse"), ('{"RWS":[', "parse"), ("[1]", "parse"),
     ("{}", "structure"), ('{"RWS":3}', "structure"), ('{"RWS":[{}]}', "structure"),
