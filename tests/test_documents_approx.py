@@ -153,3 +153,23 @@ def test_late_drop_replay_matches_brute_force(spark):
     got = {(r["tmc_code"], int(r["window_end"].timestamp() * 1000)): r["dropped"]
            for r in jobs.stream_late_drop_counts(spark, data_dir()).collect()}
     assert got == dict(want)
+
+
+def test_document_type_checks(spark):
+    from roadspeed.operators.documents import read_documents
+    ts = '"timestamp":"2026-03-02T09:05:00+0100"'
+    # Made-up stored documents: only "ok" is readable.
+    rows = [("quoted_code", '{"tmc_code":"27944","location":"51.0,7.2","speed":40.0,' + ts + '}'),
+            ("quoted_speed", '{"tmc_code":27944,"location":"51.0,7.2","speed":"40.0",' + ts + '}'),
+            ("float_code", '{"tmc_code":27944.0,"location":"51.0,7.2","speed":40,' + ts + '}'),
+            ("array_location", '{"tmc_code":27944,"location":[51.0,7.2],"speed":40,' + ts + '}'),
+            ("colon_offset", '{"tmc_code":27944,"location":"51.0,7.2","speed":40,'
+                             '"timestamp":"2026-03-02T09:05:00+01:00"}'),
+            ("huge_code", '{"tmc_code":99999999999,"location":"51.0,7.2","speed":40,' + ts + '}'),
+            ("truncated", '{"tmc_code":27944,"location":"51.0,7.2","spe'),
+            ("ok", '{"tmc_code":27944,"location":"51.0,7.2","speed":40,' + ts + '}')]
+    df = spark.createDataFrame([(i, None, s) for i, s in rows],
+                               "doc_id string, indexed_at timestamp, source string")
+    got = [(r["doc_id"], r["tmc_code"], r["lat"], r["lon"], r["speed"],
+            int(r["window_end"].timestamp() * 1000)) for r in read_documents(df).collect()]
+    assert got == [("ok", 27944, 51.0, 7.2, 40.0, 1772438700000)]
