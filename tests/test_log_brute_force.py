@@ -160,3 +160,47 @@ def test_tsv_lines(spark):
         assert lines[r["seq"]] == "\t".join([r["mid"], str(r["timestamp"]), java_double(r["lon"]),
                                              java_double(r["lat"]), java_double(r["speed"]),
                                              str(r["tmc_code"])])
+
+
+def test_upsert_values(spark, model):
+    import calendar
+    import time as _time
+    new = {}
+    for (code, label), (loc, speed) in documents_of(model).items():
+        end = calendar.timegm(_time.strptime(label[:19], "%Y-%m-%dT%H:%M:%S")) * 1000
+        new[f"{code}-{end}"] = (code, loc, speed, label, "new")
+    latest = {}
+    for r in read_table(spark, data_dir(), "speed_index").collect():
+        parsed = reference_read(r["source"])
+        if parsed is None:
+            continue
+        import json
+        key = f"{parsed[0]}-{parsed[4]}"
+        rank = (r["indexed_at"], r["doc_id"])
+        if key not in latest or rank > latest[key][0]:
+            latest[key] = (rank, (parsed[0], json.loads(r["source"])["location"], parsed[3],
+                                  utc_label(parsed[4]), "kept"))
+    want = {k: v[1] for k, v in latest.items()}
+    want.update(new)
+    got = {r["id"]: (r["tmc_code"], r["location"], r["speed"], r["timestamp"], r["origin"])
+           for r in index_plans.index_upsert_by_window(
+               spark, data_dir(), out=tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k][:2] == v[:2] and got[k][3:] == v[3:], k
+        assert abs(got[k][2] - v[2]) <= 1e-9 * max(1.0, abs(v[2])), k
+
+
+def test_archive_and_publish_rows(spark, model):
+    import datetime
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = sorted(tuple(r)[:1] + tuple(r)[4:] for r in
+                 log_plans.archive_log_to_table(spark, data_dir(), out=out).collect())
+    want = sorted(e + (datetime.datetime.fromtimestamp(e[2] // 1000, datetime.timezone.utc).date(),)
+                  for e in model)
+    assert got == want
+    valid = readings_plans._valid(spark, data_dir()).collect()
+    fields = ("mid", "timestamp", "lon", "lat", "speed", "tmc_code")
+    published = {r["seq"]: bytes(r["value"]) for r in log_plans.publish_readings_to_log(
+        spark, data_dir(), out=tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()}
+    assert published == {r["seq"]: reference_encode(*(r[f] for f in fields)) for r in valid}

@@ -81,3 +81,13 @@ def test_snapshots_to_documents(spark, model):
                                         sum(e[3] for e in evs) / len(evs))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     same_docs(spark_docs(plans.snapshots_to_speed_documents(spark, root, out=out)), want)
+
+
+def test_ingest_records(spark, model):
+    from test_codec import reference_encode
+    root, dimension, _, _, valid = model
+    want = Counter((r["snapshot_id"], reference_encode(*e)) for r in valid
+                   for e in ref.events(r, dimension))
+    got = Counter((r["snapshot_id"], bytes(r["value"]))
+                  for r in plans.ingest_snapshot_files(spark, root).collect())
+    assert got == want
