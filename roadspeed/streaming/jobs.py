@@ -72,30 +72,43 @@ def readings_stream_windows(spark: SparkSession, root: str, minutes: int = 5,
     return spark.read.parquet(f"{folder}/windows").select(*WINDOW_COLUMNS)
 
 
-def aggregate_log_stream(spark: SparkSession, root: str, minutes: int = 5,
-                         trigger: str = AVAILABLE_NOW, out: str | None = None) -> DataFrame:
+def aggregate_log(spark: SparkSession, log_path: str, out: str, quarantine: str,
+                  checkpoint: str, minutes: int = 5, delay: str = "60 seconds",
+                  trigger: str = "60 seconds", wait: bool = True):
     """Stream the event log into speed documents of closed windows.
 
-    Records are decoded batch-wise as they arrive; undecodable ones are quarantined.
-    Documents are appended by window-end date once their window has closed.
+    Records are decoded batch-wise as they arrive; undecodable ones go to
+    ``quarantine``. Documents (with ids ``<code>-<end ms>``) are appended to ``out``
+    by window-end date once the watermark has closed their window. Returns the two
+    running queries (documents, quarantine).
     """
     prepare(spark)
-    folder = out or job_folder(spark, "aggregate_log_stream", root, str(minutes))
-    stream = read_table_stream(spark, root, "speed_log")
+    stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"])
     decoded = messages.decode_messages(stream, ("seq", "partition", "offset", "log_time"))
-    quarantine = run_to_files(decoded.filter(F.col("reason").isNotNull())
-                              .select("seq", "partition", "offset", "reason", "bytes"),
-                              f"{folder}/quarantine", f"{folder}/checkpoint-quarantine", trigger,
-                              wait=False)
+    rejected = run_to_files(decoded.filter(F.col("reason").isNotNull())
+                            .select("seq", "partition", "offset", "reason", "bytes"),
+                            quarantine, f"{checkpoint}/quarantine", trigger, wait=False)
     events = decoded.filter(F.col("reason").isNull()).drop("reason", "bytes")
-    docs = (documents.to_documents(stream_window_speeds(events, minutes))
+    docs = (documents.to_documents(stream_window_speeds(events, minutes, delay))
             .withColumn("date", F.to_date(F.timestamp_millis(F.col("end_ms") - 1))))
-    result = run_to_files(docs, f"{folder}/documents", f"{folder}/checkpoint-documents", trigger,
+    result = run_to_files(docs, out, f"{checkpoint}/documents", trigger,
                           partition_by=("date",), wait=False)
+    if wait and trigger == AVAILABLE_NOW:
+        rejected.awaitTermination()
+        result.awaitTermination()
+    return result, rejected
+
+
+def aggregate_log_stream(spark: SparkSession, root: str, minutes: int = 5,
+                         trigger: str = AVAILABLE_NOW, out: str | None = None) -> DataFrame:
+    """The streaming aggregate over a data folder's log; ``available_now`` drains the
+    backlog, stops and returns the documents emitted so far."""
+    folder = out or job_folder(spark, "aggregate_log_stream", root, str(minutes))
+    queries = aggregate_log(spark, table_path(root, "speed_log"), f"{folder}/documents",
+                            f"{folder}/quarantine", f"{folder}/checkpoint", minutes,
+                            trigger=trigger)
     if trigger != AVAILABLE_NOW:
-        return result
-    quarantine.awaitTermination()
-    result.awaitTermination()
+        return queries
     return spark.read.parquet(f"{folder}/documents").select(*documents.DOCUMENT_COLUMNS)
 
 
