@@ -43,8 +43,7 @@ def with_prior_max(events: DataFrame, order: str = "seq", value: str = "timestam
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
     width = max(1, math.ceil((hi - lo + 1) / ranges))
-    ranged = events.withColumn("_range", ((F.col(order) - F.lit(lo)) / F.lit(width))
-                               .cast("long"))
+    ranged = events.withColumn("_range", F.expr(f"(`{order}` - {lo}) div {width}"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     range_max = (ranged.groupBy("_range").agg(F.max(value).alias("_range_max"))
                  .select("_range", F.max("_range_max").over(earlier).alias("_before")))

@@ -31,7 +31,7 @@ def with_previous(df: DataFrame, by: str, order: str, value: str, alias: str = "
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
     width = max(1, math.ceil((hi - lo + 1) / ranges))
-    ranged = df.withColumn("_range", ((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+    ranged = df.withColumn("_range", F.expr(f"(`{order}` - {lo}) div {width}"))
     last = (ranged.groupBy(by, "_range").agg(F.max_by(value, order).alias("_last"))
             .withColumn("_carry", F.lag("_last").over(Window.partitionBy(by).orderBy("_range")))
             .drop("_last"))
