@@ -5,6 +5,7 @@
     python -m roadspeed aggregate --log G --documents O --quarantine Q --checkpoint C [--window 5]
     python -m roadspeed archive --log G --archive A --quarantine Q --checkpoint C
     python -m roadspeed publish --readings R --log G --quarantine Q --checkpoint C
+    python -m roadspeed backfill --log G --out O [--window 5]
 
 ``--trigger available_now`` processes what has landed and exits; any other value is a
 processing-time interval and the job runs until stopped.
@@ -41,6 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--on-error", default="quarantine", choices=("quarantine", "fail"))
     job("publish", "landed readings into the event log",
         "readings", "log", "quarantine", "checkpoint")
+    backfill = job("backfill", "documents rebuilt from an archived log under the late rule",
+                   "log", "out", trigger="available_now")
+    backfill.add_argument("--window", type=int, default=5, help="window length in minutes")
     return parser
 
 
@@ -59,9 +63,14 @@ def main(argv=None) -> None:
     elif args.job == "archive":
         started = log.archive_log(spark, args.log, args.archive, args.quarantine,
                                   args.checkpoint, args.trigger, on_error=args.on_error)
-    else:
+    elif args.job == "publish":
         started = log.publish_readings(spark, args.readings, args.log, args.quarantine,
                                        args.checkpoint, args.trigger)
+    else:
+        from roadspeed.schemas import SPEED_LOG
+        log.backfill_log(spark, spark.read.schema(SPEED_LOG).parquet(args.log), args.out,
+                         minutes=args.window)
+        return None
     if args.trigger != "available_now":
         spark.streams.awaitAnyTermination()
     return started

@@ -132,26 +132,34 @@ def aggregate_log_windows(spark: SparkSession, root: str, minutes: int = 5,
     return _read_documents_folder(spark, f"{folder}/documents")
 
 
-def backfill_log_with_lateness(spark: SparkSession, root: str, minutes: int = 5,
-                               delay_ms: int = 60_000, out: str | None = None) -> DataFrame:
-    """Rebuild documents from the archived log, dropping what the live job dropped.
+def backfill_log(spark: SparkSession, log: DataFrame, out: str, minutes: int = 5,
+                 delay_ms: int = 60_000) -> None:
+    """Rebuild documents from an archived log, dropping what the live job dropped.
 
     The late rule is replayed in arrival (``seq``) order; open windows at the end are
-    returned too, as a batch rebuild sees them.
+    written too, as a batch rebuild sees them. Undecodable records go to
+    ``out/quarantine``; documents to ``out/documents`` by window-end date, replacing
+    earlier output of the same dates (same ids).
     """
     prepare(spark)
-    folder = out or job_folder(spark, "backfill_log_with_lateness", root, str(minutes))
-    log = read_table(spark, root, "speed_log")
     decoded = messages.decode_messages(log, LOG_KEEP).persist()
     try:
         (decoded.filter(F.col("reason").isNotNull())
          .select("seq", "partition", "offset", "reason", "bytes")
-         .write.mode("overwrite").parquet(f"{folder}/quarantine"))
+         .write.mode("overwrite").parquet(f"{out}/quarantine"))
         events = decoded.filter(F.col("reason").isNull()).drop("reason", "bytes")
         kept = lateness.mark_late(events, minutes, delay_ms).filter(~F.col("late"))
-        write_documents(log_window_documents(kept, minutes), f"{folder}/documents")
+        write_documents(log_window_documents(kept, minutes), f"{out}/documents")
     finally:
         decoded.unpersist()
+
+
+def backfill_log_with_lateness(spark: SparkSession, root: str, minutes: int = 5,
+                               delay_ms: int = 60_000, out: str | None = None) -> DataFrame:
+    """Backfill over a data folder's log; returns the rebuilt documents."""
+    prepare(spark)
+    folder = out or job_folder(spark, "backfill_log_with_lateness", root, str(minutes))
+    backfill_log(spark, read_table(spark, root, "speed_log"), folder, minutes, delay_ms)
     return _read_documents_folder(spark, f"{folder}/documents")
 
 

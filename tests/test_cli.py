@@ -32,3 +32,12 @@ def test_jobs_from_the_command_line(spark):
           "--trigger", "available_now"])
     assert spark.read.parquet(f"{out}/published").count() == \
         log_plans.encode_event_messages(spark, root).count()
+
+
+def test_backfill_from_the_command_line(spark):
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    main(["backfill", "--log", table_path(root, "speed_log"), "--out", out])
+    got = spark.read.parquet(f"{out}/documents").count()
+    assert got == log_plans.backfill_log_with_lateness(
+        spark, root, out=tempfile.mkdtemp(prefix="run-", dir="/tmp")).count()
