@@ -2,8 +2,8 @@
 
     python -m roadspeed ingest --landing L --locations D --log G --quarantine Q --checkpoint C
                                [--bbox 'lat,lon;lat,lon'] [--trigger '60 seconds'] [--on-error fail]
-    python -m roadspeed aggregate --log G --documents O --quarantine Q --checkpoint C [--window 5]
-    python -m roadspeed archive --log G --archive A --quarantine Q --checkpoint C
+    python -m roadspeed aggregate --log G --documents O --archive A --checkpoint C [--window 5]
+    python -m roadspeed archive --log G --archive A --checkpoint C
     python -m roadspeed publish --readings R --log G --quarantine Q --checkpoint C
     python -m roadspeed backfill --log G --out O [--window 5]
 
@@ -35,10 +35,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--bbox", default=None)
     ingest.add_argument("--on-error", default="quarantine", choices=("quarantine", "fail"))
     aggregate = job("aggregate", "event log into speed documents of closed windows",
-                    "log", "documents", "quarantine", "checkpoint")
+                    "log", "documents", "archive", "checkpoint")
     aggregate.add_argument("--window", type=int, default=5, help="window length in minutes")
     archive = job("archive", "event log into a day-partitioned event table",
-                  "log", "archive", "quarantine", "checkpoint")
+                  "log", "archive", "checkpoint")
     archive.add_argument("--on-error", default="quarantine", choices=("quarantine", "fail"))
     job("publish", "landed readings into the event log",
         "readings", "log", "quarantine", "checkpoint")
@@ -58,11 +58,11 @@ def main(argv=None) -> None:
                                              args.quarantine, args.checkpoint, args.trigger,
                                              box=args.bbox, on_error=args.on_error)
     elif args.job == "aggregate":
-        started = jobs.aggregate_log(spark, args.log, args.documents, args.quarantine,
+        started = jobs.aggregate_log(spark, args.log, args.documents, args.archive,
                                      args.checkpoint, minutes=args.window, trigger=args.trigger)
     elif args.job == "archive":
-        started = log.archive_log(spark, args.log, args.archive, args.quarantine,
-                                  args.checkpoint, args.trigger, on_error=args.on_error)
+        started = log.archive_log(spark, args.log, args.archive, args.checkpoint,
+                                  args.trigger, on_error=args.on_error)
     elif args.job == "publish":
         started = log.publish_readings(spark, args.readings, args.log, args.quarantine,
                                        args.checkpoint, args.trigger)

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import documents, lateness, messages, ordered, readings, windows
+from roadspeed.schemas import EVENT
 from roadspeed.session import job_folder, prepare
 from roadspeed.sources.tables import TABLE_SCHEMAS, read_path_stream, read_table, table_path
-from roadspeed.streaming.runner import (AVAILABLE_NOW, check_on_error, fail_on_first,
-                                       run_foreach_batch, write_batch)
+from roadspeed.streaming.runner import (AVAILABLE_NOW, check_on_error, run_foreach_batch,
+                                       run_to_files, write_batch)
 
 LOG_KEEP = ("seq", "partition", "offset", "log_time")
 
@@ -165,60 +167,80 @@ def backfill_log_with_lateness(spark: SparkSession, root: str, minutes: int = 5,
 
 ARCHIVE_COLUMNS = ("seq", "partition", "offset", "log_time", "mid", "timestamp", "lon", "lat",
                    "speed", "tmc_code", "day")
-
-
-def archive_log(spark: SparkSession, log_path: str, archive: str, quarantine: str,
-                checkpoint: str, trigger: str = AVAILABLE_NOW, wait: bool = True,
-                on_error: str = "quarantine"):
+QUARANTINE_COLUMNS = ("seq", "partition", "offset", "reason", "bytes")
+ARCHIVE_SCHEMA = T.StructType([
+    *[TABLE_SCHEMAS["speed_log"][c] for c in LOG_KEEP],
+    *[f for f in EVENT.fields],
+    T.StructField("reason", T.StringType()),
+    T.StructField("bytes", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("day", T.DateType()),
+])
+
+
+def archive_log(spark: SparkSession, log_path: str, archive: str, checkpoint: str,
+                trigger: str = AVAILABLE_NOW, wait: bool = True, on_error: str = "quarantine"):
     """Mirror the event log into a flat event table partitioned by event date.
 
-    Streams the landed log; each micro-batch is decoded once, decodable records are
-    appended to ``archive`` (by ``day``) and the others to ``quarantine``. The
-    checkpoint remembers consumed log input, so reruns and restarts add nothing twice.
-    ``on_error="fail"`` stops at the first undecodable record instead.
+    Streams the landed log and decodes every record once. Both outcomes go to one
+    exactly-once file sink partitioned by ``status`` and ``day``: ``status=ok`` holds
+    the decoded events by event date, ``status=quarantine`` the undecodable records
+    with their failure kind. The sink's commit log and the checkpoint make reruns and
+    restarts add nothing twice; ``on_error="fail"`` stops at the first undecodable
+    record instead. Read it back with ``read_archive`` / ``read_archive_quarantine``,
+    or as a stream with ``archive_events_stream``.
     """
     prepare(spark)
     check_on_error(on_error)
     stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"])
+    decoded = messages.decode_messages(stream, LOG_KEEP)
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("log record "), F.col("seq").cast("string"),
+                                         F.lit(" rejected: "), F.col("reason")))
+        decoded = decoded.filter(F.coalesce(F.when(F.col("reason").isNotNull(), failure),
+                                            F.lit(True)))
+    rows = (decoded
+            .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantine"))
+            .withColumn("day", utc_date("timestamp")))
+    return run_to_files(rows, archive, checkpoint, trigger, partition_by=("status", "day"),
+                        wait=wait)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.decode_messages(batch, LOG_KEEP).persist()
-        try:
-            if on_error == "fail":
-                fail_on_first(decoded.filter(F.col("reason").isNotNull()), "log record", "seq")
-            write_batch(decoded.filter(F.col("reason").isNotNull())
-                        .select("seq", "partition", "offset", "reason", "bytes"),
-                        quarantine, batch_id)
-            write_batch(decoded.filter(F.col("reason").isNull())
-                        .withColumn("day", utc_date("timestamp"))
-                        .select(*ARCHIVE_COLUMNS), archive, batch_id, ("day",))
-        finally:
-            decoded.unpersist()
 
-    return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The decoded events of an archive (partition-pruned to ``status=ok``)."""
+    return (spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+            .filter(F.col("status") == "ok").select(*ARCHIVE_COLUMNS))
+
+
+def read_archive_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The undecodable records an archive set aside."""
+    return (spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+            .filter(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS))
 
 
-def _read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+def archive_events_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's decoded events as a stream of committed files (no decoding)."""
+    return (spark.readStream.schema(ARCHIVE_SCHEMA).parquet(path)
+            .filter(F.col("status") == "ok").select(*ARCHIVE_COLUMNS))
 
 
 def archive_log_to_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the log archive once over what has landed and return the archive table."""
     folder = out or job_folder(spark, "archive_log", root)
-    archive_log(spark, table_path(root, "speed_log"), f"{folder}/events", f"{folder}/quarantine",
+    archive_log(spark, table_path(root, "speed_log"), f"{folder}/archive",
                 f"{folder}/checkpoint", AVAILABLE_NOW)
-    return _read_archive(spark, f"{folder}/events")
+    return read_archive(spark, f"{folder}/archive")
 
 
 def archive_log_stream(spark: SparkSession, root: str, out: str | None = None,
                        trigger: str = AVAILABLE_NOW) -> DataFrame:
     """The continuous archive; with ``available_now`` it drains the backlog and stops."""
     folder = out or job_folder(spark, "archive_log_stream", root)
-    query = archive_log(spark, table_path(root, "speed_log"), f"{folder}/events",
-                        f"{folder}/quarantine", f"{folder}/checkpoint", trigger)
+    query = archive_log(spark, table_path(root, "speed_log"), f"{folder}/archive",
+                        f"{folder}/checkpoint", trigger)
     if trigger != AVAILABLE_NOW:
         return query
-    return _read_archive(spark, f"{folder}/events")
+    return read_archive(spark, f"{folder}/archive")
 
 
 def publish_readings(spark: SparkSession, readings_path: str, log: str, quarantine: str,

@@ -19,6 +19,7 @@ from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import dedup, documents, messages, readings
 from roadspeed.operators.segments import sized_broadcast
 from roadspeed.operators.windows import check_minutes
+from roadspeed.plans.log import archive_events_stream, archive_log
 from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
 from roadspeed.sources.tables import (TABLE_SCHEMAS, read_path_stream, read_table,
@@ -72,31 +73,37 @@ def readings_stream_windows(spark: SparkSession, root: str, minutes: int = 5,
     return spark.read.parquet(f"{folder}/windows").select(*WINDOW_COLUMNS)
 
 
-def aggregate_log(spark: SparkSession, log_path: str, out: str, quarantine: str,
-                  checkpoint: str, minutes: int = 5, delay: str = "60 seconds",
-                  trigger: str = "60 seconds", wait: bool = True):
-    """Stream the event log into speed documents of closed windows.
+def aggregate_archive(spark: SparkSession, archive: str, out: str, checkpoint: str,
+                      minutes: int = 5, delay: str = "60 seconds",
+                      trigger: str = "60 seconds", wait: bool = True):
+    """Stream an archive's decoded events into speed documents of closed windows.
 
-    Records are decoded batch-wise as they arrive; undecodable ones go to
-    ``quarantine``. Documents (with ids ``<code>-<end ms>``) are appended to ``out``
-    by window-end date once the watermark has closed their window. Returns the two
-    running queries (documents, quarantine).
+    Documents (ids ``<code>-<end ms>``) are appended to ``out`` by window-end date
+    once the watermark has closed their window; nothing is decoded again.
     """
     prepare(spark)
-    stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"])
-    decoded = messages.decode_messages(stream, ("seq", "partition", "offset", "log_time"))
-    rejected = run_to_files(decoded.filter(F.col("reason").isNotNull())
-                            .select("seq", "partition", "offset", "reason", "bytes"),
-                            quarantine, f"{checkpoint}/quarantine", trigger, wait=False)
-    events = decoded.filter(F.col("reason").isNull()).drop("reason", "bytes")
+    events = archive_events_stream(spark, archive)
     docs = (documents.to_documents(stream_window_speeds(events, minutes, delay))
             .withColumn("date", F.to_date(F.timestamp_millis(F.col("end_ms") - 1))))
-    result = run_to_files(docs, out, f"{checkpoint}/documents", trigger,
-                          partition_by=("date",), wait=False)
-    if wait and trigger == AVAILABLE_NOW:
-        rejected.awaitTermination()
-        result.awaitTermination()
-    return result, rejected
+    return run_to_files(docs, out, checkpoint, trigger, partition_by=("date",), wait=wait)
+
+
+def aggregate_log(spark: SparkSession, log_path: str, out: str, archive: str,
+                  checkpoint: str, minutes: int = 5, delay: str = "60 seconds",
+                  trigger: str = "60 seconds", wait: bool = True):
+    """Stream the event log into speed documents of closed windows.
+
+    Two chained exactly-once streams: the archive decodes each record once and
+    quarantines undecodable ones; the window aggregation reads the archive's
+    committed events. Returns the (archive, documents) queries.
+    """
+    archived = archive_log(spark, log_path, archive, f"{checkpoint}/archive", trigger,
+                           wait=wait)
+    if trigger != AVAILABLE_NOW:
+        archived.processAllAvailable()
+    result = aggregate_archive(spark, archive, out, f"{checkpoint}/documents", minutes, delay,
+                               trigger, wait=wait)
+    return archived, result
 
 
 def aggregate_log_stream(spark: SparkSession, root: str, minutes: int = 5,
@@ -105,7 +112,7 @@ def aggregate_log_stream(spark: SparkSession, root: str, minutes: int = 5,
     backlog, stops and returns the documents emitted so far."""
     folder = out or job_folder(spark, "aggregate_log_stream", root, str(minutes))
     queries = aggregate_log(spark, table_path(root, "speed_log"), f"{folder}/documents",
-                            f"{folder}/quarantine", f"{folder}/checkpoint", minutes,
+                            f"{folder}/archive", f"{folder}/checkpoint", minutes,
                             trigger=trigger)
     if trigger != AVAILABLE_NOW:
         return queries

@@ -19,13 +19,12 @@ def test_jobs_from_the_command_line(spark):
     assert spark.read.parquet(f"{out}/ingested").count() == \
         snapshot_plans.snapshot_events(spark, root).count()
     main(["aggregate", "--log", table_path(root, "speed_log"), "--documents", f"{out}/docs",
-          "--quarantine", f"{out}/bad", "--checkpoint", f"{out}/cp-agg", "--window", "5",
+          "--archive", f"{out}/agg-archive", "--checkpoint", f"{out}/cp-agg", "--window", "5",
           "--trigger", "available_now"])
     assert spark.read.parquet(f"{out}/docs").count() > 0
     main(["archive", "--log", table_path(root, "speed_log"), "--archive", f"{out}/archive",
-          "--quarantine", f"{out}/bad2", "--checkpoint", f"{out}/cp-archive",
-          "--trigger", "available_now"])
-    assert spark.read.parquet(f"{out}/archive").count() == \
+          "--checkpoint", f"{out}/cp-archive", "--trigger", "available_now"])
+    assert log_plans.read_archive(spark, f"{out}/archive").count() == \
         log_plans.decode_event_messages(spark, root).count()
     main(["publish", "--readings", table_path(root, "speed_readings"), "--log", f"{out}/published",
           "--quarantine", f"{out}/invalid", "--checkpoint", f"{out}/cp-publish",

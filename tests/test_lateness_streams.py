@@ -139,3 +139,17 @@ def test_distinct_stream_over_several_batches(spark):
     got = sorted((r["seq"], r["mid"], r["speed"]) for r in
                  spark.read.parquet(out + "/readings").collect())
     assert got == [(1, "a", 10.0), (3, "b", 30.0), (5, "c", 50.0)]
+
+
+def test_archive_quarantine_and_fail_mode(spark):
+    import pytest
+    from roadspeed.sources.tables import table_path
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log_plans.archive_log_to_table(spark, data_dir("odd"), out=out)
+    bad = log_plans.read_archive_quarantine(spark, f"{out}/archive").toPandas()
+    want = log_plans.decode_quarantine(spark, data_dir("odd")).toPandas()
+    assert sorted(bad["seq"]) == sorted(want["seq"]) and len(bad) > 0
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(Exception, match="rejected"):
+        log_plans.archive_log(spark, table_path(data_dir("odd"), "speed_log"), f"{out}/archive",
+                              f"{out}/checkpoint", on_error="fail")
