@@ -5,6 +5,8 @@ import io
 
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from compare import diff
 from conftest import data_dir
 from roadspeed.operators import windows
@@ -57,3 +59,25 @@ def test_results_do_not_depend_on_partitioning(spark):
         again = windows.window_speeds(valid.repartition(parts), 5).toPandas()
         assert not diff(again, base)
     assert isinstance(base, pd.DataFrame)
+
+
+def test_operators_do_not_depend_on_the_session_time_zone(spark):
+    from roadspeed.functions.timefmt import utc_text
+    valid = readings._valid(spark, data_dir("sf0.001"))
+
+    def run():
+        w = windows.window_speeds(valid, 5)
+        daily = windows.daily_segment_summary(w).toPandas()
+        tiles = windows.tile_window_series(w).toPandas()
+        text = w.select(utc_text(F.unix_millis("window_end")).alias("t")).toPandas()
+        return daily, tiles, text
+
+    base = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not diff(other[0], base[0])
+    assert sorted(other[2]["t"]) == sorted(base[2]["t"])
+    assert len(other[1]) == len(base[1])
