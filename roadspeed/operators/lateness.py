@@ -41,7 +41,9 @@ def with_prior_max(events: DataFrame, order: str = "seq", value: str = "timestam
     if stats is None or stats["n"] == 0:
         return events.withColumn("prior_max", F.lit(None).cast("long"))
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
+    # At least a few ranges per core, so small inputs still spread over the cluster.
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    ranges = max(1, min(MAX_RANGES, max(math.ceil(n / rows_per_range), 4 * cores)))
     width = max(1, math.ceil((hi - lo + 1) / ranges))
     ranged = events.withColumn("_range", F.expr(f"(`{order}` - {lo}) div {width}"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -29,7 +29,9 @@ def with_previous(df: DataFrame, by: str, order: str, value: str, alias: str = "
     if stats is None or stats["n"] == 0:
         return df.withColumn(alias, F.lit(None).cast(df.schema[value].dataType))
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
+    # At least a few ranges per core, so small inputs still spread over the cluster.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = max(1, min(MAX_RANGES, max(math.ceil(n / rows_per_range), 4 * cores)))
     width = max(1, math.ceil((hi - lo + 1) / ranges))
     ranged = df.withColumn("_range", F.expr(f"(`{order}` - {lo}) div {width}"))
     last = (ranged.groupBy(by, "_range").agg(F.max_by(value, order).alias("_last"))
