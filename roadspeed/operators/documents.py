@@ -51,7 +51,12 @@ def read_documents(index: DataFrame) -> DataFrame:
     """
     text = F.from_json("source", schemas.SPEED_DOCUMENT_TEXT)
     typed = F.from_json("source", schemas.SPEED_DOCUMENT_TYPED)
-    parsed = index.select("doc_id", "indexed_at", text.alias("t"), typed.alias("y"))
+    # The parsed pair passes through a one-row generator. Otherwise the optimizer
+    # pushes the validity filter below the projection and re-parses the source for
+    # every field the checks and the output read; a filter on generated columns stays
+    # above the generator, so each source is parsed twice (loose and typed) only.
+    parsed = index.select("doc_id", "indexed_at",
+                          F.inline(F.array(F.struct(text.alias("t"), typed.alias("y")))))
     end_ms = parse_offset_time_ms(F.col("t.timestamp"), DOCUMENT_TIME_PATTERN)
     code = F.col("y.tmc_code")
     readable = (F.col("t.tmc_code").rlike(INT_PATTERN) & code.between(-(2 ** 31), 2 ** 31 - 1)
@@ -91,9 +96,12 @@ def tile_windows(docs: DataFrame, precision: int) -> DataFrame:
 
 def duplicate_documents(docs: DataFrame) -> DataFrame:
     """(segment, window) pairs stored more than once, as replays without ids leave."""
-    return (docs.groupBy("tmc_code", "window_end")
-            .agg(F.count("*").alias("copies"), F.count_distinct("speed").alias("speeds"),
-                 F.min(F.struct("indexed_at", "doc_id")).alias("first"))
+    per_speed = (docs.groupBy("tmc_code", "window_end", "speed")
+                 .agg(F.count("*").alias("copies"),
+                      F.min(F.struct("indexed_at", "doc_id")).alias("first")))
+    return (per_speed.groupBy("tmc_code", "window_end")
+            .agg(F.sum("copies").alias("copies"), F.count("*").alias("speeds"),
+                 F.min("first").alias("first"))
             .filter(F.col("copies") > 1)
             .select("tmc_code", "window_end", "copies", "speeds",
                     F.col("first.doc_id").alias("first_doc")))
