@@ -85,10 +85,14 @@ def parse_bodies(snapshots: DataFrame) -> DataFrame:
     """
     fetched = (F.col("http_status") == 200) & F.col("body").isNotNull()
     is_object = F.json_object_keys("body").isNotNull()
+    # The parse result passes through a one-row generator: filters on the checks
+    # below stay above it, so the optimizer cannot push them down and re-parse the
+    # body once per field they read.
     parsed = snapshots.select(
-        "snapshot_id", "fetched_at", "source_file", fetched.alias("_fetched"),
-        F.when(fetched, is_object).alias("_object"),
-        F.when(fetched, F.from_json("body", schemas.FLOW_BODY)["RWS"]).alias("rws"))
+        "snapshot_id", "fetched_at", "source_file",
+        F.inline(F.array(F.struct(
+            fetched.alias("_fetched"), F.when(fetched, is_object).alias("_object"),
+            F.when(fetched, F.from_json("body", schemas.FLOW_BODY)["RWS"]).alias("rws")))))
     rws = F.col("rws")
     reason = (F.when(~F.col("_fetched"), "fetch")
               .when(~F.col("_object"), "parse")
