@@ -81,3 +81,12 @@ def test_operators_do_not_depend_on_the_session_time_zone(spark):
     assert not diff(other[0], base[0])
     assert sorted(other[2]["t"]) == sorted(base[2]["t"])
     assert len(other[1]) == len(base[1])
+
+
+def test_bodies_are_parsed_once_per_branch(spark):
+    # Snapshot reports with two branches (rule check and events) parse twice at most;
+    # stored documents are parsed once with each of their two schemas.
+    assert plan(snapshots.parse_snapshots(spark, data_dir())).count("from_json(") == 1
+    assert plan(snapshots.flatten_flow_items(spark, data_dir())).count("from_json(") == 1
+    assert plan(snapshots.snapshot_events(spark, data_dir())).count("from_json(") <= 2
+    assert plan(index.read_speed_index(spark, data_dir())).count("from_json(") == 2
