@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadspeed.functions.timefmt import window_end_ms
 from roadspeed.functions.timefmt import utc_date
-from roadspeed.operators import dedup, documents, messages, readings
+from roadspeed.operators import dedup, documents, readings
 from roadspeed.operators.segments import sized_broadcast
 from roadspeed.operators.windows import check_minutes
 from roadspeed.plans.log import archive_events_stream, archive_log
