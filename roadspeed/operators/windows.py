@@ -133,3 +133,16 @@ def speed_anomalies(windows: DataFrame, minutes: int = 5, threshold: float = 3.0
             .filter((F.col("_k") >= min_windows) & (F.col("spread") > 0)
                     & (F.abs(z) >= threshold))
             .select("tmc_code", "window_end", "speed", "typical", "spread", z.alias("z")))
+
+
+def slowest_segments(windows: DataFrame, k: int = 10) -> DataFrame:
+    """Per window end, the ``k`` segments with the lowest mean speed (ties by code).
+
+    Ranking happens within one window end, a partition of at most one row per
+    segment, so its size is bounded by the segment count, not by the readings.
+    """
+    from pyspark.sql import Window
+    by_end = Window.partitionBy("window_end").orderBy("speed", "tmc_code")
+    return (windows.withColumn("rank", F.row_number().over(by_end))
+            .filter(F.col("rank") <= k)
+            .select("window_end", "rank", "tmc_code", "speed", "n", "lat", "lon"))

@@ -407,3 +407,16 @@ def segment_speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """5-minute windows whose mean speed is at least 3 standard deviations away from
     the segment's usual speed in the same UTC hour of day (incidents, sensor faults)."""
     return windows.speed_anomalies(windows.window_speeds(_valid(spark, root), 5))
+
+
+SLOWEST_SEGMENTS_HOURLY_SQL = f"""
+WITH w AS ({WINDOW_SPEEDS_HOURLY_SQL})
+SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY speed, tmc_code) AS rank,
+       tmc_code, speed, n, lat, lon
+FROM w QUALIFY rank <= 10"""
+
+
+def slowest_segments_hourly(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every UTC hour, the ``k`` segments with the lowest mean speed that hour, a
+    congestion hot list for the dashboard (ties broken by segment code)."""
+    return windows.slowest_segments(windows.window_speeds(_valid(spark, root), 60), k)
