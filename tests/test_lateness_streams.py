@@ -153,3 +153,39 @@ def test_archive_quarantine_and_fail_mode(spark):
     with pytest.raises(Exception, match="rejected"):
         log_plans.archive_log(spark, table_path(data_dir("odd"), "speed_log"), f"{out}/archive",
                               f"{out}/checkpoint", on_error="fail")
+
+
+def test_window_stream_drops_a_reading_whose_window_closed(spark):
+    # Made-up readings of one segment landed one file at a time, out of order.
+    from roadspeed import schemas
+    from roadspeed.sources.tables import read_path_stream
+    from roadspeed.streaming.runner import run_to_files
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(0, 1.0, 30.0), (1, 5.5, 60.0), (2, 2.0, 50.0), (3, 6.0, 40.0), (4, 3.0, 99.0),
+            (5, 20.0, 1.0)]
+
+    def land(row):
+        s, m, v = row
+        df = spark.createDataFrame([(s, "m", int(T0 + m * 60000), 7.0, 51.0, v, 1)],
+                                   "seq long, mid string, timestamp long, lon double, lat double, "
+                                   "speed double, tmc_code int")
+        df = df.withColumn("arrived_at", F.timestamp_millis("timestamp"))
+        df.select([F.col(f.name).cast(f.dataType) for f in schemas.SPEED_READINGS.fields]) \
+            .coalesce(1).write.parquet(f"{landing}/f{s}")
+
+    land(rows[0])
+    stream = read_path_stream(spark, landing + "/*", schemas.SPEED_READINGS)
+    query = run_to_files(jobs.stream_window_speeds(stream), f"{out}/windows",
+                         f"{out}/checkpoint", "1 second", wait=False)
+    try:
+        query.processAllAvailable()
+        for row in rows[1:]:
+            land(row)
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((int(r["window_end"].timestamp() * 1000), r["speed"], r["n"])
+                 for r in spark.read.parquet(f"{out}/windows").collect())
+    assert got == [(T0 + 5 * 60000, 40.0, 2), (T0 + 10 * 60000, 50.0, 2)]

@@ -43,3 +43,15 @@ def test_parent_cells(spark):
     assert cells["27944"][0] == "u281zp5"
     per = {r[0]: r[1] for r in segments.segment_cells(seg, 7).groupBy("cell4").agg(F.count("*")).collect()}
     assert per == {"u281": 3, "u284": 2}
+
+
+def test_window_length_must_be_whole_minutes(spark):
+    import pytest
+    events = spark.createDataFrame(EVENTS, "seq long, mid string, timestamp long, lon double, "
+                                           "lat double, speed double, tmc_code int")
+    for bad in (0, -5, 2.5):
+        with pytest.raises(ValueError):
+            windows.window_speeds(events, bad)
+    ends = sorted({int(r["window_end"].timestamp()) for r in windows.window_speeds(events, 7).collect()})
+    # With 7-minute windows 08:01Z falls in [07:56, 08:03) and 08:05Z in [08:03, 08:10).
+    assert ends == [1519891380, 1519891800]
