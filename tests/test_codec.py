@@ -147,3 +147,36 @@ def test_log_decode_matches_reference(spark, folder):
         assert g["reason"] == reason
         if want is not None:
             assert (g["mid"], g["timestamp"], g["lon"], g["lat"], g["speed"], g["tmc_code"]) == want
+
+
+# The event record as an Avro schema: the record layout is Avro's binary encoding of it.
+EVENT_AVRO_SCHEMA = """{"type": "record", "name": "SpeedEvent", "fields": [
+  {"name": "mid", "type": "string"}, {"name": "timestamp", "type": "long"},
+  {"name": "lon", "type": "double"}, {"name": "lat", "type": "double"},
+  {"name": "speed", "type": "double"}, {"name": "tmc_code", "type": "int"}]}"""
+
+
+def test_records_equal_the_avro_library_encoding(spark):
+    jvm = spark.sparkContext._jvm
+    avro = jvm.org.apache.avro
+    schema = avro.Schema.Parser().parse(EVENT_AVRO_SCHEMA)
+    writer = avro.generic.GenericDatumWriter(schema)
+    # Made-up events, including non-ASCII text and extreme values.
+    rows = [("m-a", 1519891260000, 11.56305, 48.1598, 30.0, 27944),
+            ("rw-ü-ß", -1, -180.0, 90.0, -1.0, -2147483648),
+            ("", 2 ** 62, 1e-300, -0.0, 400.25, 2147483647)]
+    for mid, ts, lon, lat, speed, code in rows:
+        record = avro.generic.GenericData.Record(schema)
+        record.put("mid", mid)
+        record.put("timestamp", jvm.java.lang.Long(ts))
+        record.put("lon", jvm.java.lang.Double(lon))
+        record.put("lat", jvm.java.lang.Double(lat))
+        record.put("speed", jvm.java.lang.Double(speed))
+        record.put("tmc_code", jvm.java.lang.Integer(code))
+        out = jvm.java.io.ByteArrayOutputStream()
+        encoder = avro.io.EncoderFactory.get().binaryEncoder(out, None)
+        writer.write(record, encoder)
+        encoder.flush()
+        ours = wirecodec.encode(pa.array([mid]), pa.array([ts], pa.int64()), pa.array([lon]),
+                                pa.array([lat]), pa.array([speed]), pa.array([code], pa.int32()))
+        assert bytes(out.toByteArray()) == ours[0].as_py()
