@@ -11,12 +11,12 @@ repeating output.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.functions.timefmt import window_end_ms
 from roadspeed.functions.timefmt import utc_date
-from roadspeed.operators import dedup, documents, readings
+from roadspeed.operators import dedup, documents, lateness, readings
 from roadspeed.operators.segments import sized_broadcast
 from roadspeed.operators.windows import check_minutes
 from roadspeed.plans.log import archive_events_stream, archive_log
@@ -209,17 +209,18 @@ def micro_batch_late_counts(valid: DataFrame, minutes: int = 5, delay_ms: int =
     ``trigger_ms``: a micro-batch checks its rows against the watermark left by the
     batches before it (highest event time seen minus the delay) and drops those whose
     window had already closed. Per-batch maxima form a small table (one row per
-    trigger interval, so it grows with the time span only) whose prefix maximum is
-    joined back, broadcast when a count shows it small.
+    trigger interval, so it grows with the time span only); its prefix maximum comes
+    from the two-level running maximum and is joined back, broadcast when a count
+    shows it small.
     """
     minutes = check_minutes(minutes)
     arrival = F.unix_millis("arrived_at")
     batched = valid.select("tmc_code", "timestamp",
                            (arrival - F.pmod(arrival, F.lit(trigger_ms))).alias("batch"),
                            window_end_ms("timestamp", minutes).alias("end_ms"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (batched.groupBy("batch").agg(F.max("timestamp").alias("_max"))
-             .select("batch", (F.max("_max").over(earlier) - F.lit(delay_ms)).alias("mark")))
+    per_batch = batched.groupBy("batch").agg(F.max("timestamp").alias("_max"))
+    marks = (lateness.with_prior_max(per_batch, order="batch", value="_max")
+             .select("batch", (F.col("prior_max") - F.lit(delay_ms)).alias("mark")))
     late = (batched.join(sized_broadcast(marks), "batch")
             .filter(F.col("end_ms") <= F.col("mark")))
     return (late.groupBy("tmc_code", "end_ms").agg(F.count("*").alias("dropped"))
