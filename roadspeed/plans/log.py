@@ -103,7 +103,7 @@ def write_documents(docs: DataFrame, path: str) -> None:
     Dates being written replace their earlier output (documents carry stable ids), so
     a rerun replaces rather than duplicates; other dates stay.
     """
-    (docs.withColumn("date", utc_date(F.col("end_ms") - 1))
+    (docs.withColumn("date", utc_date("end_ms"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 

@@ -65,6 +65,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the on-disk layout of job state and outputs; state written under another
+# layout is never resumed.
+STATE_LAYOUT = "layout-2"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder for one job's durable state and output under the shared root.
 
@@ -74,4 +79,4 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     key = hashlib.sha1("\n".join(os.path.abspath(p) if "://" not in p else p
                                  for p in inputs).encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/roadspeed/{job}/{key}"
+    return f"{shared_root(spark)}/roadspeed/{STATE_LAYOUT}/{job}/{key}"

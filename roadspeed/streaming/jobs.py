@@ -84,7 +84,7 @@ def aggregate_archive(spark: SparkSession, archive: str, out: str, checkpoint: s
     prepare(spark)
     events = archive_events_stream(spark, archive)
     docs = (documents.to_documents(stream_window_speeds(events, minutes, delay))
-            .withColumn("date", utc_date(F.col("end_ms") - 1)))
+            .withColumn("date", utc_date("end_ms")))
     return run_to_files(docs, out, checkpoint, trigger, partition_by=("date",), wait=wait)
 
 
