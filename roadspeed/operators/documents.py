@@ -133,12 +133,13 @@ def reconcile(stored: DataFrame, computed: DataFrame, rel: float = 1e-9) -> Data
                     "computed_speed")
 
 
-def upsert(existing: DataFrame, new: DataFrame) -> DataFrame:
+def upsert(existing: DataFrame, new: DataFrame, extra=()) -> DataFrame:
     """Merge new documents into existing ones: one document per id, new ones win.
 
-    ``existing`` and ``new`` carry ``id, tmc_code, location, speed, timestamp``.
+    ``existing`` and ``new`` carry ``id, tmc_code, location, speed, timestamp`` and the
+    ``extra`` columns.
     """
-    cols = ("id", "tmc_code", "location", "speed", "timestamp")
+    cols = ("id", "tmc_code", "location", "speed", "timestamp", *extra)
     n = new.select(*cols).withColumn("origin", F.lit("new"))
     kept = (existing.select(*cols).join(new.select("id"), "id", "left_anti")
             .withColumn("origin", F.lit("kept")))

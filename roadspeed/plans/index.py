@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspeed.functions.timefmt import utc_text
+from roadspeed.functions.timefmt import utc_date, utc_text
 from roadspeed.operators import documents, messages, readings, windows
 from roadspeed.plans.log import log_window_documents
 from roadspeed.plans.readings import _geohash_sql
@@ -118,31 +118,44 @@ MERGED_COLUMNS = ("id", "tmc_code", "location", "speed", "timestamp", "origin")
 
 
 def _stored_as_documents(stored: DataFrame) -> DataFrame:
-    """The latest stored copy per id, as documents with UTC timestamps."""
+    """The latest stored copy per id, as documents with UTC timestamps and dates."""
     return (documents.latest_documents(stored)
             .withColumn("end_ms", F.unix_millis("window_end"))
             .select(documents.document_id("tmc_code", "end_ms").alias("id"), "tmc_code",
-                    "location", "speed", utc_text("end_ms").alias("timestamp")))
+                    "location", "speed", utc_text("end_ms").alias("timestamp"),
+                    utc_date("end_ms").alias("date")))
 
 
-def merge_into_index(spark: SparkSession, existing: DataFrame, new: DataFrame, records: str) -> DataFrame:
-    """Merge ``new`` documents into ``existing`` and write the result as a new version.
+def table_of_record(spark: SparkSession, records: str) -> DataFrame | None:
+    """The merged index: for every window-end date, its latest committed version."""
+    try:
+        rows = spark.read.parquet(records)
+    except AnalysisException:
+        return None
+    latest = rows.groupBy("date").agg(F.max("v").alias("v"))
+    return rows.join(latest, ["date", "v"]).drop("v")
+
 
-    Versions live under ``records`` (``v=1``, ``v=2``, ...); the highest committed one
-    is the table of record. Merging the same new documents again yields the same rows.
+def merge_into_index(spark: SparkSession, existing: DataFrame, new: DataFrame, records: str,
+                     first: bool) -> DataFrame:
+    """Merge ``new`` documents into ``existing`` ones and record the touched dates.
+
+    The table of record under ``records`` is partitioned by window-end ``date`` and
+    version ``v``; a merge writes a new version of only the dates its new documents
+    touch (all dates on the ``first`` merge), and readers take each date's latest
+    version. Merging the same new documents again yields the same rows.
     """
-    merged = documents.upsert(existing, new)
+    if not first:
+        existing = existing.join(new.select("date").distinct(), "date", "left_semi")
+    merged = documents.upsert(existing, new, extra=("date",))
     version = _latest_version(spark, records) + 1
-    merged.write.mode("overwrite").parquet(f"{records}/v={version}")
-    return spark.read.parquet(records).filter(F.col("v") == version).select(*MERGED_COLUMNS)
+    (merged.withColumn("v", F.lit(version)).write.mode("append")
+     .partitionBy("date", "v").parquet(records))
+    return table_of_record(spark, records).select(*MERGED_COLUMNS)
 
 
 def _latest_version(spark: SparkSession, records: str) -> int:
-    """Highest committed version under ``records`` (0 when there is none yet).
-
-    Versions are partitions ``v=<n>``; a write that did not commit leaves no data
-    files, so it does not count.
-    """
+    """Highest committed version under ``records`` (0 when there is none yet)."""
     try:
         latest = spark.read.parquet(records).agg(F.max("v")).first()[0]
     except AnalysisException:
@@ -158,14 +171,12 @@ def index_upsert_by_window(spark: SparkSession, root: str, out: str | None = Non
     """
     prepare(spark)
     records = f"{out or job_folder(spark, 'index_upsert_by_window', root)}/records"
-    current = _latest_version(spark, records)
-    if current:
-        existing = spark.read.parquet(records).filter(F.col("v") == current)
-    else:
-        existing = _stored_as_documents(_stored(spark, root))
+    current = table_of_record(spark, records)
+    first = current is None
+    existing = _stored_as_documents(_stored(spark, root)) if first else current
     events = messages.decoded_events(read_table(spark, root, "speed_log"), ("seq",))
-    new = log_window_documents(events, 5)
-    return merge_into_index(spark, existing, new, records)
+    new = log_window_documents(events, 5).withColumn("date", utc_date("end_ms"))
+    return merge_into_index(spark, existing, new, records, first)
 
 
 def speed_documents(spark: SparkSession, root: str) -> DataFrame:
