@@ -90,3 +90,12 @@ def test_bodies_are_parsed_once_per_branch(spark):
     assert plan(snapshots.flatten_flow_items(spark, data_dir())).count("from_json(") == 1
     assert plan(snapshots.snapshot_events(spark, data_dir())).count("from_json(") <= 2
     assert plan(index.read_speed_index(spark, data_dir())).count("from_json(") == 2
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    from roadspeed.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
