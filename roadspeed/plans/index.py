@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadspeed.functions.timefmt import utc_date, utc_text
 from roadspeed.operators import documents, messages, readings, windows
+from roadspeed.schemas import MERGED_INDEX
 from roadspeed.plans.log import log_window_documents
 from roadspeed.plans.readings import _geohash_sql
 from roadspeed.session import job_folder, prepare
@@ -129,7 +130,7 @@ def _stored_as_documents(stored: DataFrame) -> DataFrame:
 def table_of_record(spark: SparkSession, records: str) -> DataFrame | None:
     """The merged index: for every window-end date, its latest committed version."""
     try:
-        rows = spark.read.parquet(records)
+        rows = spark.read.schema(MERGED_INDEX).parquet(records)
     except AnalysisException:
         return None
     latest = rows.groupBy("date").agg(F.max("v").alias("v"))
@@ -151,13 +152,16 @@ def merge_into_index(spark: SparkSession, existing: DataFrame, new: DataFrame, r
     version = _latest_version(spark, records) + 1
     (merged.withColumn("v", F.lit(version)).write.mode("append")
      .partitionBy("date", "v").parquet(records))
-    return table_of_record(spark, records).select(*MERGED_COLUMNS)
+    merged_table = table_of_record(spark, records)
+    if merged_table is None:
+        return spark.createDataFrame([], MERGED_INDEX).select(*MERGED_COLUMNS)
+    return merged_table.select(*MERGED_COLUMNS)
 
 
 def _latest_version(spark: SparkSession, records: str) -> int:
     """Highest committed version under ``records`` (0 when there is none yet)."""
     try:
-        latest = spark.read.parquet(records).agg(F.max("v")).first()[0]
+        latest = spark.read.schema(MERGED_INDEX).parquet(records).agg(F.max("v")).first()[0]
     except AnalysisException:
         return 0
     return int(latest or 0)

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import documents, lateness, messages, ordered, readings, windows
-from roadspeed.schemas import EVENT
+from roadspeed.schemas import DOCUMENT_FILES, EVENT, READING_RECORDS
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import TABLE_SCHEMAS, read_path_stream, read_table, table_path
+from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
+                                       table_path)
 from roadspeed.streaming.runner import (AVAILABLE_NOW, check_on_error, run_foreach_batch,
                                        run_to_files, write_batch)
 
@@ -109,7 +110,7 @@ def write_documents(docs: DataFrame, path: str) -> None:
 
 
 def _read_documents_folder(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*documents.DOCUMENT_COLUMNS)
+    return read_output(spark, path, DOCUMENT_FILES).select(*documents.DOCUMENT_COLUMNS)
 
 
 def aggregate_log_windows(spark: SparkSession, root: str, minutes: int = 5,
@@ -267,4 +268,4 @@ def publish_readings_to_log(spark: SparkSession, root: str, out: str | None = No
     folder = out or job_folder(spark, "publish_readings", root)
     publish_readings(spark, table_path(root, "speed_readings"), f"{folder}/log",
                      f"{folder}/quarantine", f"{folder}/checkpoint", AVAILABLE_NOW)
-    return spark.read.parquet(f"{folder}/log").select("seq", "value")
+    return read_output(spark, f"{folder}/log", READING_RECORDS).select("seq", "value")

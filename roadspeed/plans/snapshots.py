@@ -16,8 +16,9 @@ from roadspeed.functions.bbox import Box
 from roadspeed.operators import documents, messages, segments, snapshots, windows
 from roadspeed.plans.log import write_documents
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import (TABLE_SCHEMAS, read_path_stream, read_table, spread,
-                                       table_path)
+from roadspeed.schemas import DOCUMENT_FILES, SNAPSHOT_RECORDS
+from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
+                                       spread, table_path)
 from roadspeed.streaming.runner import (AVAILABLE_NOW, check_on_error, fail_on_first,
                                        run_foreach_batch, write_batch)
 
@@ -157,7 +158,7 @@ def _ingest(spark: SparkSession, root: str, job: str, trigger: str) -> DataFrame
     folder = job_folder(spark, job, root)
     ingest_snapshots(spark, table_path(root, "flow_snapshots"), table_path(root, "tmc_locations"),
                      f"{folder}/log", f"{folder}/quarantine", f"{folder}/checkpoint", trigger)
-    return spark.read.parquet(f"{folder}/log").select("snapshot_id", "value")
+    return read_output(spark, f"{folder}/log", SNAPSHOT_RECORDS).select("snapshot_id", "value")
 
 
 def ingest_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -200,4 +201,5 @@ def snapshots_to_speed_documents(spark: SparkSession, root: str, minutes: int =
         write_documents(docs, f"{folder}/documents")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{folder}/documents").select(*documents.DOCUMENT_COLUMNS)
+    return (read_output(spark, f"{folder}/documents", DOCUMENT_FILES)
+            .select(*documents.DOCUMENT_COLUMNS))

@@ -84,3 +84,43 @@ SPEED_DOCUMENT_TYPED = T.StructType([
     T.StructField("tmc_code", T.LongType()),
     T.StructField("speed", T.DoubleType()),
 ])
+
+# Job outputs, as written (partition columns last).
+DOCUMENT_FILES = T.StructType([
+    T.StructField("tmc_code", T.IntegerType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("speed", T.DoubleType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("end_ms", T.LongType()),
+    T.StructField("date", T.DateType()),
+])
+
+SNAPSHOT_RECORDS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("batch", T.LongType()),
+])
+
+READING_RECORDS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("batch", T.LongType()),
+])
+
+FIRST_READINGS = T.StructType([
+    *SPEED_READINGS.fields,
+    T.StructField("day", T.DateType()),
+    T.StructField("batch", T.LongType()),
+])
+
+MERGED_INDEX = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("tmc_code", T.IntegerType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("speed", T.DoubleType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("v", T.IntegerType()),
+])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadspeed import schemas
@@ -77,3 +78,11 @@ def read_path_stream(spark: SparkSession, path: str, schema,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
+
+
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's output table read with its schema; empty when nothing is written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

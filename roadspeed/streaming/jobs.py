@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadspeed.functions.timefmt import window_end_ms
 from roadspeed.functions.timefmt import utc_date
@@ -22,11 +23,16 @@ from roadspeed.operators.windows import check_minutes
 from roadspeed.plans.log import archive_events_stream, archive_log
 from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import (TABLE_SCHEMAS, read_path_stream, read_table,
+from roadspeed.schemas import DOCUMENT_FILES, FIRST_READINGS
+from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
                                        read_table_stream, table_path)
 from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, run_to_files, write_batch
 
 WINDOW_COLUMNS = ("tmc_code", "window_end", "speed", "n", "lat", "lon")
+WINDOW_FILES = T.StructType([
+    T.StructField("tmc_code", T.IntegerType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("speed", T.DoubleType()), T.StructField("n", T.LongType()),
+    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])
 
 
 def with_event_time(events: DataFrame, delay: str = "60 seconds") -> DataFrame:
@@ -70,7 +76,7 @@ def readings_stream_windows(spark: SparkSession, root: str, minutes: int = 5,
         return result
     quarantine.awaitTermination()
     result.awaitTermination()
-    return spark.read.parquet(f"{folder}/windows").select(*WINDOW_COLUMNS)
+    return read_output(spark, f"{folder}/windows", WINDOW_FILES).select(*WINDOW_COLUMNS)
 
 
 def aggregate_archive(spark: SparkSession, archive: str, out: str, checkpoint: str,
@@ -116,7 +122,8 @@ def aggregate_log_stream(spark: SparkSession, root: str, minutes: int = 5,
                             trigger=trigger)
     if trigger != AVAILABLE_NOW:
         return queries
-    return spark.read.parquet(f"{folder}/documents").select(*documents.DOCUMENT_COLUMNS)
+    return (read_output(spark, f"{folder}/documents", DOCUMENT_FILES)
+            .select(*documents.DOCUMENT_COLUMNS))
 
 
 DISTINCT_COLUMNS = ("seq", "mid", "timestamp", "lon", "lat", "speed", "tmc_code", "arrived_at")
@@ -176,7 +183,7 @@ def distinct_reading_stream(spark: SparkSession, landing: str, out: str, quarant
 
 def _emitted_since(spark: SparkSession, emitted: str, batch_id: int, mark_ms: int):
     try:
-        rows = spark.read.parquet(emitted)
+        rows = spark.read.schema(FIRST_READINGS).parquet(emitted)
     except AnalysisException:
         return None
     first_day = F.date_from_unix_date(F.lit(mark_ms // 86_400_000).cast("int"))
@@ -198,7 +205,7 @@ def stream_distinct_readings(spark: SparkSession, root: str, trigger: str = AVAI
                                     trigger=trigger)
     if trigger != AVAILABLE_NOW:
         return query
-    return spark.read.parquet(f"{folder}/readings").select(*DISTINCT_COLUMNS)
+    return read_output(spark, f"{folder}/readings", FIRST_READINGS).select(*DISTINCT_COLUMNS)
 
 
 def micro_batch_late_counts(valid: DataFrame, minutes: int = 5, delay_ms: int = 60_000,
