@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspeed.llm import language, line_dedup, mixing, packing, simhash
+from roadspeed.llm import language, line_dedup, mixing, packing, pii, search, simhash, vector_dedup, warc
+from roadspeed.llm.common import new_folder
 
 SEQUENCE_TOKENS = 2048
 
@@ -65,3 +66,42 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>", " "), r"<[^>]*>", " ")
     return language.identify_languages(_read(spark, folder, "pages"), "page_id", text, declared=F.nullif(declared, F.lit("")),
                                        host=F.nullif(host, F.lit("")), suffix=F.nullif(F.regexp_extract(host, r"\.([A-Za-z]+)$", 1), F.lit("")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one, by inner product of scaled vectors."""
+    rows = _read(spark, folder, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), search.scaled(F.col("embedding"), 1024).alias("vector"))
+    return search.top_k(rows.where("id % 100 = 0"), rows, 10).withColumnRenamed("id", "vec_id")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of 0.9 or more; one of a group is kept."""
+    rows = _read(spark, folder, "embeddings").select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    found = vector_dedup.near_duplicates(rows, 0.9).withColumnRenamed("id", "vec_id")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places, and a digest of the patterns' finds."""
+    found = pii.find_personal_data(_read(spark, folder, "documents"))
+    by_pattern = F.filter("spans", lambda s: s["pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, pii.KINDS), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and list what they hold."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(_read(spark, folder, "pages"), path)
+    number = r"<urn:page:(-?[0-9]+)>"
+    return warc.read_archives(spark, path).where("error is null").select(
+        F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"), "payload_digest", F.col("type").alias("record_type"),
+        F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"))
