@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from roadspeed.llm.common import slices
 #: Pieces of one packer: enough for sequences to fill up, few enough for one task.
 PIECES_PER_PACKER = 25_000
 #: Words whose ids a worker remembers; it starts anew beyond that.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 class BestFit:
@@ -125,7 +126,7 @@ class WordEncoder:
         split = ((file["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
         self.by_word = (steps == ["NFC", "Replace", "Lowercase"] and split.get("behavior") == "Removed"
                         and split["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"))
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> list[int]:
         if not piece:
@@ -134,7 +135,8 @@ class WordEncoder:
             piece = self.to_bytes.pre_tokenize_str(piece)[0][0]
         return [t.id for t in self.tokenizer.model.tokenize(piece)]
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> bytes:
+        """A word's ids as 32-bit numbers."""
         ids = self.known.get(word)
         if ids is None:
             plain = self.LETTERS.fullmatch(word)
@@ -142,7 +144,7 @@ class WordEncoder:
                      else self.tokenizer.encode(word, add_special_tokens=False).ids)
             if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
-            ids = self.known[word] = np.array(found, np.uint32)
+            ids = self.known[word] = array("I", found).tobytes()
         return ids
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
@@ -153,9 +155,10 @@ class WordEncoder:
             return
         lists = pc.split_pattern(pc.replace_substring(pc.fill_null(column, ""), "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
-        ids = [self.word(w) for w in words.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts, flat = np.cumsum(lengths) - lengths, np.concatenate([*ids, np.empty(0, np.uint32)])
+        known, word = self.known.get, self.word
+        ids = [known(w) or word(w) for w in words.dictionary.to_pylist()]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, flat = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(ids), np.uint32)
         which = words.indices.to_numpy(zero_copy_only=False)
         ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
         for i, end in zip(np.r_[0, ends[:-1]], ends):
@@ -181,7 +184,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 16 << 20):
                 rows = []
                 for doc, ids in zip(part.column("doc_id").to_pylist(), texts.texts(part.column("text"))):
                     data, n = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes(), len(ids) + 1
