@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadspeed.llm.common import shuffle_partitions
+from roadspeed.llm.common import cut_lineage, shuffle_partitions, sized
 
 MIN_WORDS = 8
 
@@ -104,7 +104,8 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     holders = (lines.groupBy("hash")
                .agg(F.min("doc_id").alias("partner"), F.min_by("place", "doc_id").alias("there"),
                     F.max("doc_id").alias("last")).where("last > partner").drop("last"))
-    shared = lines.join(holders, "hash").where("doc_id > partner")
+    # Written first, so that the join can split the rows of a very common line.
+    shared = lines.join(sized(cut_lineage(holders)), "hash").where("doc_id > partner")
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((0, 6), np.int64)
