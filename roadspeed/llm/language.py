@@ -87,8 +87,8 @@ class TrigramModel:
         data = np.frombuffer(b"".join(t.as_buffer() for t in lower), np.uint8)
         totals, numbers = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for i, (start, end) in enumerate(zip(np.r_[0, ends[:-1]], ends)):
-            for s in range(start, end - 2, 1 << 20):
-                cells = trigrams(data[s:min(s + (1 << 20) + 2, end)])
+            for s in range(start, end - 2, 1 << 18):
+                cells = trigrams(data[s:min(s + (1 << 18) + 2, end)])
                 cells = cells[cells > 0]
                 numbers[i] += len(cells)
                 totals[i] += self.table[cells].sum(axis=0, dtype=np.float64)

@@ -31,7 +31,7 @@ from roadspeed.llm.common import slices
 #: Pieces of one packer: enough for sequences to fill up, few enough for one task.
 PIECES_PER_PACKER = 25_000
 #: Words whose ids a worker remembers; it starts anew beyond that.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 
 
 class BestFit:
@@ -184,7 +184,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", 8 << 20):
                 rows = []
                 for doc, ids in zip(part.column("doc_id").to_pylist(), texts.texts(part.column("text"))):
                     data, n = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes(), len(ids) + 1
