@@ -144,7 +144,7 @@ class SkipChain:
     skip: np.ndarray
 
     @classmethod
-    def fit(cls, graphs: list[Graph], steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> SkipChain:
+    def fit(cls, graphs: list[Graph], steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> SkipChain:
         """Maximize each label's likelihood given its word's looks and linked labels."""
         n = len(KINDS) + 1
         width = len(features("0"))

@@ -82,12 +82,16 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
+def _near(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= radius
+
+
 def bucket_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links that join each connected group of one bucket's fingerprints to one of them."""
     n = len(values)
     near = np.empty((n, n), bool)
     for i in range(0, n, 256):
-        near[i:i + 256] = np.bitwise_count(values[i:i + 256, None] ^ values[None, :]) <= radius
+        near[i:i + 256] = _near(values[i:i + 256, None], values[None, :], radius)
     group = np.arange(n)
     while True:
         lowest = np.array([group[row].min() for row in near])
@@ -109,7 +113,7 @@ def _near_in_buckets(buckets: DataFrame, radius: int) -> DataFrame:
                 starts, ends = np.r_[0, new], np.r_[new, len(rows)]
                 value = np.ascontiguousarray(rows[:, 2])
                 pairs = starts[ends - starts == 2]
-                pairs = pairs[np.bitwise_count(value[pairs] ^ value[pairs + 1]) <= radius]
+                pairs = pairs[_near(value[pairs], value[pairs + 1], radius)]
                 found = list(zip(value[pairs].tolist(), value[pairs + 1].tolist()))
                 for s, e in zip(starts[ends - starts > 2], ends[ends - starts > 2]):
                     found += bucket_links(value[s:e], radius)
@@ -135,26 +139,28 @@ def near_fingerprints(values: DataFrame, radius: int = 3, bucket_rows: int = BUC
 
     Not every pair is returned, but any two values within the radius are connected.
     """
-    def covered(rows: DataFrame, fixed: int) -> DataFrame:
-        free = [i for i in range(BITS) if not fixed >> i & 1]
-        masks = F.array(*[F.lit(_signed(m)) for m in covering_masks(free, radius, fixed)])
-        return (rows.select("value", F.explode(masks).alias("mask"))
+    def covered(rows: DataFrame, fixed: list[int]) -> DataFrame:
+        """Rows (``mask``, ``value``) under masks that cover what each of the ``fixed`` left free."""
+        finer = [(_signed(m), [_signed(x) for x in covering_masks([i for i in range(BITS) if not m >> i & 1], radius, m)])
+                 for m in fixed]
+        finer = rows.sparkSession.createDataFrame(finer, "mask long, finer array<long>")
+        return (rows.join(F.broadcast(finer), "mask").select("value", F.explode("finer").alias("mask"))
                 .select("mask", F.col("mask").bitwiseAND(F.col("value")).alias("key"), "value"))
 
-    todo, links = [covered(values, 0)], None
-    while todo:
-        buckets = todo.pop()
+    buckets, links = covered(values.withColumn("mask", F.lit(0).cast("long")), [0]), None
+    while True:
         large = cut_lineage(buckets.groupBy("mask", "key").count().where(F.col("count") > bucket_rows).drop("count"))
-        masks = [r.mask for r in large.select("mask").distinct().collect()]  # at most 2^(radius+1) - 1
+        masks = [r.mask % 2 ** BITS for r in large.select("mask").distinct().collect()]  # a few per round of covering
         if masks:
             large = sized(large)
             again = cut_lineage(buckets.join(large, ["mask", "key"], "left_semi"))
             buckets = buckets.join(large, ["mask", "key"], "left_anti")
-            # Below, a bucket is told apart by its mask and key: both fix the bits covered so far.
-            todo += [covered(again.where(F.col("mask") == m), m & (2 ** BITS - 1)) for m in masks]
         found = _near_in_buckets(buckets, radius)
         links = found if links is None else links.unionByName(found)
-    return links
+        if not masks:
+            return links
+        # A finer mask includes the bits fixed so far, so buckets of different origin stay apart.
+        buckets = covered(again, masks)
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
