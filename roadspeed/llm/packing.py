@@ -31,7 +31,7 @@ from roadspeed.llm.common import slices
 #: Pieces of one packer: enough for sequences to fill up, few enough for one task.
 PIECES_PER_PACKER = 25_000
 #: Words whose ids a worker remembers; it starts anew beyond that.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 
 
 class BestFit:

@@ -153,6 +153,8 @@ class SkipChain:
         shifts = np.cumsum([0, *[len(g.labels) for g in graphs]])
         pairs = {k: np.concatenate([np.empty((0, 2), int), *[getattr(g, k) + s for g, s in zip(graphs, shifts)]]) for k in ("chain", "skip")}
         one = np.eye(n)[labels]
+        # A word that looks like a find but is in no match may be one that the patterns missed.
+        sure = (labels > 0) | ~looks[:, [7, 10, 11]].any(axis=1)
         near = {k: (np.zeros_like(one), np.zeros_like(one)) for k in pairs}
         for k, p in pairs.items():
             np.add.at(near[k][0], p[:, 1], one[p[:, 0]])  # labels before
@@ -165,7 +167,7 @@ class SkipChain:
                 logits += before @ w + after @ w.T
             logits -= logits.max(axis=1, keepdims=True)
             chance = np.exp(logits)
-            off = (one - chance / chance.sum(axis=1, keepdims=True)) / len(labels)
+            off = (one - chance / chance.sum(axis=1, keepdims=True)) * sure[:, None] / len(labels)
             slopes = [looks.T @ off, *[before.T @ off + (after.T @ off).T for before, after in near.values()]]
             slopes[2] = (slopes[2] + slopes[2].T) / 2  # equal words have no order
             for i, (w, g) in enumerate(zip(weights, slopes)):
