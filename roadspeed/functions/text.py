@@ -19,3 +19,14 @@ def double_text(c) -> Column:
 def location_text(lat="lat", lon="lon") -> Column:
     """The ``'lat,lon'`` text of a point, as documents carry it."""
     return F.concat(double_text(lat), F.lit(","), double_text(lon))
+
+
+def one_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing after its end.
+
+    The JSON functions stop at an object's end. Wrapped in an array and in an object,
+    a text with anything behind it shows.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"b":'), text, F.lit("}"))) == F.array(F.lit("b"))
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone & inside, F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadspeed import schemas
 from roadspeed.functions.geohash import geohash
-from roadspeed.functions.text import location_text
+from roadspeed.functions.text import one_json_object, location_text
 from roadspeed.functions.timefmt import DOCUMENT_TIME_PATTERN, parse_offset_time_ms, utc_text
 
 DOCUMENT_COLUMNS = ("tmc_code", "location", "speed", "timestamp")
@@ -49,19 +49,21 @@ def read_documents(index: DataFrame) -> DataFrame:
     numbers joined by a comma, ``speed`` a number and ``timestamp`` a local time with
     a ``+HHMM``/``-HHMM`` offset. The window end honours that offset.
     """
-    text = F.from_json("source", schemas.SPEED_DOCUMENT_TEXT)
-    typed = F.from_json("source", schemas.SPEED_DOCUMENT_TYPED)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = F.from_json("source", schemas.SPEED_DOCUMENT_TEXT, strict)
+    typed = F.from_json("source", schemas.SPEED_DOCUMENT_TYPED, strict)
     # The parsed pair passes through a one-row generator. Otherwise the optimizer
     # pushes the validity filter below the projection and re-parses the source for
     # every field the checks and the output read; a filter on generated columns stays
     # above the generator, so each source is parsed twice (loose and typed) only.
     parsed = index.select("doc_id", "indexed_at",
-                          F.inline(F.array(F.struct(text.alias("t"), typed.alias("y")))))
+                          F.inline(F.array(F.struct(text.alias("t"), typed.alias("y"),
+                                                    one_json_object(F.col("source")).alias("whole")))))
     end_ms = parse_offset_time_ms(F.col("t.timestamp"), DOCUMENT_TIME_PATTERN)
     code = F.col("y.tmc_code")
     readable = (F.col("t.tmc_code").rlike(INT_PATTERN) & code.between(-(2 ** 31), 2 ** 31 - 1)
                 & F.col("t.location").rlike(LOCATION_PATTERN)
-                & F.col("y.speed").isNotNull() & end_ms.isNotNull())
+                & F.col("y.speed").isNotNull() & end_ms.isNotNull() & F.col("whole"))
     return (parsed.filter(F.coalesce(readable, F.lit(False)))
             .select("doc_id", "indexed_at", code.cast("int").alias("tmc_code"),
                     F.regexp_extract("t.location", LOCATION_PATTERN, 1).cast("double").alias("lat"),

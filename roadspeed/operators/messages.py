@@ -9,6 +9,7 @@ from __future__ import annotations
 
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def decode_messages(log: DataFrame, keep=("seq", "partition", "offset", "log_tim
             value = batch.column("value")
             status, fields = wirecodec.decode(value)
             reason = REASON_LABELS.take(pa.array(status))
-            size = pa.compute.binary_length(value).cast(pa.int32())
+            size = pc.binary_length(value).cast(pa.int32())
             arrays = [batch.column(name) for name in keep] + \
                      [fields[name] for name in EVENT_FIELDS] + [reason, size]
             yield pa.RecordBatch.from_arrays(arrays, names=names)

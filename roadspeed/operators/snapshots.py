@@ -27,9 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspeed import schemas
+from roadspeed.functions.text import one_json_object
 from roadspeed.functions.timefmt import parse_offset_time_ms
 from roadspeed.operators.readings import order_key
 
+# A number as JSON or plain text writes it; casts alone also take NaN, Infinity and 30d.
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 REASONS = ("fetch", "parse", "structure", "time", "reading")
 
 
@@ -73,7 +77,7 @@ def _time_broken(rws: Column) -> Column:
 
 def _cf_broken(cf: Column) -> Column:
     """A ``CF`` array that is missing, or holds an entry without a numeric ``SP``."""
-    return cf.isNull() | _any(cf, lambda c: c.isNull() | c["SP"].try_cast("double").isNull())
+    return cf.isNull() | _any(cf, lambda c: c.isNull() | ~F.coalesce(c["SP"].rlike(NUMBER), F.lit(False)))
 
 
 def parse_bodies(snapshots: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def parse_bodies(snapshots: DataFrame) -> DataFrame:
     steps carry only the parsed paths.
     """
     fetched = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    is_object = F.json_object_keys("body").isNotNull()
+    is_object = one_json_object(F.col("body"))
     # The parse result passes through a one-row generator: filters on the checks
     # below stay above it, so the optimizer cannot push them down and re-parse the
     # body once per field they read.

@@ -101,11 +101,19 @@ def log_window_documents(events: DataFrame, minutes: int = 5) -> DataFrame:
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write documents as parquet partitioned by window-end date.
 
-    Dates being written replace their earlier output (documents carry stable ids), so
-    a rerun replaces rather than duplicates; other dates stay.
+    A document replaces the earlier one with its id; all others stay, also those of the
+    same date, so a rerun duplicates nothing and a day can be rebuilt in parts. Only
+    dates with new documents are rewritten.
     """
-    (docs.withColumn("date", utc_date("end_ms"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = docs.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{path.rstrip('/')}_staging")
+    new = docs.withColumn("date", utc_date("end_ms")).checkpoint()
+    stored = read_output(spark, path, DOCUMENT_FILES)
+    kept = (stored.join(new.select("date").distinct(), "date", "left_semi")
+            .join(new.select("id"), "id", "left_anti").select(new.columns))
+    # Written aside first: the dates below are replaced while they would be read.
+    (new.unionByName(kept.checkpoint()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadspeed.functions.timefmt import MS_PER_HOUR, utc_date
 from roadspeed.operators import dedup, lateness, readings, segments, windows
-from roadspeed.session import prepare
+from roadspeed.session import job_folder, prepare
 from roadspeed.sources.tables import read_table
 
 DEFAULT_BOX = "51.05,6.90;50.95,7.10"
@@ -154,9 +154,15 @@ FROM speed_readings WHERE NOT ({VALID})"""
 
 
 def invalid_reading_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Readings that cannot be events, naming the null fields."""
+    """Write readings that cannot be events to a quarantine table, naming the null fields.
+
+    A rerun over the same folder replaces the table; it is returned as written.
+    """
     prepare(spark)
-    return readings.invalid_readings(read_table(spark, root, "speed_readings"))
+    found = readings.invalid_readings(read_table(spark, root, "speed_readings"))
+    path = f"{job_folder(spark, 'invalid_reading_quarantine', root)}/quarantine"
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 HOURLY_SPEED_PROFILE_SQL = f"""

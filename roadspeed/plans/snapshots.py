@@ -135,10 +135,11 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
     if box is not None:
         Box.parse(box)
     stream = read_path_stream(spark, landing, TABLE_SCHEMAS["flow_snapshots"])
-    dimension = segments.sized_broadcast(segments.latest_segments(
-        spark.read.schema(TABLE_SCHEMAS["tmc_locations"]).parquet(locations)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Read anew each time, so that segments added while the job runs are known.
+        dimension = segments.sized_broadcast(segments.latest_segments(
+            spark.read.schema(TABLE_SCHEMAS["tmc_locations"]).parquet(locations)))
         # Bodies are parsed once per micro-batch; the narrow parsed paths (not the raw
         # text) are kept for the rule check, the reading check and the events.
         parsed = snapshots.parse_bodies(spread(batch)).persist()

@@ -23,6 +23,11 @@ TABLE_SCHEMAS = {
 }
 
 
+# File streams skip files much older than the newest one unless told otherwise, which
+# would lose backfills and copies that keep their dates.
+ANY_AGE = "36500d"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -51,7 +56,7 @@ def stream_path(path: str) -> str:
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a file stream with its explicit schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(table_path(root, name)))
@@ -74,7 +79,7 @@ def spread(df: DataFrame) -> DataFrame:
 def read_path_stream(spark: SparkSession, path: str, schema,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing folder, file or glob pattern as a parquet file stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))

@@ -6,13 +6,13 @@ from roadspeed.functions.bbox import Box
 from roadspeed.operators import documents, segments, windows
 
 # Made-up segment positions and readings for these examples.
-SEGMENTS = [("27944", 48.15980, 11.56305), ("27945", 48.17660, 11.56760),
-            ("27960", 48.15950, 11.54740), ("27959", 48.14760, 11.55885),
-            ("27961", 48.16590, 11.53790)]
-EVENTS = [(0, "m-a", 1519891260000, 11.56305, 48.1598, 30.0, 27944),
-          (1, "m-a", 1519891260000, 11.56305, 48.1598, 50.0, 27944),
-          (2, "m-a", 1519891260000, 11.5676, 48.1766, 20.5, 27945),
-          (3, "m-b", 1519891500000, 11.56305, 48.1598, 60.0, 27944)]
+SEGMENTS = [("41201", 52.50110, 13.30220), ("41202", 52.52330, 13.31440),
+            ("41203", 52.50250, 13.28870), ("41204", 52.48810, 13.29660),
+            ("41205", 52.51370, 13.27330)]
+EVENTS = [(0, "m-a", 1519891260000, 13.30220, 52.5011, 30.0, 41201),
+          (1, "m-a", 1519891260000, 13.30220, 52.5011, 50.0, 41201),
+          (2, "m-a", 1519891260000, 13.3144, 52.5233, 20.5, 41202),
+          (3, "m-b", 1519891500000, 13.30220, 52.5011, 60.0, 41201)]
 
 
 def test_documents_of_windows(spark):
@@ -21,18 +21,18 @@ def test_documents_of_windows(spark):
     docs = documents.to_documents(windows.window_speeds(events, 5))
     got = sorted(tuple(r) for r in docs.select(*documents.DOCUMENT_COLUMNS).collect())
     assert got == sorted([
-        (27944, "48.1598,11.56305", 40.0, "2018-03-01T08:05:00+0000"),
-        (27945, "48.1766,11.5676", 20.5, "2018-03-01T08:05:00+0000"),
-        (27944, "48.1598,11.56305", 60.0, "2018-03-01T08:10:00+0000")])
+        (41201, "52.5011,13.3022", 40.0, "2018-03-01T08:05:00+0000"),
+        (41202, "52.5233,13.3144", 20.5, "2018-03-01T08:05:00+0000"),
+        (41201, "52.5011,13.3022", 60.0, "2018-03-01T08:10:00+0000")])
     ids = sorted(r["id"] for r in docs.collect())
-    assert ids[0] == "27944-1519891500000"
+    assert ids[0] == "41201-1519891500000"
 
 
 def test_boxes(spark):
     seg = spark.createDataFrame(SEGMENTS, "pc string, lat double, lon double")
-    assert segments.in_box(seg, "48.160250,11.551678;48.159462,11.558652").count() == 0
-    inside = {r["pc"] for r in segments.in_box(seg, "48.170,11.540;48.155,11.570").collect()}
-    assert inside == {"27944", "27960"}
+    assert segments.in_box(seg, "52.504000,13.291000;52.503000,13.299000").count() == 0
+    inside = {r["pc"] for r in segments.in_box(seg, "52.508,13.280;52.495,13.310").collect()}
+    assert inside == {"41201", "41203"}
     assert Box.parse("1,2;0,3") == Box.parse("0,3;1,2")
     assert segments.in_box(seg, None).count() == len(SEGMENTS)
 
@@ -40,9 +40,9 @@ def test_boxes(spark):
 def test_parent_cells(spark):
     seg = spark.createDataFrame(SEGMENTS, "pc string, lat double, lon double")
     cells = {r["pc"]: (r["cell"], r["cell4"]) for r in segments.segment_cells(seg, 7).collect()}
-    assert cells["27944"][0] == "u281zp5"
+    assert cells["41201"][0] == "u336wtw"
     per = {r[0]: r[1] for r in segments.segment_cells(seg, 7).groupBy("cell4").agg(F.count("*")).collect()}
-    assert per == {"u281": 3, "u284": 2}
+    assert per == {"u336": 5}
 
 
 def test_window_length_must_be_whole_minutes(spark):

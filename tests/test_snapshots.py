@@ -16,17 +16,17 @@ from roadspeed.sources.tables import read_table
 # non-UTC offset, an empty CF and an unknown segment without CF.
 SAMPLE = {"RWS": [{"RW": [
     {"mid": "m-a", "PBT": "2018-03-01T08:01:00Z", "FIS": [{"FI": [
-        {"TMC": {"PC": 27944}, "CF": [{"SP": 30.0}, {"SP": 50.0}]},
+        {"TMC": {"PC": 41201}, "CF": [{"SP": 30.0}, {"SP": 50.0}]},
         {"TMC": {"PC": 99999}, "CF": [{"SP": 10.0}]},
-        {"TMC": {"PC": "27945"}, "CF": [{"SP": "20.5"}]}]}]},
+        {"TMC": {"PC": "41202"}, "CF": [{"SP": "20.5"}]}]}]},
     {"mid": "m-b", "PBT": "2018-03-01T09:05:00+0100", "FIS": [{"FI": [
-        {"TMC": {"PC": 27944}, "CF": [{"SP": 60.0}]},
-        {"TMC": {"PC": 27960}, "CF": []},
+        {"TMC": {"PC": 41201}, "CF": [{"SP": 60.0}]},
+        {"TMC": {"PC": 41203}, "CF": []},
         {"TMC": {"PC": 88888}}]}]}]}]}
 
-DIMENSION = [("27944", 48.15980, 11.56305, 1, None, "+"), ("27945", 48.17660, 11.56760, 1, None, "+"),
-             ("27960", 48.15950, 11.54740, 1, None, "+"), ("27959", 48.14760, 11.55885, 1, None, "-"),
-             ("27961", 48.16590, 11.53790, 1, None, "-")]
+DIMENSION = [("41201", 52.50110, 13.30220, 1, None, "+"), ("41202", 52.52330, 13.31440, 1, None, "+"),
+             ("41203", 52.50250, 13.28870, 1, None, "+"), ("41204", 52.48810, 13.29660, 1, None, "-"),
+             ("41205", 52.51370, 13.27330, 1, None, "-")]
 
 
 def _snapshots(spark, bodies):
@@ -48,10 +48,10 @@ def test_sample_events(spark):
     got = sorted((r["mid"], r["timestamp"], r["lon"], r["lat"], r["speed"], r["tmc_code"])
                  for r in events.collect())
     assert got == sorted([
-        ("m-a", 1519891260000, 11.56305, 48.1598, 30.0, 27944),
-        ("m-a", 1519891260000, 11.56305, 48.1598, 50.0, 27944),
-        ("m-a", 1519891260000, 11.5676, 48.1766, 20.5, 27945),
-        ("m-b", 1519891500000, 11.56305, 48.1598, 60.0, 27944)])
+        ("m-a", 1519891260000, 13.30220, 52.5011, 30.0, 41201),
+        ("m-a", 1519891260000, 13.30220, 52.5011, 50.0, 41201),
+        ("m-a", 1519891260000, 13.3144, 52.5233, 20.5, 41202),
+        ("m-b", 1519891500000, 13.30220, 52.5011, 60.0, 41201)])
 
 
 # Made-up bodies, each breaking one ingest rule (or none), with the expected reason.
@@ -62,9 +62,9 @@ RULE_CASES = [
     ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00Z","FIS":[{"FI":[{"TMC":{}}]}]}]}]}', "structure"),
     ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00.5Z","FIS":[]}]}]}', "time"),
     ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00","FIS":[]}]}]}', "time"),
-    ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00Z","FIS":[{"FI":[{"TMC":{"PC":27944}}]}]}]}]}', "reading"),
-    ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00Z","FIS":[{"FI":[{"TMC":{"PC":27944},"CF":[{}]}]}]}]}]}', "reading"),
-    ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00Z","FIS":[{"FI":[{"TMC":{"PC":"027944"}}]}]}]}]}', None),
+    ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00Z","FIS":[{"FI":[{"TMC":{"PC":41201}}]}]}]}]}', "reading"),
+    ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00Z","FIS":[{"FI":[{"TMC":{"PC":41201},"CF":[{}]}]}]}]}]}', "reading"),
+    ('{"RWS":[{"RW":[{"mid":"x","PBT":"2018-03-01T08:01:00Z","FIS":[{"FI":[{"TMC":{"PC":"041201"}}]}]}]}]}', None),
     ('{"RWS":[]}', None),
     (json.dumps(SAMPLE), None),
 ]
