@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadspeed import schemas
 from roadspeed.functions.geohash import geohash
 from roadspeed.functions.text import one_json_object, location_text
-from roadspeed.functions.timefmt import DOCUMENT_TIME_PATTERN, parse_offset_time_ms, utc_text
+from roadspeed.functions.timefmt import DOCUMENT_TIME_PATTERN, MS_PER_HOUR, parse_offset_time_ms, utc_text
 
 DOCUMENT_COLUMNS = ("tmc_code", "location", "speed", "timestamp")
 LOCATION_PATTERN = r"^(-?\d+(?:\.\d+)?),(-?\d+(?:\.\d+)?)$"
@@ -120,6 +120,23 @@ def latest_documents(docs: DataFrame) -> DataFrame:
                     F.col("d.location").alias("location")))
 
 
+def hourly_before(docs: DataFrame, cutoff: str) -> DataFrame:
+    """Pool documents whose window ends by ``cutoff`` (a whole hour) per segment and hour.
+
+    The hour is the first whole one at or after the window end; the pooled document has
+    the plain mean speed and the earliest location. ``docs`` counts the documents behind
+    a row. Later documents stay as they are. An hour holds a few documents of a segment,
+    so no group grows with the index.
+    """
+    end, hour = F.unix_millis("window_end"), F.lit(MS_PER_HOUR)
+    old = F.col("window_end") <= F.to_timestamp(F.lit(cutoff))
+    return (docs.withColumn("_end", F.when(old, F.ceil(end / hour) * hour).otherwise(end))
+            .groupBy("tmc_code", "_end")
+            .agg(F.min_by("location", "window_end").alias("location"), F.avg("speed").alias("speed"),
+                 F.sum("docs").alias("docs"))
+            .select("tmc_code", "location", "speed", utc_text("_end").alias("timestamp"), "docs"))
+
+
 def reconcile(stored: DataFrame, computed: DataFrame, rel: float = 1e-9) -> DataFrame:
     """Compare stored and recomputed window speeds: missing, extra, equal or different."""
     s = latest_documents(stored).select("tmc_code", "window_end",

@@ -14,7 +14,8 @@ Rules, in order (the first broken one names the reason):
 * ``parse``: the body is not one JSON object;
 * ``structure``: ``RWS`` missing or not an array; an ``RWS`` entry without an ``RW``
   array; an ``RW`` without ``mid``, ``PBT`` or an ``FIS`` array; an ``FIS`` entry
-  without an ``FI`` array; an ``FI`` without ``TMC.PC``;
+  without an ``FI`` array; an ``FI`` without ``TMC.PC``. ``mid``, ``PBT`` and ``PC``
+  must be strings or numbers;
 * ``time``: a ``PBT`` not of the form ``yyyy-MM-dd'T'HH:mm:ss`` plus ``Z``, ``+HHMM``,
   ``+HH:MM`` or ``+HH``;
 * ``reading``: an item of a known segment without a ``CF`` array, or with a ``CF``
@@ -30,12 +31,20 @@ from roadspeed import schemas
 from roadspeed.functions.text import one_json_object
 from roadspeed.functions.timefmt import parse_offset_time_ms
 from roadspeed.operators.readings import order_key
+from roadspeed.operators.segments import sized_broadcast
 
 # A number as JSON or plain text writes it; casts alone also take NaN, Infinity and 30d.
 NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 REASONS = ("fetch", "parse", "structure", "time", "reading")
 
+# The four values that are read as text, with a number or with another non-text value.
+NUMBER_VALUE = r'"(mid|PBT|PC|SP)"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+OTHER_VALUE = r'"(mid|PBT|PC|SP)"(\s*:\s*[tf\[{])'
+
+# Up to this many known codes, a body's doubtful items are checked against one list.
+CODE_LIST_ROWS = 100_000
+
 
 def _any(arr: Column, pred) -> Column:
     return F.coalesce(F.exists(arr, pred), F.lit(False))
@@ -80,6 +89,11 @@ def _cf_broken(cf: Column) -> Column:
     return cf.isNull() | _any(cf, lambda c: c.isNull() | ~F.coalesce(c["SP"].rlike(NUMBER), F.lit(False)))
 
 
+def _number_texts(body: Column) -> Column:
+    """``body`` with quotes around numbers that are read as text, so ``20.50`` stays so."""
+    return F.regexp_replace(body, NUMBER_VALUE, '"$1"$2"$3"')
+
+
 def parse_bodies(snapshots: DataFrame) -> DataFrame:
     """Parse bodies and check the rules that need no lookup.
 
@@ -89,6 +103,8 @@ def parse_bodies(snapshots: DataFrame) -> DataFrame:
     """
     fetched = (F.col("http_status") == 200) & F.col("body").isNotNull()
     is_object = one_json_object(F.col("body"))
+    # Truth values, arrays and objects in the place of a text count as missing.
+    texts = F.regexp_replace(_number_texts(F.col("body")), OTHER_VALUE, '"no $1"$2')
     # The parse result passes through a one-row generator: filters on the checks
     # below stay above it, so the optimizer cannot push them down and re-parse the
     # body once per field they read.
@@ -96,7 +112,7 @@ def parse_bodies(snapshots: DataFrame) -> DataFrame:
         "snapshot_id", "fetched_at", "source_file",
         F.inline(F.array(F.struct(
             fetched.alias("_fetched"), F.when(fetched, is_object).alias("_object"),
-            F.when(fetched, F.from_json("body", schemas.FLOW_BODY)["RWS"]).alias("rws")))))
+            F.when(fetched, F.from_json(texts, schemas.FLOW_BODY)["RWS"]).alias("rws")))))
     rws = F.col("rws")
     reason = (F.when(~F.col("_fetched"), "fetch")
               .when(~F.col("_object"), "parse")
@@ -153,15 +169,29 @@ def reading_failures(parsed: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def valid_parsed(parsed: DataFrame, segments: DataFrame) -> DataFrame:
-    """Parsed snapshots that break no rule."""
+    """Parsed snapshots that break no rule.
+
+    The codes of items with a broken ``CF`` are compared with the list of known codes
+    inside the row, so no body is shuffled. A dimension too large for one list is joined.
+    """
+    codes = segments.select("pc")
+    if codes.limit(CODE_LIST_ROWS + 1).count() <= CODE_LIST_ROWS:
+        doubtful = F.transform(F.filter(flow_items(F.col("rws")), lambda i: _cf_broken(i["cf"])), lambda i: i["pc"])
+        known = codes.agg(F.collect_set("pc")).scalar()
+        return parsed.filter(F.col("pre_reason").isNull() & ~F.coalesce(F.arrays_overlap(doubtful, known), F.lit(False)))
     return (parsed.filter(F.col("pre_reason").isNull())
             .join(reading_failures(parsed, segments), "snapshot_id", "left_anti"))
 
 
-def flatten_entries(parsed: DataFrame) -> DataFrame:
-    """One row per speed entry of every body that parsed with an ``RWS`` array."""
-    ok = parsed.filter(F.col("rws").isNotNull())
-    return (ok.select("snapshot_id", F.explode(speed_entries(F.col("rws"))).alias("e"))
+def flatten_entries(snapshots: DataFrame) -> DataFrame:
+    """One row per speed entry of every body that is a JSON object with an ``RWS`` array.
+
+    No other rule applies, whatever the HTTP status. Numbers stay as written.
+    """
+    rws = F.from_json(_number_texts(F.col("body")), schemas.FLOW_BODY)["RWS"]
+    parsed = snapshots.select("snapshot_id", F.inline(F.array(F.struct(
+        one_json_object(F.col("body")).alias("_object"), rws.alias("rws")))))
+    return (parsed.filter("_object and rws is not null").select("snapshot_id", F.explode(speed_entries(F.col("rws"))).alias("e"))
             .select("snapshot_id", "e.mid", "e.pbt", "e.pc", "e.sp"))
 
 
@@ -170,17 +200,37 @@ def events_of(valid: DataFrame, segments: DataFrame) -> DataFrame:
 
     ``order`` ranks events by snapshot id, then by place in the body.
     """
-    seg = segments.select(F.col("pc").alias("_pc"), "lat", "lon")
+    seg = segments.select(F.col("pc").alias("_pc"), "pc", "lat", "lon")
     entries = valid.select("snapshot_id", F.posexplode(speed_entries(F.col("rws")))
                            .alias("pos", "e"))
     return (entries.join(seg, F.col("e.pc") == F.col("_pc"), "inner")
             .select("snapshot_id", F.col("e.mid").alias("mid"),
                     parse_offset_time_ms(F.col("e.pbt")).alias("timestamp"), "lon", "lat",
                     F.col("e.sp").try_cast("double").alias("speed"),
-                    F.col("e.pc").try_cast("int").alias("tmc_code"),
+                    F.col("e.pc").try_cast("int").alias("tmc_code"), "pc",
                     order_key("snapshot_id", "pos").alias("order")))
 
 
+def events_as_of(valid: DataFrame, locations: DataFrame) -> DataFrame:
+    """Typed speed events with the coordinates in force when they were published.
+
+    ``locations`` holds all versions of each code. A code's versions travel as one
+    sorted list, so every entry meets its code once and picks the last version that
+    is not later than its own time; entries before the first version are left out.
+    """
+    history = (locations.filter("pc is not null and version is not null")
+               .groupBy(F.col("pc").alias("_pc"))
+               .agg(F.sort_array(F.collect_set(F.struct("version", "lat", "lon")), asc=False).alias("_versions")))
+    entries = (valid.select("snapshot_id", F.explode(speed_entries(F.col("rws"))).alias("e"))
+               .withColumn("timestamp", parse_offset_time_ms(F.col("e.pbt"))))
+    in_force = F.filter("_versions", lambda v: v["version"] <= F.col("timestamp"))
+    return (entries.join(sized_broadcast(history), F.col("e.pc") == F.col("_pc"))
+            .withColumn("v", F.get(in_force, F.lit(0))).filter("v is not null")
+            .select("snapshot_id", F.col("e.mid").alias("mid"), "timestamp", "v.lon", "v.lat",
+                    F.col("e.sp").try_cast("double").alias("speed"),
+                    F.col("e.pc").try_cast("int").alias("tmc_code"), "v.version"))
+
+
 def unmatched_items(valid: DataFrame, locations: DataFrame) -> DataFrame:
     """Codes of valid snapshots' items that no dimension row holds, with counts."""
     codes = locations.select(F.col("pc").alias("_pc")).distinct()

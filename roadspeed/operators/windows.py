@@ -10,7 +10,7 @@ shuffle key is (segment, window), which spreads even a hot segment over many tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadspeed.functions.geohash import geohash
@@ -18,6 +18,10 @@ from roadspeed.functions.timefmt import MS_PER_HOUR, window_end_ms, utc_date
 
 WINDOW_COLUMNS = ("tmc_code", "window_end", "speed", "n", "lat", "lon")
 
+# Windows without any departure that a forecast adds to those of a segment, and to those
+# of a segment at one hour.
+SEGMENT_PRIOR, HOUR_PRIOR = 0.3, 10
+
 
 def check_minutes(minutes: int) -> int:
     if int(minutes) != minutes or minutes < 1:
@@ -76,7 +80,6 @@ def segment_window_coverage(windows: DataFrame, minutes: int = 5) -> DataFrame:
     end_ms = F.unix_millis("window_end")
     w = (windows.select("tmc_code", "window_end", end_ms.alias("end_ms"))
          .withColumn("day", utc_date(F.col("end_ms") - width)))
-    from pyspark.sql import Window
     by_day = Window.partitionBy("tmc_code", "day").orderBy("end_ms")
     gaps = w.withColumn("gap", ((F.col("end_ms") - F.lag("end_ms").over(by_day)) / width - 1)
                         .cast("long"))
@@ -121,7 +124,6 @@ def speed_anomalies(windows: DataFrame, minutes: int = 5, threshold: float = 3.0
     from a window whose partitions grow with the span in days, not with data volume
     or segment skew.
     """
-    from pyspark.sql import Window
     start = F.unix_millis("window_end") - minutes * 60_000
     hour = F.pmod(F.floor(start / MS_PER_HOUR), F.lit(24)).cast("int")
     same_hour = Window.partitionBy("tmc_code", "_hour")
@@ -135,13 +137,65 @@ def speed_anomalies(windows: DataFrame, minutes: int = 5, threshold: float = 3.0
             .select("tmc_code", "window_end", "speed", "typical", "spread", z.alias("z")))
 
 
+def congestion_episodes(windows: DataFrame, minutes: int = 5) -> DataFrame:
+    """Unbroken runs of windows in which a segment moves at under half its free-flow speed.
+
+    Free flow is the window speed at rank ``ceil(0.85 k)`` of a segment's ``k`` windows;
+    segments without a positive one give no rows. A window that isn't slow, or is missing,
+    ends a run. All steps share one exchange by segment, whose rows are windows: their
+    number grows with the time span, not with the readings.
+    """
+    segment = Window.partitionBy("tmc_code")
+    width = minutes * 60_000
+    rank = F.expr("(85 * count(*) over (partition by tmc_code) + 99) div 100")
+    at_rank = F.when(F.row_number().over(segment.orderBy("speed")) == rank, F.col("speed"))
+    slow = (windows.select("tmc_code", F.unix_millis("window_end").alias("end"), "speed", at_rank.alias("_free"))
+            .withColumn("free_speed", F.max("_free").over(segment))
+            .filter((F.col("free_speed") > 0) & (F.col("speed") < F.col("free_speed") / 2 - 0.000001)))
+    run = F.col("end") - F.row_number().over(segment.orderBy("end")) * width
+    return (slow.withColumn("_run", run).groupBy("tmc_code", "_run")
+            .agg(F.timestamp_millis(F.min("end") - width).alias("start_at"),
+                 F.timestamp_millis(F.max("end")).alias("end_at"), F.count("*").alias("windows"),
+                 F.avg("speed").alias("speed"), F.min("speed").alias("min_speed"),
+                 F.first("free_speed").alias("free_speed")).drop("_run"))
+
+
+def forecast_speeds(windows: DataFrame, cut: str) -> DataFrame:
+    """Forecast the window speeds after ``cut`` from those up to it.
+
+    A forecast adds up the usual speed of all segments at that hour of a weekday or
+    weekend day, the segment's own departure from it, and its departure at that hour.
+    Few windows say little, so departures are drawn towards zero.
+    ``usual`` is the segment's plain mean. Segments without history are left out.
+    """
+    start = F.unix_millis("window_end") - 1
+    day = F.floor(start / (24 * MS_PER_HOUR))
+    slot = F.floor(start / MS_PER_HOUR) % 24 + F.when((day + 3) % 7 >= 5, 24).otherwise(0)
+    slotted = windows.select("tmc_code", "window_end", "speed", slot.alias("slot"))
+    before = F.col("window_end") <= F.to_timestamp(F.lit(cut))
+    history, later = slotted.filter(before), slotted.filter(~before)
+
+    def departure(prior, *others):
+        return F.sum(F.col("speed") - sum(F.col(c) for c in others)) / (F.count("*") + prior)
+
+    by_slot = history.groupBy("slot").agg(F.avg("speed").alias("at_hour"))
+    known = history.join(F.broadcast(by_slot), "slot")  # at most 48 rows
+    by_segment = known.groupBy("tmc_code").agg(departure(SEGMENT_PRIOR, "at_hour").alias("own"), F.avg("speed").alias("usual"))
+    both = (known.join(by_segment, "tmc_code").groupBy("tmc_code", "slot")
+            .agg(departure(HOUR_PRIOR, "at_hour", "own").alias("own_at_hour")))
+    mean = history.agg(F.avg("speed")).scalar()
+    predicted = F.coalesce("at_hour", mean) + F.col("own") + F.coalesce("own_at_hour", F.lit(0.0))
+    return (later.join(by_segment, "tmc_code").join(F.broadcast(by_slot), "slot", "left")
+            .join(both, ["tmc_code", "slot"], "left")
+            .select("tmc_code", "window_end", "speed", "usual", predicted.alias("predicted")))
+
+
 def slowest_segments(windows: DataFrame, k: int = 10) -> DataFrame:
     """Per window end, the ``k`` segments with the lowest mean speed (ties by code).
 
     Ranking happens within one window end, a partition of at most one row per
     segment, so its size is bounded by the segment count, not by the readings.
     """
-    from pyspark.sql import Window
     by_end = Window.partitionBy("window_end").orderBy("speed", "tmc_code")
     return (windows.withColumn("rank", F.row_number().over(by_end))
             .filter(F.col("rank") <= k)

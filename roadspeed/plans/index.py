@@ -8,17 +8,16 @@ find replays, reconcile the index with the event log and merge recomputed docume
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspeed.functions.timefmt import utc_date, utc_text
+from roadspeed.functions.timefmt import parse_offset_time_ms, utc_date, utc_text
 from roadspeed.operators import documents, messages, readings, windows
-from roadspeed.schemas import MERGED_INDEX
+from roadspeed.schemas import MERGED_INDEX, ROLLED_INDEX
 from roadspeed.plans.log import log_window_documents
 from roadspeed.plans.readings import _geohash_sql
-from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import read_table, spread
+from roadspeed.session import job_folder, prepare, written_once
+from roadspeed.sources.tables import read_output, read_table, read_written, spread
 
 DOC_COLUMNS = ("doc_id", "indexed_at", "tmc_code", "lat", "lon", "speed", "window_end")
 
@@ -129,9 +128,8 @@ def _stored_as_documents(stored: DataFrame) -> DataFrame:
 
 def table_of_record(spark: SparkSession, records: str) -> DataFrame | None:
     """The merged index: for every window-end date, its latest committed version."""
-    try:
-        rows = spark.read.schema(MERGED_INDEX).parquet(records)
-    except AnalysisException:
+    rows = read_written(spark, records, MERGED_INDEX)
+    if rows is None:
         return None
     latest = rows.groupBy("date").agg(F.max("v").alias("v"))
     return rows.join(latest, ["date", "v"]).drop("v")
@@ -160,11 +158,7 @@ def merge_into_index(spark: SparkSession, existing: DataFrame, new: DataFrame, r
 
 def _latest_version(spark: SparkSession, records: str) -> int:
     """Highest committed version under ``records`` (0 when there is none yet)."""
-    try:
-        latest = spark.read.schema(MERGED_INDEX).parquet(records).agg(F.max("v")).first()[0]
-    except AnalysisException:
-        return 0
-    return int(latest or 0)
+    return int(read_output(spark, records, MERGED_INDEX).agg(F.max("v")).first()[0] or 0)
 
 
 def index_upsert_by_window(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -179,10 +173,29 @@ def index_upsert_by_window(spark: SparkSession, root: str, out: str | None = Non
     first = current is None
     existing = _stored_as_documents(_stored(spark, root)) if first else current
     events = messages.decoded_events(read_table(spark, root, "speed_log"), ("seq",))
-    new = log_window_documents(events, 5).withColumn("date", utc_date("end_ms"))
+    new = written_once(log_window_documents(events, 5).withColumn("date", utc_date("end_ms")))
     return merge_into_index(spark, existing, new, records, first)
 
 
+def rollup_speed_index(spark: SparkSession, root: str, cutoff: str = "2026-03-09T00:00:00Z",
+                       out: str | None = None) -> DataFrame:
+    """Shrink the stored index: documents up to ``cutoff`` become one per segment and hour.
+
+    The result becomes the stored index of ``out``, which later runs start from; running
+    again changes nothing.
+    """
+    prepare(spark)
+    path = f"{out or job_folder(spark, 'rollup_speed_index', root, cutoff)}/index"
+    rolled = read_written(spark, path, ROLLED_INDEX)
+    if rolled is None:
+        docs = documents.latest_documents(_stored(spark, root)).withColumn("docs", F.lit(1).cast("long"))
+    else:
+        docs = rolled.withColumn("window_end", F.timestamp_millis(parse_offset_time_ms(F.col("timestamp"))))
+    # Written aside first: the stored index is replaced while it would be read.
+    written_once(documents.hourly_before(docs, cutoff)).write.mode("overwrite").parquet(path)
+    return read_output(spark, path, ROLLED_INDEX)
+
+
 def speed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Speed documents of 5-minute window speeds over landed readings."""
     prepare(spark)
@@ -207,7 +220,7 @@ def bulk_index_lines(spark: SparkSession, root: str, index: str = "traffic-speed
     """Bulk-index line pairs of the speed documents, written as NDJSON text files."""
     prepare(spark)
     valid = readings.valid_readings(read_table(spark, root, "speed_readings"))
-    lines = documents.bulk_lines(documents.to_documents(windows.window_speeds(valid, 5)), index)
+    lines = written_once(documents.bulk_lines(documents.to_documents(windows.window_speeds(valid, 5)), index))
     out = out or f"{job_folder(spark, 'bulk_index_lines', root, index)}/lines"
     lines.select(F.concat_ws("\n", "action", "doc").alias("pair")).write.mode("overwrite").text(out)
     return lines

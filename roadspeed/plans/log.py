@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 
 from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import documents, lateness, messages, ordered, readings, windows
-from roadspeed.schemas import DOCUMENT_FILES, EVENT, READING_RECORDS
-from roadspeed.session import job_folder, prepare
+from roadspeed.schemas import DOCUMENT_FILES, EVENT, INVALID_READINGS, READING_RECORDS
+from roadspeed.session import job_folder, prepare, written_once
 from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
-                                       table_path)
-from roadspeed.streaming.runner import (AVAILABLE_NOW, check_on_error, run_foreach_batch,
-                                       run_to_files, write_batch)
+                                       read_written, table_path)
+from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, check_on_error, run_foreach_batch,
+                                       run_to_files, unwritten, write_batch)
 
 LOG_KEEP = ("seq", "partition", "offset", "log_time")
 
@@ -56,7 +56,7 @@ def message_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def events_tsv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Tab-separated lines of valid readings in wire order, written as text files."""
-    lines = messages.events_tsv(_valid(spark, root))
+    lines = written_once(messages.events_tsv(_valid(spark, root)))
     out = out or f"{job_folder(spark, 'events_tsv_export', root)}/lines"
     lines.select("line").write.mode("overwrite").text(out)
     return lines
@@ -73,11 +73,12 @@ def log_partition_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per log partition: messages, offset and time range, undecodable records, retries.
 
     A retry is a record whose non-null value equals the value of the record at the
-    next-lower offset of the same partition.
+    next-lower offset of the same partition. Values are compared by their digests, so
+    the records themselves are not shuffled.
     """
     prepare(spark)
     log = read_table(spark, root, "speed_log")
-    with_prev = ordered.with_previous(log.select("partition", "offset", "log_time", "value"),
+    with_prev = ordered.with_previous(log.select("partition", "offset", "log_time", F.sha2("value", 256).alias("value")),
                                       "partition", "offset", "value", "prev_value")
     retry = F.col("value").isNotNull() & (F.col("value") == F.col("prev_value"))
     summary = (with_prev.groupBy("partition")
@@ -121,6 +122,20 @@ def _read_documents_folder(spark: SparkSession, path: str) -> DataFrame:
     return read_output(spark, path, DOCUMENT_FILES).select(*documents.DOCUMENT_COLUMNS)
 
 
+def _decoded_once(log: DataFrame, out: str) -> DataFrame:
+    """The events of ``log``, decoded once into ``out/decoded``.
+
+    Undecodable records go to ``out/quarantine``.
+    """
+    decoded = messages.decode_messages(log, LOG_KEEP)
+    decoded = decoded.withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantine"))
+    decoded.write.mode("overwrite").partitionBy("status").parquet(f"{out}/decoded")
+    written = read_output(log.sparkSession, f"{out}/decoded", decoded.schema)
+    (written.filter("status = 'quarantine'").select(*QUARANTINE_COLUMNS)
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    return written.filter("status = 'ok'").drop("reason", "bytes", "status")
+
+
 def aggregate_log_windows(spark: SparkSession, root: str, minutes: int = 5,
                           out: str | None = None) -> DataFrame:
     """Batch aggregate: decode the log, mean speed per segment and window, documents.
@@ -130,16 +145,8 @@ def aggregate_log_windows(spark: SparkSession, root: str, minutes: int = 5,
     """
     prepare(spark)
     folder = out or job_folder(spark, "aggregate_log_windows", root, str(minutes))
-    log = read_table(spark, root, "speed_log")
-    decoded = messages.decode_messages(log, LOG_KEEP).persist()
-    try:
-        (decoded.filter(F.col("reason").isNotNull())
-         .select("seq", "partition", "offset", "reason", "bytes")
-         .write.mode("overwrite").parquet(f"{folder}/quarantine"))
-        events = decoded.filter(F.col("reason").isNull())
-        write_documents(log_window_documents(events, minutes), f"{folder}/documents")
-    finally:
-        decoded.unpersist()
+    events = _decoded_once(read_table(spark, root, "speed_log"), folder)
+    write_documents(log_window_documents(events, minutes), f"{folder}/documents")
     return _read_documents_folder(spark, f"{folder}/documents")
 
 
@@ -150,19 +157,11 @@ def backfill_log(spark: SparkSession, log: DataFrame, out: str, minutes: int = 5
     The late rule is replayed in arrival (``seq``) order; open windows at the end are
     written too, as a batch rebuild sees them. Undecodable records go to
     ``out/quarantine``; documents to ``out/documents`` by window-end date, replacing
-    earlier output of the same dates (same ids).
+    earlier ones with the same ids.
     """
     prepare(spark)
-    decoded = messages.decode_messages(log, LOG_KEEP).persist()
-    try:
-        (decoded.filter(F.col("reason").isNotNull())
-         .select("seq", "partition", "offset", "reason", "bytes")
-         .write.mode("overwrite").parquet(f"{out}/quarantine"))
-        events = decoded.filter(F.col("reason").isNull()).drop("reason", "bytes")
-        kept = lateness.mark_late(events, minutes, delay_ms).filter(~F.col("late"))
-        write_documents(log_window_documents(kept, minutes), f"{out}/documents")
-    finally:
-        decoded.unpersist()
+    kept = lateness.mark_late(_decoded_once(log, out), minutes, delay_ms).filter(~F.col("late"))
+    write_documents(log_window_documents(kept, minutes), f"{out}/documents")
 
 
 def backfill_log_with_lateness(spark: SparkSession, root: str, minutes: int = 5,
@@ -188,7 +187,8 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def archive_log(spark: SparkSession, log_path: str, archive: str, checkpoint: str,
-                trigger: str = AVAILABLE_NOW, wait: bool = True, on_error: str = "quarantine"):
+                trigger: str = AVAILABLE_NOW, wait: bool = True, on_error: str = "quarantine",
+                log_format: str = "parquet", log_options: dict | None = None, max_files: int = BATCH_FILES):
     """Mirror the event log into a flat event table partitioned by event date.
 
     Streams the landed log and decodes every record once. Both outcomes go to one
@@ -197,11 +197,15 @@ def archive_log(spark: SparkSession, log_path: str, archive: str, checkpoint: st
     with their failure kind. The sink's commit log and the checkpoint make reruns and
     restarts add nothing twice; ``on_error="fail"`` stops at the first undecodable
     record instead. Read it back with ``read_archive`` / ``read_archive_quarantine``,
-    or as a stream with ``archive_events_stream``.
+    or as a stream with ``archive_events_stream``. Log positions that the archive held
+    when the job started are not added again, whichever file they land in.
     """
     prepare(spark)
     check_on_error(on_error)
-    stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"])
+    stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"], max_files, log_format, log_options)
+    archived = read_written(spark, archive, ARCHIVE_SCHEMA)
+    if archived is not None:
+        stream = stream.join(archived.select("partition", "offset").distinct(), ["partition", "offset"], "left_anti")
     decoded = messages.decode_messages(stream, LOG_KEEP)
     if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("log record "), F.col("seq").cast("string"),
@@ -253,20 +257,23 @@ def archive_log_stream(spark: SparkSession, root: str, out: str | None = None,
 
 
 def publish_readings(spark: SparkSession, readings_path: str, log: str, quarantine: str,
-                     checkpoint: str, trigger: str = AVAILABLE_NOW, wait: bool = True):
+                     checkpoint: str, trigger: str = AVAILABLE_NOW, wait: bool = True,
+                     log_format: str = "parquet", log_options: dict | None = None, max_files: int = BATCH_FILES):
     """Publish landed readings to the event log as binary records.
 
     Readings with a null event field go to ``quarantine``; the others are encoded and
-    appended to ``log`` keyed by ``seq``. The checkpoint remembers consumed input, so
-    reruns and restarts publish nothing twice.
+    appended to ``log`` keyed by ``seq``. The checkpoint remembers consumed input and
+    the log holds the published ``seq`` values, so reruns, restarts and readings that
+    land again in another file publish nothing twice.
     """
     prepare(spark)
-    stream = read_path_stream(spark, readings_path, TABLE_SCHEMAS["speed_readings"])
+    stream = read_path_stream(spark, readings_path, TABLE_SCHEMAS["speed_readings"], max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(readings.invalid_readings(batch), quarantine, batch_id)
-        write_batch(messages.encode_events(readings.valid_readings(batch), keep=("seq",)),
-                    log, batch_id)
+        invalid = readings.invalid_readings(batch)
+        write_batch(unwritten(invalid, quarantine, INVALID_READINGS, batch_id, "seq"), quarantine, batch_id)
+        new = unwritten(readings.valid_readings(batch), log, READING_RECORDS, batch_id, "seq", log_format, log_options)
+        write_batch(messages.encode_events(new, keep=("seq",)), log, batch_id, (), log_format, log_options)
 
     return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
 

@@ -426,3 +426,26 @@ def slowest_segments_hourly(spark: SparkSession, root: str, k: int = 10) -> Data
     """For every UTC hour, the ``k`` segments with the lowest mean speed that hour, a
     congestion hot list for the dashboard (ties broken by segment code)."""
     return windows.slowest_segments(windows.window_speeds(_valid(spark, root), 60), k)
+
+
+CONGESTION_EPISODES_SQL = f"""
+WITH w AS ({SEGMENT_WINDOW_SPEEDS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY tmc_code ORDER BY speed) AS pos,
+             count(*) OVER (PARTITION BY tmc_code) AS k FROM w),
+f AS (SELECT tmc_code, speed AS free_speed FROM r WHERE pos = (85 * k + 99) // 100 AND speed > 0),
+s AS (SELECT w.*, free_speed, epoch_ms(window_end) - 300000 * row_number() OVER (
+        PARTITION BY tmc_code ORDER BY window_end) AS run
+      FROM w JOIN f USING (tmc_code) WHERE speed < free_speed / 2 - 0.000001)
+SELECT tmc_code, min(window_end) - INTERVAL 5 MINUTE AS start_at, max(window_end) AS end_at,
+       count(*) AS windows, avg(speed) AS speed, min(speed) AS min_speed, min(free_speed) AS free_speed
+FROM s GROUP BY tmc_code, run"""
+
+
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic jams: runs of 5-minute windows at under half a segment's free-flow speed."""
+    return windows.congestion_episodes(windows.window_speeds(_valid(spark, root), 5))
+
+
+def forecast_window_speeds(spark: SparkSession, root: str, cut: str = "2026-03-14T00:00:00Z") -> DataFrame:
+    """Forecast of each later 5-minute window beside its actual and the segment's mean speed."""
+    return windows.forecast_speeds(windows.window_speeds(_valid(spark, root), 5), cut)

@@ -16,11 +16,11 @@ from roadspeed.functions.bbox import Box
 from roadspeed.operators import documents, messages, segments, snapshots, windows
 from roadspeed.plans.log import write_documents
 from roadspeed.session import job_folder, prepare
-from roadspeed.schemas import DOCUMENT_FILES, SNAPSHOT_RECORDS
-from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
-                                       spread, table_path)
-from roadspeed.streaming.runner import (AVAILABLE_NOW, check_on_error, fail_on_first,
-                                       run_foreach_batch, write_batch)
+from roadspeed.schemas import ADDED_RECORDS, DOCUMENT_FILES, REJECTED_SNAPSHOTS, SNAPSHOT_RECORDS
+from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_response_stream,
+                                       read_table, read_written, spread, table_path)
+from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, check_on_error, fail_on_first,
+                                       run_foreach_batch, unwritten, write_batch)
 
 
 # Landed responses are polled once a minute, so the continuous ingest fires as often.
@@ -61,7 +61,8 @@ def snapshot_segment_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_flow_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per speed entry of every parseable body, as text, before any lookup."""
-    return snapshots.flatten_entries(_parsed(spark, root))
+    prepare(spark)
+    return snapshots.flatten_entries(spread(read_table(spark, root, "flow_snapshots")))
 
 
 def snapshot_events(spark: SparkSession, root: str, box: str | None = None) -> DataFrame:
@@ -113,28 +114,36 @@ def ingest_batch(parsed: DataFrame, dimension: DataFrame, box: str | None = None
                   .select("snapshot_id", "source_file", "fetched_at", "reason"))
     valid = snapshots.valid_parsed(parsed, dimension)
     events = snapshots.events_of(valid, segments.in_box(dimension, box) if box else dimension)
-    records = messages.encode_events(events, keep=("snapshot_id",))
+    records = messages.encode_events(events, keep=("snapshot_id", "order"))
     return quarantine, records
 
 
 def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str,
                      quarantine: str, checkpoint: str, trigger: str = INGEST_TRIGGER,
-                     box: str | None = None, wait: bool = True, on_error: str = "quarantine"):
+                     box: str | None = None, wait: bool = True, on_error: str = "quarantine",
+                     log_format: str = "parquet", log_options: dict | None = None,
+                     response_ids: str | None = None, max_files: int = BATCH_FILES):
     """Ingest landed snapshots into the event log, exactly once per snapshot.
 
     ``landing`` is the folder (or file) of landed snapshots, ``locations`` the
-    segment dimension table. Each micro-batch appends its records to ``log`` and its
-    rejected snapshots to ``quarantine``; the checkpoint remembers which landed files
-    were ingested. By default it fires every 60 seconds and keeps running;
-    ``trigger="available_now"`` drains what has landed and stops (the batch form).
-    ``on_error="fail"`` stops the stream at the first rejected snapshot instead of
-    quarantining it; the failed batch writes nothing and is retried on restart.
+    segment dimension table. With ``response_ids``, ``landing`` holds raw JSON responses
+    instead, one file each, and the pattern finds the snapshot id in a file's path. Each
+    micro-batch appends its records to ``log`` and its rejected snapshots to
+    ``quarantine``; the checkpoint remembers which landed files were ingested, and
+    snapshots that land again in another file add nothing. By default it fires every
+    60 seconds and keeps running; ``trigger="available_now"`` drains what has landed and
+    stops (the batch form). ``on_error="fail"`` stops the stream at the first rejected
+    snapshot instead of quarantining it; the failed batch writes nothing and is retried
+    on restart.
     """
     prepare(spark)
     check_on_error(on_error)
     if box is not None:
         Box.parse(box)
-    stream = read_path_stream(spark, landing, TABLE_SCHEMAS["flow_snapshots"])
+    if response_ids:
+        stream = read_response_stream(spark, landing, response_ids, max_files)
+    else:
+        stream = read_path_stream(spark, landing, TABLE_SCHEMAS["flow_snapshots"], max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Read anew each time, so that segments added while the job runs are known.
@@ -147,8 +156,10 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
             rejected, records = ingest_batch(parsed, dimension, box)
             if on_error == "fail":
                 fail_on_first(rejected, "snapshot", "snapshot_id")
-            write_batch(rejected, quarantine, batch_id)
-            write_batch(records, log, batch_id)
+            write_batch(unwritten(rejected, quarantine, REJECTED_SNAPSHOTS, batch_id, "snapshot_id"),
+                        quarantine, batch_id)
+            write_batch(unwritten(records, log, SNAPSHOT_RECORDS, batch_id, "snapshot_id", log_format, log_options),
+                        log, batch_id, (), log_format, log_options)
         finally:
             parsed.unpersist()
 
@@ -167,6 +178,17 @@ def ingest_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, "ingest_snapshot_files", AVAILABLE_NOW)
 
 
+def ingest_responses(spark: SparkSession, landing: str, locations: str, id_pattern: str,
+                     out: str) -> DataFrame:
+    """Batch ingest of a folder of raw JSON responses; returns the records in the log.
+
+    Rejected files are listed in ``out/quarantine`` with path and reason.
+    """
+    ingest_snapshots(spark, landing, locations, f"{out}/log", f"{out}/quarantine", f"{out}/checkpoint",
+                     AVAILABLE_NOW, response_ids=id_pattern)
+    return read_output(spark, f"{out}/log", SNAPSHOT_RECORDS).select("snapshot_id", "value")
+
+
 def ingest_snapshot_stream(spark: SparkSession, root: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
     """Streaming ingest (60-second trigger when run continuously).
 
@@ -181,6 +203,44 @@ def ingest_snapshot_stream(spark: SparkSession, root: str, trigger: str = AVAILA
     return _ingest(spark, root, "ingest_snapshot_stream", AVAILABLE_NOW)
 
 
+def publish_added_segments(spark: SparkSession, root: str, known_until: str = "2025-03-02T00:00:00Z",
+                           out: str | None = None) -> DataFrame:
+    """Publish past events of segments that the dimension gained after earlier ingests.
+
+    A code is new when none of its versions is older than ``known_until``. The records
+    of snapshots that an earlier run of this job published are not appended again.
+    """
+    locations = read_table(spark, root, "tmc_locations")
+    limit = F.unix_millis(F.to_timestamp(F.lit(known_until)))
+    added = (locations.groupBy("pc").agg(F.min("version").alias("first")).filter(F.col("first") >= limit)
+             .select("pc"))
+    dimension = _segments(spark, root)
+    valid = snapshots.valid_parsed(_parsed(spark, root), dimension)
+    events = snapshots.events_of(valid, dimension.join(added, "pc", "left_semi"))
+    log = f"{out or job_folder(spark, 'publish_added_segments', root, known_until)}/log"
+    records = messages.encode_events(events, keep=("snapshot_id", "pc"))
+    written = read_written(spark, log, ADDED_RECORDS)
+    if written is not None:
+        records = records.join(written.select("snapshot_id", "pc").distinct(), ["snapshot_id", "pc"], "left_anti")
+    records.write.mode("append").parquet(log)
+    return read_output(spark, log, ADDED_RECORDS)
+
+
+def rebuild_events_as_of(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The historic event table, with each segment where it lay at publish time.
+
+    Rejected snapshots go to a quarantine table. Both tables are written anew.
+    """
+    folder = out or job_folder(spark, "rebuild_events_as_of", root)
+    parsed, dimension = _parsed(spark, root), _segments(spark, root)
+    rejected = snapshots.check_snapshots(parsed, dimension).filter("not valid")
+    (rejected.select("snapshot_id", "source_file", "fetched_at", "reason")
+     .write.mode("overwrite").parquet(f"{folder}/quarantine"))
+    events = snapshots.events_as_of(snapshots.valid_parsed(parsed, dimension), read_table(spark, root, "tmc_locations"))
+    events.write.mode("overwrite").parquet(f"{folder}/events")
+    return read_output(spark, f"{folder}/events", events.schema)
+
+
 def snapshots_to_speed_documents(spark: SparkSession, root: str, minutes: int = 5,
                                  out: str | None = None) -> DataFrame:
     """Landed snapshots straight to speed documents, without an intermediate log.

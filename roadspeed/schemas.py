@@ -86,6 +86,13 @@ SPEED_DOCUMENT_TYPED = T.StructType([
 ])
 
 # Job outputs, as written (partition columns last).
+STORED_DOCUMENTS = T.StructType([
+    T.StructField("tmc_code", T.IntegerType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("speed", T.DoubleType()),
+    T.StructField("timestamp", T.StringType()),
+])
+
 DOCUMENT_FILES = T.StructType([
     T.StructField("tmc_code", T.IntegerType()),
     T.StructField("location", T.StringType()),
@@ -96,12 +103,37 @@ DOCUMENT_FILES = T.StructType([
     T.StructField("date", T.DateType()),
 ])
 
+REJECTED_SNAPSHOTS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("batch", T.LongType()),
+])
+
+# Log records of segments that the dimension gained later.
+ADDED_RECORDS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("pc", T.StringType()),
+    T.StructField("value", T.BinaryType()),
+])
+
+# ``order`` ranks records by snapshot and place in the body.
 SNAPSHOT_RECORDS = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
+    T.StructField("order", T.DecimalType(38, 0)),
     T.StructField("value", T.BinaryType()),
     T.StructField("batch", T.LongType()),
 ])
 
+INVALID_READINGS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("tmc_code", T.IntegerType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("missing", T.StringType()),
+    T.StructField("batch", T.LongType()),
+])
+
 READING_RECORDS = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("value", T.BinaryType()),
@@ -114,6 +146,14 @@ FIRST_READINGS = T.StructType([
     T.StructField("batch", T.LongType()),
 ])
 
+ROLLED_INDEX = T.StructType([
+    T.StructField("tmc_code", T.IntegerType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("speed", T.DoubleType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("docs", T.LongType()),
+])
+
 MERGED_INDEX = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("tmc_code", T.IntegerType()),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all date and time text, adaptive execution so
 # that shuffles coalesce and skewed join partitions split at run time, Arrow batches
@@ -65,6 +65,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared folder by all later steps."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/steps")
+    return df.checkpoint()
+
+
 # Version of the on-disk layout of job state and outputs; state written under another
 # layout is never resumed.
 STATE_LAYOUT = "layout-2"

@@ -11,6 +11,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadspeed import schemas
 
@@ -76,18 +77,45 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_path_stream(spark: SparkSession, path: str, schema,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder, file or glob pattern as a parquet file stream."""
+def read_path_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
+                     format: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read a landing folder, file or glob pattern as a file stream."""
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return reader.format(format).options(**(options or {})).load(stream_path(path))
 
 
-def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A job's output table read with its schema; empty when nothing is written yet."""
+def read_response_stream(spark: SparkSession, folder: str, id_pattern: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of raw responses, one file each, as a stream of snapshots.
+
+    ``id_pattern`` finds the snapshot id in a file's path (its first group). Files
+    carry neither a status nor a fetch time. Spark skips files of
+    zero bytes.
+    """
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    files = read_path_stream(spark, folder, columns, max_files_per_trigger, "binaryFile", {"recursiveFileLookup": "true"})
+    path = F.col("path")
+    given = {"snapshot_id": F.regexp_extract(path, id_pattern, 1).try_cast("long"), "source_file": path,
+             "http_status": F.lit(200), "body": F.col("content").cast("string")}
+    return files.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in schemas.FLOW_SNAPSHOTS.fields])
+
+
+def read_written(spark: SparkSession, path: str, schema, format: str = "parquet",
+                 options: dict | None = None) -> DataFrame | None:
+    """A job's output table read with its schema; None when nothing is written yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).format(format).options(**(options or {})).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_output(spark: SparkSession, path: str, schema, format: str = "parquet",
+                options: dict | None = None) -> DataFrame:
+    """A job's output table read with its schema; empty when nothing is written yet."""
+    found = read_written(spark, path, schema, format, options)
+    return spark.createDataFrame([], schema) if found is None else found

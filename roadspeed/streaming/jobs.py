@@ -10,29 +10,30 @@ repeating output.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadspeed.functions.timefmt import window_end_ms
 from roadspeed.functions.timefmt import utc_date
-from roadspeed.operators import dedup, documents, lateness, readings
-from roadspeed.operators.segments import sized_broadcast
+from roadspeed.operators import dedup, documents, messages, readings
 from roadspeed.operators.windows import check_minutes
 from roadspeed.plans.log import archive_events_stream, archive_log
+from roadspeed.plans.snapshots import ingest_snapshots
 from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
-from roadspeed.schemas import DOCUMENT_FILES, FIRST_READINGS
-from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
-                                       read_table_stream, table_path)
-from roadspeed.streaming.runner import AVAILABLE_NOW, run_foreach_batch, run_to_files, write_batch
+from roadspeed.schemas import DOCUMENT_FILES, FIRST_READINGS, SNAPSHOT_RECORDS, STORED_DOCUMENTS
+from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table_stream,
+                                       read_written, table_path)
+from roadspeed.streaming.runner import AVAILABLE_NOW, BATCH_FILES, run_foreach_batch, run_to_files, write_batch
 
 WINDOW_COLUMNS = ("tmc_code", "window_end", "speed", "n", "lat", "lon")
 WINDOW_FILES = T.StructType([
     T.StructField("tmc_code", T.IntegerType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("speed", T.DoubleType()), T.StructField("n", T.LongType()),
     T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])
+CURRENT_SPEEDS = T.StructType([*WINDOW_FILES.fields, T.StructField("version", T.LongType()),
+                               T.StructField("slot", T.IntegerType())])
 
 
 def with_event_time(events: DataFrame, delay: str = "60 seconds") -> DataFrame:
@@ -41,8 +42,8 @@ def with_event_time(events: DataFrame, delay: str = "60 seconds") -> DataFrame:
             .withWatermark("event_time", delay))
 
 
-def stream_window_speeds(events: DataFrame, minutes: int = 5,
-                         delay: str = "60 seconds") -> DataFrame:
+def stream_window_speeds(events: DataFrame, minutes: int = 5, delay: str = "60 seconds",
+                         order: str = "seq") -> DataFrame:
     """Mean speed per segment and closed window of an event stream.
 
     Append mode emits a window once, when the watermark passes its end; its state is
@@ -52,7 +53,7 @@ def stream_window_speeds(events: DataFrame, minutes: int = 5,
     return (with_event_time(events, delay)
             .groupBy("tmc_code", F.window("event_time", f"{minutes} minutes"))
             .agg(F.avg("speed").alias("speed"), F.count("*").alias("n"),
-                 F.min_by("lat", "seq").alias("lat"), F.min_by("lon", "seq").alias("lon"))
+                 F.min_by("lat", order).alias("lat"), F.min_by("lon", order).alias("lon"))
             .select("tmc_code", F.col("window.end").alias("window_end"), "speed", "n", "lat",
                     "lon"))
 
@@ -94,19 +95,24 @@ def aggregate_archive(spark: SparkSession, archive: str, out: str, checkpoint: s
     return run_to_files(docs, out, checkpoint, trigger, partition_by=("date",), wait=wait)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, so that a stream can watch it before anything is written there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def aggregate_log(spark: SparkSession, log_path: str, out: str, archive: str,
                   checkpoint: str, minutes: int = 5, delay: str = "60 seconds",
-                  trigger: str = "60 seconds", wait: bool = True):
+                  trigger: str = "60 seconds", wait: bool = True, max_files: int | None = None):
     """Stream the event log into speed documents of closed windows.
 
     Two chained exactly-once streams: the archive decodes each record once and
     quarantines undecodable ones; the window aggregation reads the archive's
     committed events. Returns the (archive, documents) queries.
     """
+    _make_folder(spark, archive)
     archived = archive_log(spark, log_path, archive, f"{checkpoint}/archive", trigger,
-                           wait=wait)
-    if trigger != AVAILABLE_NOW:
-        archived.processAllAvailable()
+                           wait=wait, max_files=max_files)
     result = aggregate_archive(spark, archive, out, f"{checkpoint}/documents", minutes, delay,
                                trigger, wait=wait)
     return archived, result
@@ -126,6 +132,94 @@ def aggregate_log_stream(spark: SparkSession, root: str, minutes: int = 5,
             .select(*documents.DOCUMENT_COLUMNS))
 
 
+def current_speeds(spark: SparkSession, archive: str, table: str, checkpoint: str, minutes: int = 5,
+                   delay: str = "60 seconds", trigger: str = "60 seconds", wait: bool = True):
+    """Keep one row per segment with its newest closed window, from an archive's events.
+
+    Each micro-batch merges its closed windows into the rows left by the one before. Two
+    slots take turns, so a replayed batch finds the earlier state and old ones take no room.
+    """
+    prepare(spark)
+    closed = stream_window_speeds(archive_events_stream(spark, archive), minutes, delay)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = read_output(spark, table, CURRENT_SPEEDS).filter(
+            (F.col("slot") != batch_id % 2) & (F.col("version") < batch_id))
+        newest = (before.select(*WINDOW_COLUMNS).unionByName(batch.select(*WINDOW_COLUMNS))
+                  .groupBy("tmc_code").agg(F.max(F.struct(*WINDOW_COLUMNS[1:])).alias("w"))
+                  .select("tmc_code", "w.*"))
+        (newest.withColumn("version", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(batch_id % 2))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(table))
+
+    return run_foreach_batch(closed, handle, checkpoint, trigger, wait=wait)
+
+
+def read_current_speeds(spark: SparkSession, table: str) -> DataFrame:
+    """The newest closed window of every segment."""
+    rows = read_output(spark, table, CURRENT_SPEEDS)
+    return rows.filter(F.col("version") == rows.agg(F.max("version")).scalar()).select(*WINDOW_COLUMNS)
+
+
+def current_segment_speeds(spark: SparkSession, root: str, trigger: str = AVAILABLE_NOW,
+                           out: str | None = None) -> DataFrame:
+    """Live map over a data folder's log: the newest closed window of every segment.
+
+    Undecodable records are set aside in the archive that the windows are read from.
+    """
+    folder = out or job_folder(spark, "current_segment_speeds", root)
+    archive = f"{folder}/archive"
+    _make_folder(spark, archive)
+    archived = archive_log(spark, table_path(root, "speed_log"), archive, f"{folder}/checkpoint/archive", trigger,
+                           max_files=None)
+    query = current_speeds(spark, archive, f"{folder}/speeds", f"{folder}/checkpoint/speeds", trigger=trigger)
+    if trigger != AVAILABLE_NOW:
+        return archived, query
+    return read_current_speeds(spark, f"{folder}/speeds")
+
+
+def index_snapshot_log(spark: SparkSession, log: str, index: str, archive: str, checkpoint: str,
+                       log_format: str = "parquet", log_options: dict | None = None,
+                       index_format: str = "parquet", index_options: dict | None = None, minutes: int = 5,
+                       delay: str = "60 seconds", trigger: str = "60 seconds", wait: bool = True):
+    """Stream the log that snapshot ingest writes into speed documents of closed windows.
+
+    Records are decoded once into ``archive``, with undecodable ones set aside under
+    ``status=quarantine``. ``log`` and ``index`` may have any file format that Spark
+    streams from and to.
+    """
+    prepare(spark)
+    for folder in (log, archive):
+        _make_folder(spark, folder)
+    stream = read_path_stream(spark, log, SNAPSHOT_RECORDS, None, log_format, log_options)
+    decoded = (messages.decode_messages(stream, ("snapshot_id", "order"))
+               .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantine")))
+    archived = run_to_files(decoded, archive, f"{checkpoint}/archive", trigger, partition_by=("status",), wait=wait)
+    events = read_path_stream(spark, archive, decoded.schema).filter("status = 'ok'")
+    docs = documents.to_documents(stream_window_speeds(events, minutes, delay, "order"))
+    result = run_to_files(docs.select(*documents.DOCUMENT_COLUMNS), index, f"{checkpoint}/documents", trigger,
+                          wait=wait, format=index_format, options=index_options)
+    return archived, result
+
+
+def live_ingest_to_index(spark: SparkSession, root: str, log_format: str = "orc", log_options: dict | None = None,
+                         index_format: str = "json", index_options: dict | None = None,
+                         trigger: str = AVAILABLE_NOW, out: str | None = None) -> DataFrame:
+    """Both live jobs linked: snapshots stream into the log, the log into the speed index.
+
+    With ``available_now`` each job drains its backlog and the index is read back.
+    """
+    folder = out or job_folder(spark, "live_ingest_to_index", root, log_format, index_format)
+    log, index = f"{folder}/log", f"{folder}/index"
+    ingest = ingest_snapshots(spark, table_path(root, "flow_snapshots"), table_path(root, "tmc_locations"), log,
+                              f"{folder}/quarantine", f"{folder}/checkpoint/ingest", trigger,
+                              log_format=log_format, log_options=log_options)
+    queries = index_snapshot_log(spark, log, index, f"{folder}/archive", f"{folder}/checkpoint", log_format,
+                                 log_options, index_format, index_options, trigger=trigger)
+    if trigger != AVAILABLE_NOW:
+        return ingest, *queries
+    return read_output(spark, index, STORED_DOCUMENTS, index_format, index_options)
+
+
 DISTINCT_COLUMNS = ("seq", "mid", "timestamp", "lon", "lat", "speed", "tmc_code", "arrived_at")
 
 
@@ -182,9 +276,8 @@ def distinct_reading_stream(spark: SparkSession, landing: str, out: str, quarant
 
 
 def _emitted_since(spark: SparkSession, emitted: str, batch_id: int, mark_ms: int):
-    try:
-        rows = spark.read.schema(FIRST_READINGS).parquet(emitted)
-    except AnalysisException:
+    rows = read_written(spark, emitted, FIRST_READINGS)
+    if rows is None:
         return None
     first_day = F.date_from_unix_date(F.lit(mark_ms // 86_400_000).cast("int"))
     return (rows.filter((F.col("day") >= first_day) & (F.col("batch") < batch_id)
@@ -208,42 +301,22 @@ def stream_distinct_readings(spark: SparkSession, root: str, trigger: str = AVAI
     return read_output(spark, f"{folder}/readings", FIRST_READINGS).select(*DISTINCT_COLUMNS)
 
 
-def micro_batch_late_counts(valid: DataFrame, minutes: int = 5, delay_ms: int = 60_000,
-                            trigger_ms: int = 60_000) -> DataFrame:
-    """Readings a running window aggregation drops as late, per segment and window.
+def stream_late_drop_counts(spark: SparkSession, root: str, trigger: str = AVAILABLE_NOW,
+                            out: str | None = None) -> DataFrame:
+    """Readings a window stream over a data folder drops as late, per segment and window.
 
-    Replays a stream that lands readings by arrival time and fires every
-    ``trigger_ms``: a micro-batch checks its rows against the watermark left by the
-    batches before it (highest event time seen minus the delay) and drops those whose
-    window had already closed. Per-batch maxima form a small table (one row per
-    trigger interval, so it grows with the time span only); its prefix maximum comes
-    from the two-level running maximum and is joined back, broadcast when a count
-    shows it small.
+    With ``available_now`` every landed file is one micro-batch. Nothing is late in the
+    first one, so a folder landed as a single file gives no rows.
     """
-    minutes = check_minutes(minutes)
-    arrival = F.unix_millis("arrived_at")
-    batched = valid.select("tmc_code", "timestamp",
-                           (arrival - F.pmod(arrival, F.lit(trigger_ms))).alias("batch"),
-                           window_end_ms("timestamp", minutes).alias("end_ms"))
-    per_batch = batched.groupBy("batch").agg(F.max("timestamp").alias("_max"))
-    marks = (lateness.with_prior_max(per_batch, order="batch", value="_max")
-             .select("batch", (F.col("prior_max") - F.lit(delay_ms)).alias("mark")))
-    late = (batched.join(sized_broadcast(marks), "batch")
-            .filter(F.col("end_ms") <= F.col("mark")))
-    return (late.groupBy("tmc_code", "end_ms").agg(F.count("*").alias("dropped"))
-            .select("tmc_code", F.timestamp_millis("end_ms").alias("window_end"), "dropped"))
-
-
-def stream_late_drop_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Late drops of a 60-second-trigger window stream over landed readings."""
-    prepare(spark)
-    valid = readings.valid_readings(read_table(spark, root, "speed_readings"))
-    return micro_batch_late_counts(valid)
+    folder = out or job_folder(spark, "stream_late_drop_counts", root)
+    query = count_late_drops(spark, table_path(root, "speed_readings"), folder, f"{folder}/checkpoint",
+                             trigger=trigger, max_files=1)
+    return read_late_drops(spark, folder) if trigger == AVAILABLE_NOW else query
 
 
 def count_late_drops(spark: SparkSession, landing: str, out: str, checkpoint: str,
                      minutes: int = 5, delay_ms: int = 60_000, trigger: str = "60 seconds",
-                     wait: bool = True):
+                     wait: bool = True, max_files: int = BATCH_FILES):
     """Live counter of the readings a window stream over ``landing`` drops as late.
 
     Every micro-batch records the highest event time so far in ``out/marks``; its rows are
@@ -254,7 +327,7 @@ def count_late_drops(spark: SparkSession, landing: str, out: str, checkpoint: st
     """
     prepare(spark)
     minutes = check_minutes(minutes)
-    stream = read_path_stream(spark, landing, TABLE_SCHEMAS["speed_readings"])
+    stream = read_path_stream(spark, landing, TABLE_SCHEMAS["speed_readings"], max_files)
     marks, counts = f"{out}/marks", f"{out}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -281,18 +354,11 @@ def _prior_mark(spark: SparkSession, marks: str, batch_id: int):
     """
     if batch_id == 0:
         return None
-    try:
-        row = spark.read.parquet(f"{marks}/batch={batch_id - 1}").first()
-    except AnalysisException:
-        row = None
+    row = read_output(spark, f"{marks}/batch={batch_id - 1}", "max_event_ms long").first()
     if row is not None:
         return row["max_event_ms"]
-    try:
-        row = (spark.read.parquet(marks).filter(F.col("batch") < batch_id)
-               .agg(F.max("max_event_ms")).first())
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
+    marked = read_output(spark, marks, "max_event_ms long, batch long")
+    return marked.filter(F.col("batch") < batch_id).agg(F.max("max_event_ms")).first()[0]
 
 
 def _write_mark(valid: DataFrame, prior, marks: str, batch_id: int) -> None:
@@ -302,9 +368,6 @@ def _write_mark(valid: DataFrame, prior, marks: str, batch_id: int) -> None:
 
 def read_late_drops(spark: SparkSession, out: str) -> DataFrame:
     """Totals of a live counter: readings dropped per segment and window."""
-    try:
-        counts = spark.read.parquet(f"{out}/counts")
-    except AnalysisException:
-        return spark.createDataFrame([], "tmc_code int, window_end timestamp, dropped bigint")
+    counts = read_output(spark, f"{out}/counts", "tmc_code int, end_ms long, dropped long, batch long")
     return (counts.groupBy("tmc_code", "end_ms").agg(F.sum("dropped").alias("dropped"))
             .select("tmc_code", F.timestamp_millis("end_ms").alias("window_end"), "dropped"))

@@ -15,8 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadspeed.sources.tables import read_written
+
 AVAILABLE_NOW = "available_now"
 
+# Files of one micro-batch of the jobs that handle rows one by one, so that a long
+# backlog is worked off in parts.
+BATCH_FILES = 1000
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     """``available_now`` drains the backlog and stops; otherwise a processing interval."""
@@ -25,7 +31,23 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
+def unwritten(df: DataFrame, path: str, schema, batch_id: int, key: str, format: str = "parquet",
+              options: dict | None = None) -> DataFrame:
+    """Rows of a micro-batch whose ``key`` no earlier batch has written to ``path``.
+
+    Input that lands again in another file thus adds nothing. Only the key range that
+    the batch covers is looked up, and the batch's own output from a broken run is not.
+    """
+    written = read_written(df.sparkSession, path, schema, format, options)
+    if written is None:
+        return df
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    earlier = written.filter((F.col("batch") != batch_id) & F.col(key).between(low, high)).select(key).distinct()
+    return df.join(earlier, key, "left_anti").select(df.columns)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=(), format: str = "parquet",
+                options: dict | None = None) -> None:
     """Write one micro-batch so that replaying the batch replaces its own output.
 
     The batch id is the innermost partition column and only the partitions being
@@ -36,7 +58,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> Non
     """
     (df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, "batch").parquet(path))
+       .partitionBy(*partition_by, "batch").format(format).options(**(options or {})).save(path))
 
 
 def run_foreach_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
@@ -53,9 +75,10 @@ def run_foreach_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str, trigger: str,
-                 output_mode: str = "append", partition_by=(), wait: bool = True) -> StreamingQuery:
-    """Start ``stream`` into a parquet file sink (exactly once through its own log)."""
-    writer = (stream.writeStream.format("parquet").outputMode(output_mode)
+                 output_mode: str = "append", partition_by=(), wait: bool = True, format: str = "parquet",
+                 options: dict | None = None) -> StreamingQuery:
+    """Start ``stream`` into a file sink (exactly once through its own log)."""
+    writer = (stream.writeStream.format(format).options(**(options or {})).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).option("path", path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

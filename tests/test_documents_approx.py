@@ -131,28 +131,31 @@ def test_distinct_segments_within_two_percent(spark):
         assert abs(r["segments"] - n) <= math.ceil(0.02 * n)
 
 
-def test_late_drop_replay_matches_brute_force(spark):
+def test_late_drops_match_brute_force(spark, tmp_path):
+    """Readings land in five files by arrival; each is a micro-batch."""
+    import os
     from collections import Counter
 
+    import pyarrow.parquet as pq
+
     from roadspeed.streaming import jobs
-    valid = plans._valid(spark, data_dir()).select("tmc_code", "timestamp", "arrived_at").collect()
-    batches = {}
-    for r in valid:
-        b = int(r["arrived_at"].timestamp() * 1000) // 60_000
-        batches.setdefault(b, []).append(r)
-    want, best = Counter(), None
-    for b in sorted(batches):
-        rows = batches[b]
-        if best is not None:
-            for r in rows:
-                end = (r["timestamp"] // 300_000 + 1) * 300_000
-                if end <= best - 60_000:
-                    want[(r["tmc_code"], end)] += 1
-        top = max(r["timestamp"] for r in rows)
-        best = top if best is None else max(best, top)
+    table = pq.read_table(f"{data_dir()}/speed_readings.parquet").sort_by("arrived_at")
+    folder = tmp_path / "speed_readings.parquet"
+    folder.mkdir()
+    want, best, size = Counter(), None, len(table) // 5 + 1
+    for i in range(5):
+        part = table.slice(i * size, size)
+        pq.write_table(part, folder / f"{i}.parquet")
+        os.utime(folder / f"{i}.parquet", (1_000_000 + i * 60, 1_000_000 + i * 60))
+        rows = [r for r in part.drop(["seq", "arrived_at"]).to_pylist() if None not in r.values()]
+        for r in rows:
+            end = (r["timestamp"] // 300_000 + 1) * 300_000
+            if best is not None and end <= best - 60_000:
+                want[(r["tmc_code"], end)] += 1
+        best = max([r["timestamp"] for r in rows] + [best or 0])
     got = {(r["tmc_code"], int(r["window_end"].timestamp() * 1000)): r["dropped"]
-           for r in jobs.stream_late_drop_counts(spark, data_dir()).collect()}
-    assert got == dict(want)
+           for r in jobs.stream_late_drop_counts(spark, str(tmp_path), out=str(tmp_path / "out")).collect()}
+    assert want and got == dict(want)
 
 
 def test_document_type_checks(spark):
