@@ -5,15 +5,19 @@ line meets only the earliest document that holds it, so a line in a third of all
 documents costs a third of all rows and never a pair of them. There is no upper limit
 on how common a line may be, since that would lose passages that many documents share.
 
+A line of several sentences is taken apart, so that a copied passage is found also
+where a word of its line differs or where it stands within a longer line.
+
 A document is then aligned with each of its partners as patience diff does: lines that
 stand once in either are anchors, and the longest run of anchors in the same order in
 both is kept. Lines around the anchors that match in step join them. Neighbouring
-aligned lines form blocks, and a block of at least ``min_words`` words is deleted from
-the later document.
+aligned lines form blocks, which are deleted from the later document: whole lines from
+``min_words`` words on, and parts of lines from ``min_part_words`` words on, so that a
+stock sentence isn't cut out of running text.
 
 Rows: null texts stay null, empty ones empty, and blank lines neither match nor end a
-block. Among documents with the same text the smallest ``doc_id`` keeps it. Rows that
-repeat a ``doc_id`` lose the same line numbers. Columns other than ``doc_id`` and
+block. What stays of a text is unchanged but for line ends after it. Among documents with the same text the smallest ``doc_id`` keeps it. Rows that
+repeat a ``doc_id`` lose the same places. Columns other than ``doc_id`` and
 ``text`` pass through.
 """
 
@@ -24,20 +28,58 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadspeed.llm.common import cut_lineage, shuffle_partitions, sized
+from roadspeed.llm.common import cut_lineage, new_folder, shuffle_partitions, sized, slices
+
+MIN_WORDS, MIN_PART_WORDS = 8, 20
+#: Bits of ``edges``: the part starts its line, the part ends it.
+STARTS, ENDS = 1, 2
+
 
-MIN_WORDS = 8
+def parts(text: str) -> list[list[int]]:
+    """A text's lines and their sentences: start, end, edges, hash and words.
+
+    Blank parts are left out; ends are exclusive and include white space that follows.
+    """
+    text = text.replace("\0", " ").replace("\n", "\n\0")
+    for mark in ".!?":
+        text = text.replace(f"{mark} ", f"{mark} \0")
+    found: list[list[int]] = []
+    at, edge = 0, STARTS
+    for part in text.split("\0"):
+        plain = part.strip()
+        if plain:
+            found.append([at, at + len(part), edge, xxhash.xxh64_intdigest(plain.encode()), plain.count(" ") + 1])
+            edge = 0
+        if part.endswith("\n"):
+            edge = STARTS
+            if found:
+                found[-1][2] |= ENDS
+        at += len(part)
+    if found:
+        found[-1][2] |= ENDS
+    return found
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that isn't blank: number, place among those lines, hash and words."""
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), F.trim(line).alias("t")))
-    return (docs.select("doc_id", F.posexplode(F.filter(lines, lambda x: x["t"] != "")).alias("place", "x"))
-            .select("doc_id", "place", "x.line", F.xxhash64("x.t").alias("hash"),
-                    (F.length("x.t") - F.length(F.replace("x.t", F.lit(" "), F.lit(""))) + 1).alias("words")))
+    """The parts of all documents with ``place``, their number in the document; written once."""
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "place", "start", "end", "edges", "hash", "words"]
+        for batch in batches:
+            for some in slices(batch, "text", 1 << 20):
+                rows = [(doc, i, *part) for doc, text in zip(some.column("doc_id").to_pylist(), some.column("text"))
+                        for i, part in enumerate(parts(text.as_py()))]
+                columns = [np.array(c, np.uint64).view(np.int64) if n == "hash" else np.array(c, np.int64)
+                           for n, c in zip(names, zip(*rows))] or [np.empty(0, np.int64)] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    path = new_folder(docs.sparkSession, "lines")
+    docs.where("text is not null").mapInArrow(
+        each, "doc_id long, place long, start long, end long, edges long, hash long, words long").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def in_order(places: np.ndarray) -> np.ndarray:
@@ -80,25 +122,35 @@ def aligned(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return keep
 
 
-def _blocks(doc: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """(first, last) line of every block to delete from one document.
+def _deleted(run: np.ndarray, min_words: int, min_part_words: int) -> np.ndarray:
+    """What goes of a block with columns start, end, edges and words: all, its whole lines or nothing."""
+    if run[:, 3].sum() >= min_part_words:
+        return run
+    starts, ends = np.flatnonzero(run[:, 2] & STARTS), np.flatnonzero(run[:, 2] & ENDS)
+    lines = run[starts[0]:ends[-1] + 1] if len(starts) and len(ends) else run[:0]
+    return lines if lines[:, 3].sum() >= min_words else run[:0]
+
+
+def _blocks(doc: np.ndarray, min_words: int, min_part_words: int) -> list[tuple[int, int]]:
+    """(start, end) of every block to delete from one document.
 
-    ``doc`` has columns partner, place, partner's place, line and words, by partner and
-    place.
+    ``doc`` has columns partner, place, partner's place, start, end, edges and words, by
+    partner and place.
     """
     cuts = np.flatnonzero(np.diff(doc[:, 0])) + 1
     keep = np.concatenate([aligned(x[:, 1], x[:, 2]) for x in np.split(doc, cuts)])
     rows = doc[keep]
     rows = rows[np.argsort(rows[:, 1], kind="stable")]
-    runs = np.split(rows, np.flatnonzero(np.diff(rows[:, 1]) != 1) + 1)
-    return [(int(r[0, 3]), int(r[-1, 3])) for r in runs if len(r) and r[:, 4].sum() >= min_words]
+    runs = np.split(rows[:, 3:], np.flatnonzero(np.diff(rows[:, 1]) != 1) + 1)
+    gone = [_deleted(run, min_words, min_part_words) for run in runs]
+    return [(int(x[0, 0]), int(x[-1, 1])) for x in gone if len(x)]
 
 
-def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_part_words: int = MIN_PART_WORDS) -> DataFrame:
     """(``doc_id``, ``blocks``, ``partners``) for each document that repeats earlier ones.
 
-    ``blocks`` lists the first and last line number (from 0) of what repeats;
-    ``partners`` the earlier documents that hold aligned lines.
+    ``blocks`` lists where what repeats starts and ends, in code points with the end
+    exclusive; ``partners`` the earlier documents that share lines with it.
     """
     lines = _lines(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     holders = (lines.groupBy("hash")
@@ -108,18 +160,18 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = lines.join(sized(cut_lineage(holders)), "hash").where("doc_id > partner")
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((0, 6), np.int64)
+        held = np.empty((0, 8), np.int64)
 
         def found(rows: np.ndarray) -> pa.RecordBatch:
             out = []
             for doc in np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1) if len(rows) else []:
-                if doc[:, 5].sum() >= min_words and (blocks := _blocks(doc[:, 1:], min_words)):
-                    out.append((int(doc[0, 0]), [{"first": a, "last": b} for a, b in blocks],
+                if doc[:, 7].sum() >= min_words and (blocks := _blocks(doc[:, 1:], min_words, min_part_words)):
+                    out.append((int(doc[0, 0]), [{"start": a, "end": b} for a, b in blocks],
                                 np.unique(doc[:, 1]).tolist()))
             ids, blocks, partners = zip(*out) if out else ((), (), ())
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()),
-                 pa.array(blocks, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
+                 pa.array(blocks, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                  pa.array(partners, pa.list_(pa.int64()))], names=["doc_id", "blocks", "partners"])
 
         for batch in batches:
@@ -131,24 +183,24 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     return (shared.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
             .sortWithinPartitions("doc_id", "partner", "place", "there")
-            .select("doc_id", "partner", "place", "there", "line", "words")
-            .mapInArrow(each, "doc_id long, blocks array<struct<first:int,last:int>>, partners array<long>"))
+            .select("doc_id", "partner", "place", "there", "start", "end", "edges", "words")
+            .mapInArrow(each, "doc_id long, blocks array<struct<start:int,end:int>>, partners array<long>"))
 
 
-def without_repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_part_words: int = MIN_PART_WORDS) -> DataFrame:
     """``docs`` with repeated blocks deleted from ``text``.
 
     Adds ``repeats``: null where nothing was deleted, else the ``blocks`` and
     ``partners`` of ``repeated_blocks`` (an input column of that name is replaced).
     """
-    repeats = repeated_blocks(docs, min_words).select(
+    repeats = repeated_blocks(docs, min_words, min_part_words).select(
         F.col("doc_id").alias("__repeats_of"), F.struct("blocks", "partners").alias("repeats"))
-    # What stays: the lines before the first block, between blocks, and after the last.
-    blocks, lines = F.col("repeats.blocks"), F.split("text", "\n")
-    starts = F.concat(F.array(F.lit(0)), F.transform(blocks, lambda b: b["last"] + 1))
-    ends = F.concat(F.transform(blocks, lambda b: b["first"]), F.array(F.size(lines)))
-    stay = F.zip_with(starts, ends, lambda s, e: F.slice(lines, s + 1, F.greatest(e - s, F.lit(0))))
-    text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stay), "\n"))
+    # What stays: the text before the first block, between blocks, and after the last.
+    blocks, whole = F.col("repeats.blocks"), F.col("text")
+    starts = F.concat(F.array(F.lit(0)), F.transform(blocks, lambda b: b["end"]))
+    ends = F.concat(F.transform(blocks, lambda b: b["start"]), F.array(F.length(whole)))
+    stay = F.zip_with(starts, ends, lambda s, e: F.substr(whole, s + 1, e - s))
+    text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.rtrim(F.array_join(stay, ""), F.lit("\n")))
     kept = docs.drop("repeats")
     return (kept.join(repeats, kept["doc_id"] == repeats["__repeats_of"], "left").drop("__repeats_of")
             .withColumn("text", text))

@@ -44,7 +44,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier one already has."""
     docs = line_dedup.without_repeated_blocks(_read(spark, folder, "documents"))
-    return docs.select("doc_id", "text", F.col("repeats.blocks").alias("deleted_lines"),
+    return docs.select("doc_id", "text", F.col("repeats.blocks").alias("deleted"),
                        F.col("repeats.partners").alias("earlier_doc_ids"))
 
 

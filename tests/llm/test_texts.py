@@ -130,6 +130,14 @@ def test_repeated_lines(spark):
     assert line_dedup.without_repeated_blocks(docs.limit(0)).count() == 0
 
 
+def test_repeated_parts_of_lines(spark):
+    a, b, c, d, e = (f"{prose(i, 12)}." for i in range(50, 55))
+    texts = [(1, f"{a} {b} {c}\n{d}"), (2, f"{e} {a} {b} changed {c}"), (3, f"{e}x {c} more"), (4, f"{e}y\n{d} {e}z"),
+             (5, f"{d}\r\nnew {a}")]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_blocks(table(spark, texts)).collect()}
+    assert found == dict(texts) | {2: f"{e} changed {c}", 5: f"new {a}"}
+
+
 def test_patience_keeps_order():
     assert line_dedup.in_order(np.array([5, 1, 2, 9, 3, 4])).tolist() == [1, 2, 4, 5]
     own, other = np.arange(5), np.array([10, 11, 3, 12, 13])
