@@ -96,9 +96,16 @@ class TrigramModel:
 
 
 def fit_model(docs: DataFrame, text: Column, declared: Column) -> TrigramModel:
-    """Fit on at most ``FIT_ROWS`` rows with a declared language."""
-    rows = (docs.select(F.substring(text, 1, FIT_CHARS).alias("t"), declared.alias("d"))
-            .where("t is not null and d is not null").limit(FIT_ROWS).collect())
+    """Fit on at most ``FIT_ROWS`` rows with a declared language, drawn from all of them.
+
+    Tables are often sorted by language or source, so the first rows wouldn't do.
+    """
+    labelled = docs.where(declared.isNotNull())
+    total = labelled.count()
+    # The expected number stays so far below the limit that it cuts nothing off.
+    part = 1.0 if total <= FIT_ROWS else 0.9 * FIT_ROWS / total
+    rows = (labelled.sample(part, seed=3).select(F.substring(text, 1, FIT_CHARS).alias("t"), declared.alias("d"))
+            .where("t is not null").limit(FIT_ROWS).collect())
     return TrigramModel.fit((r.t, r.d) for r in rows)
 
 

@@ -62,7 +62,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each web page, from its text, markup, host and address suffix."""
     host = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    declared = F.regexp_extract("html", r"(?i)<html\b[^>]{0,1000}?\slang\s*=\s*[\"']?([A-Za-z]{2,8})", 1)
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]{0,1000}?\slang\s*=\s*[\"']?([A-Za-z]{2,8})", 1))
     text = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>", " "), r"<[^>]*>", " ")
     return language.identify_languages(_read(spark, folder, "pages"), "page_id", text, declared=F.nullif(declared, F.lit("")),
                                        host=F.nullif(host, F.lit("")), suffix=F.nullif(F.regexp_extract(host, r"\.([A-Za-z]+)$", 1), F.lit("")))

@@ -183,3 +183,9 @@ def test_languages(spark):
     unlabelled = language.identify_languages(docs, "doc_id", F.col("text"))
     assert unlabelled.where("accepted or language is not null").count() == 0 and unlabelled.count() == 303
     assert language.identify_languages(docs.limit(0), "doc_id", F.col("text"), F.col("lang")).count() == 0
+
+
+def test_language_model_is_fitted_on_all_parts_of_a_sorted_table(spark, monkeypatch):
+    monkeypatch.setattr(language, "FIT_ROWS", 100)
+    docs = spark.range(0, 4000, 1, 8).select(F.lit("some text").alias("t"), F.floor(F.col("id") / 1000).cast("string").alias("d"))
+    assert language.fit_model(docs, F.col("t"), F.col("d")).languages == ["0", "1", "2", "3"]
