@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from roadspeed.llm.common import cut_lineage, new_folder, shuffle_partitions, sized, slices
 
 MIN_WORDS, MIN_PART_WORDS = 8, 20
+#: Lines that stand more often than this are looked up apart from the others.
+COMMON = 10_000
 #: Bits of ``edges``: the part starts its line, the part ends it.
 STARTS, ENDS = 1, 2
 
@@ -42,15 +44,20 @@ STARTS, ENDS = 1, 2
 def parts(text: str) -> list[list[int]]:
     """A text's lines and their sentences: start, end, edges, hash and words.
 
-    Blank parts are left out; ends are exclusive and include white space that follows.
+    Sentences under ``MIN_WORDS`` words join the next one of their line. Blank parts are
+    left out; ends are exclusive and include white space that follows.
     """
     text = text.replace("\0", " ").replace("\n", "\n\0")
     for mark in ".!?":
         text = text.replace(f"{mark} ", f"{mark} \0")
     found: list[list[int]] = []
-    at, edge = 0, STARTS
-    for part in text.split("\0"):
-        plain = part.strip()
+    at, edge, held = 0, STARTS, ""
+    for part in f"{text}\n".split("\0"):
+        held += part
+        plain = held.strip()
+        if not part.endswith("\n") and plain.count(" ") + 1 < MIN_WORDS:
+            continue
+        part, held = held, ""
         if plain:
             found.append([at, at + len(part), edge, xxhash.xxh64_intdigest(plain.encode()), plain.count(" ") + 1])
             edge = 0
@@ -60,7 +67,7 @@ def parts(text: str) -> list[list[int]]:
                 found[-1][2] |= ENDS
         at += len(part)
     if found:
-        found[-1][2] |= ENDS
+        found[-1][1] = min(found[-1][1], at - 1)  # without the line end added above
     return found
 
 
@@ -155,9 +162,12 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_part_words:
     lines = _lines(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     holders = (lines.groupBy("hash")
                .agg(F.min("doc_id").alias("partner"), F.min_by("place", "doc_id").alias("there"),
-                    F.max("doc_id").alias("last")).where("last > partner").drop("last"))
-    # Written first, so that the join can split the rows of a very common line.
-    shared = lines.join(sized(cut_lineage(holders)), "hash").where("doc_id > partner")
+                    F.max("doc_id").alias("last"), F.count("*").alias("times")).where("last > partner").drop("last"))
+    holders = cut_lineage(holders)
+    # The rows of a very common line stay where they are instead of meeting in one task.
+    common, others = sized(holders.where(F.col("times") > COMMON)), holders.where(F.col("times") <= COMMON)
+    shared = (lines.join(common, "hash").unionByName(lines.join(common, "hash", "left_anti").join(others, "hash"))
+              .where("doc_id > partner"))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((0, 8), np.int64)

@@ -130,7 +130,9 @@ def test_repeated_lines(spark):
     assert line_dedup.without_repeated_blocks(docs.limit(0)).count() == 0
 
 
-def test_repeated_parts_of_lines(spark):
+@pytest.mark.parametrize("common", [0, 10_000])
+def test_repeated_parts_of_lines(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
     a, b, c, d, e = (f"{prose(i, 12)}." for i in range(50, 55))
     texts = [(1, f"{a} {b} {c}\n{d}"), (2, f"{e} {a} {b} changed {c}"), (3, f"{e}x {c} more"), (4, f"{e}y\n{d} {e}z"),
              (5, f"{d}\r\nnew {a}")]
