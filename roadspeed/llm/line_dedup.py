@@ -6,7 +6,11 @@ documents costs a third of all rows and never a pair of them. There is no upper
 on how common a line may be, since that would lose passages that many documents share.
 
 A line of several sentences is taken apart, so that a copied passage is found also
-where a word of its line differs or where it stands within a longer line.
+where a word of its line differs or where it stands within a longer line. Each sentence
+is hashed alone, however short, so what stands before a passage doesn't matter.
+
+Most lines stand in one document only. A bitmap of the hashes that several documents
+have sorts these out early; what it lets through by chance is dropped by exact counts.
 
 A document is then aligned with each of its partners as patience diff does: lines that
 stand once in either are anchors, and the longest run of anchors in the same order in
@@ -37,6 +41,8 @@ from roadspeed.llm.common import cut_lineage, new_folder, shuffle_partitions, si
 MIN_WORDS, MIN_PART_WORDS = 8, 20
 #: Lines that stand more often than this are looked up apart from the others.
 COMMON = 10_000
+#: Bits of the map of repeated hashes; a multiple of 64.
+MARKS = 1 << 26
 #: Bits of ``edges``: the part starts its line, the part ends it.
 STARTS, ENDS = 1, 2
 
@@ -44,30 +50,27 @@ STARTS, ENDS = 1, 2
 def parts(text: str) -> list[list[int]]:
     """A text's lines and their sentences: start, end, edges, hash and words.
 
-    Sentences under ``MIN_WORDS`` words join the next one of their line. Blank parts are
-    left out; ends are exclusive and include white space that follows.
+    Blank parts are left out; ends are exclusive and include white space that follows.
     """
     text = text.replace("\0", " ").replace("\n", "\n\0")
     for mark in ".!?":
         text = text.replace(f"{mark} ", f"{mark} \0")
     found: list[list[int]] = []
-    at, edge, held = 0, STARTS, ""
-    for part in f"{text}\n".split("\0"):
-        held += part
-        plain = held.strip()
-        if not part.endswith("\n") and plain.count(" ") + 1 < MIN_WORDS:
-            continue
-        part, held = held, ""
+    at, edge = 0, STARTS
+    for part in text.split("\0"):
+        plain = part.strip()
         if plain:
             found.append([at, at + len(part), edge, xxhash.xxh64_intdigest(plain.encode()), plain.count(" ") + 1])
             edge = 0
+        elif edge != STARTS:
+            found[-1][1] = at + len(part)
         if part.endswith("\n"):
             edge = STARTS
             if found:
                 found[-1][2] |= ENDS
         at += len(part)
     if found:
-        found[-1][1] = min(found[-1][1], at - 1)  # without the line end added above
+        found[-1][2] |= ENDS
     return found
 
 
@@ -89,6 +92,24 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def _repeated(lines: DataFrame) -> DataFrame:
+    """All ``lines`` that several documents have, and few others; written once."""
+    bit = F.pmod("hash", F.lit(MARKS))
+    marks = (lines.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
+             .select(F.floor(bit / 64).alias("cell"), F.expr(f"shiftleft(1L, cast(pmod(hash, {MARKS}) % 64 as int))").alias("bit"))
+             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
+    cells = np.zeros(MARKS // 64, np.int64)
+    cells[marks.column("cell").to_numpy()] = marks.column("bits").to_numpy()
+    seen = cells.astype("<i8").view(np.uint8)
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column("hash").to_numpy() % MARKS
+            yield batch.filter(pa.array((seen[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return cut_lineage(lines.mapInArrow(each, lines.schema))
+
+
 def in_order(places: np.ndarray) -> np.ndarray:
     """Indexes of a longest strictly rising subsequence (patience sorting)."""
     if (places[1:] > places[:-1]).all():
@@ -159,7 +180,7 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_part_words:
     ``blocks`` lists where what repeats starts and ends, in code points with the end
     exclusive; ``partners`` the earlier documents that share lines with it.
     """
-    lines = _lines(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    lines = _repeated(_lines(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))))
     holders = (lines.groupBy("hash")
                .agg(F.min("doc_id").alias("partner"), F.min_by("place", "doc_id").alias("there"),
                     F.max("doc_id").alias("last"), F.count("*").alias("times")).where("last > partner").drop("last"))

@@ -140,6 +140,13 @@ def test_repeated_parts_of_lines(spark, monkeypatch, common):
     assert found == dict(texts) | {2: f"{e} changed {c}", 5: f"new {a}"}
 
 
+def test_short_sentences_match_whatever_stands_before_them(spark):
+    passage = " ".join(f"{prose(i, 5)}." for i in range(60, 74))
+    texts = [(1, passage), (2, f"{prose(80, 5)}. {passage}"), (3, f"{prose(81, 3)}. {passage} {prose(82, 3)}.")]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_blocks(table(spark, texts)).collect()}
+    assert found == {1: passage, 2: f"{prose(80, 5)}. ", 3: f"{prose(81, 3)}. {prose(82, 3)}."}
+
+
 def test_patience_keeps_order():
     assert line_dedup.in_order(np.array([5, 1, 2, 9, 3, 4])).tolist() == [1, 2, 4, 5]
     own, other = np.arange(5), np.array([10, 11, 3, 12, 13])
