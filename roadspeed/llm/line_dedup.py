@@ -4,6 +4,8 @@ Documents that overlap are found through the hashes of the lines they share, and
 line meets only the earliest document that holds it, so a line in a third of all
 documents costs a third of all rows and never a pair of them. There is no upper limit
 on how common a line may be, since that would lose passages that many documents share.
+The earliest document may have the lines of a passage in another order. Each pair of
+neighbouring lines therefore also meets the earliest document that holds the pair.
 
 A line of several sentences is taken apart, so that a copied passage is found also
 where a word of its line differs or where it stands within a longer line. Each sentence
@@ -75,20 +77,28 @@ def parts(text: str) -> list[list[int]]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The parts of all documents with ``place``, their number in the document; written once."""
+    """The parts of all documents; written once.
+
+    ``place`` is a part's number in the document, ``pair`` a hash of it and the next one.
+    """
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "place", "start", "end", "edges", "hash", "words"]
+        factor = np.uint64(0x9E3779B97F4A7C15)
         for batch in batches:
             for some in slices(batch, "text", 1 << 20):
                 rows = [(doc, i, *part) for doc, text in zip(some.column("doc_id").to_pylist(), some.column("text"))
                         for i, part in enumerate(parts(text.as_py()))]
                 columns = [np.array(c, np.uint64).view(np.int64) if n == "hash" else np.array(c, np.int64)
                            for n, c in zip(names, zip(*rows))] or [np.empty(0, np.int64)] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+                place, own = columns[1], columns[5].view(np.uint64)
+                pair = own * factor + np.r_[own[1:], own[:1]]
+                last = np.r_[place[1:], place[:1]] != place + 1
+                yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in columns], pa.array(pair.view(np.int64), mask=last)],
+                                                 names=[*names, "pair"])
 
     path = new_folder(docs.sparkSession, "lines")
     docs.where("text is not null").mapInArrow(
-        each, "doc_id long, place long, start long, end long, edges long, hash long, words long").write.parquet(path)
+        each, "doc_id long, place long, start long, end long, edges long, hash long, words long, pair long").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -162,14 +172,20 @@ def _deleted(run: np.ndarray, min_words: int, min_part_words: int) -> np.ndarray
 def _blocks(doc: np.ndarray, min_words: int, min_part_words: int) -> list[tuple[int, int]]:
     """(start, end) of every block to delete from one document.
 
-    ``doc`` has columns partner, place, partner's place, start, end, edges and words, by
-    partner and place.
+    ``doc`` has columns partner, pair (1 if the row is about a line and the next one),
+    place, partner's place, start, end, edges and words, sorted by the first three.
     """
-    cuts = np.flatnonzero(np.diff(doc[:, 0])) + 1
-    keep = np.concatenate([aligned(x[:, 1], x[:, 2]) for x in np.split(doc, cuts)])
-    rows = doc[keep]
-    rows = rows[np.argsort(rows[:, 1], kind="stable")]
-    runs = np.split(rows[:, 3:], np.flatnonzero(np.diff(rows[:, 1]) != 1) + 1)
+    new = np.r_[True, (doc[1:, :2] != doc[:-1, :2]).any(axis=1)]
+    starts, ends = np.flatnonzero(new), np.r_[np.flatnonzero(new)[1:], len(doc)]
+    keep = np.ones(len(doc), bool)
+    for s, e in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
+        keep[s:e] = aligned(doc[s:e, 2], doc[s:e, 3])
+    places = np.concatenate([doc[keep, 2], doc[keep & (doc[:, 1] == 1), 2] + 1])
+    # Both lines of a pair also have a row of their own.
+    lines = doc[doc[:, 1] == 0]
+    rows = lines[np.unique(lines[:, 2], return_index=True)[1]]
+    rows = rows[np.isin(rows[:, 2], places)]
+    runs = np.split(rows[:, 4:], np.flatnonzero(np.diff(rows[:, 2]) != 1) + 1)
     gone = [_deleted(run, min_words, min_part_words) for run in runs]
     return [(int(x[0, 0]), int(x[-1, 1])) for x in gone if len(x)]
 
@@ -181,22 +197,23 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_part_words:
     exclusive; ``partners`` the earlier documents that share lines with it.
     """
     lines = _repeated(_lines(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))))
-    holders = (lines.groupBy("hash")
+    keyed = lines.select("*", F.posexplode(F.array("hash", "pair")).alias("paired", "key")).where("key is not null").drop("hash", "pair")
+    holders = (keyed.groupBy("key")
                .agg(F.min("doc_id").alias("partner"), F.min_by("place", "doc_id").alias("there"),
                     F.max("doc_id").alias("last"), F.count("*").alias("times")).where("last > partner").drop("last"))
     holders = cut_lineage(holders)
     # The rows of a very common line stay where they are instead of meeting in one task.
     common, others = sized(holders.where(F.col("times") > COMMON)), holders.where(F.col("times") <= COMMON)
-    shared = (lines.join(common, "hash").unionByName(lines.join(common, "hash", "left_anti").join(others, "hash"))
+    shared = (keyed.join(common, "key").unionByName(keyed.join(common, "key", "left_anti").join(others, "key"))
               .where("doc_id > partner"))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((0, 8), np.int64)
+        held = np.empty((0, 9), np.int64)
 
         def found(rows: np.ndarray) -> pa.RecordBatch:
             out = []
             for doc in np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1) if len(rows) else []:
-                if doc[:, 7].sum() >= min_words and (blocks := _blocks(doc[:, 1:], min_words, min_part_words)):
+                if doc[:, 8].sum() >= min_words and (blocks := _blocks(doc[:, 1:], min_words, min_part_words)):
                     out.append((int(doc[0, 0]), [{"start": a, "end": b} for a, b in blocks],
                                 np.unique(doc[:, 1]).tolist()))
             ids, blocks, partners = zip(*out) if out else ((), (), ())
@@ -213,8 +230,8 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_part_words:
         yield found(held)
 
     return (shared.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
-            .sortWithinPartitions("doc_id", "partner", "place", "there")
-            .select("doc_id", "partner", "place", "there", "start", "end", "edges", "words")
+            .sortWithinPartitions("doc_id", "partner", "paired", "place", "there")
+            .select("doc_id", "partner", F.col("paired").cast("long"), "place", "there", "start", "end", "edges", "words")
             .mapInArrow(each, "doc_id long, blocks array<struct<start:int,end:int>>, partners array<long>"))
 
 

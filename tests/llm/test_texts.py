@@ -147,6 +147,13 @@ def test_short_sentences_match_whatever_stands_before_them(spark):
     assert found == {1: passage, 2: f"{prose(80, 5)}. ", 3: f"{prose(81, 3)}. {prose(82, 3)}."}
 
 
+def test_copies_are_found_though_an_earlier_document_has_other_order(spark):
+    lines = [prose(i, 6) for i in range(100, 120)]
+    texts = [(1, "\n".join(lines[::-1])), (2, "\n".join(lines)), (3, "\n".join(lines)), (4, "\n".join(["new", *lines[5:]]))]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_blocks(table(spark, texts)).collect()}
+    assert (found[1], found[3], found[4]) == (texts[0][1], "", "new")
+
+
 def test_patience_keeps_order():
     assert line_dedup.in_order(np.array([5, 1, 2, 9, 3, 4])).tolist() == [1, 2, 4, 5]
     own, other = np.arange(5), np.array([10, 11, 3, 12, 13])
