@@ -122,11 +122,29 @@ def _padded(lists: pa.Array) -> np.ndarray:
     return out
 
 
+def groups(near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Connected groups of a link matrix, as the rows and columns of each."""
+    rows, columns = near.any(axis=1), near.any(axis=0)  # those not reached yet
+    for start in np.flatnonzero(rows):
+        if not rows[start]:
+            continue
+        rows[start] = False
+        new, own, others = np.array([start]), [], []
+        while len(new):
+            own.append(new)
+            reached = np.flatnonzero(near[new].any(axis=0) & columns)
+            columns[reached] = False
+            others.append(reached)
+            new = np.flatnonzero(near[:, reached].any(axis=1) & rows)
+            rows[new] = False
+        yield np.concatenate(own), np.concatenate(others)
+
+
 def compare(rows: pa.Table, leaf: int, apart: bool, threshold: float) -> pa.Table:
     """Links within a leaf's chunk, or between its two chunks if ``apart``.
 
-    Returns per linked vector the copies newly linked to it, and the smallest id among
-    its neighbours and itself.
+    Returns per linked vector the copies newly linked to it, and the smallest id of its
+    connected group.
     """
     chunk = rows.column("chunk").to_numpy()
     first = np.flatnonzero(chunk == chunk.min())
@@ -134,21 +152,26 @@ def compare(rows: pa.Table, leaf: int, apart: bool, threshold: float) -> pa.Tabl
     ids, copies = rows.column("id").to_numpy(), rows.column("copies").to_numpy()
     units, leaves = unit_rows(rows.column("vector").combine_chunks()), _padded(rows.column("leaves").combine_chunks())
     count, lowest = np.zeros(len(ids), np.int64), ids.copy()
+    links = np.zeros((len(first), len(second)), bool)
     for i in range(0, len(first), 512):
         own = first[i:i + 512]
         near = units[own] @ units[second].T >= threshold
         if not apart:
             near[np.arange(len(own)), np.arange(i, i + len(own))] = False
+        links[i:i + 512] = near
         r, c = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
         if not len(r):
             continue
         own, other, near = own[r], second[c], near[np.ix_(r, c)]
         new = near & ~_met_before(leaves[own], leaves[other], leaf)
         count[own] += new @ copies[other]
-        lowest[own] = np.minimum(lowest[own], np.where(near, ids[other], ids.max()).min(axis=1))
         if apart:
             count[other] += copies[own] @ new
-            lowest[other] = np.minimum(lowest[other], np.where(near.T, ids[own], ids.max()).min(axis=1))
+    if not apart:
+        np.fill_diagonal(links, links.any(axis=1))  # a vector's row and column belong together
+    for r, c in groups(links):
+        members = np.concatenate([first[r], second[c]])
+        lowest[members] = ids[members].min()
     linked = (count > 0) | (lowest < ids)
     return pa.table({"id": ids[linked], "links": count[linked], "lowest": lowest[linked]})
 

@@ -65,6 +65,15 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, leaf, chunk):
     assert vector_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("chunk", [2000, 1])
+def test_chain_of_near_vectors_is_one_group(spark, monkeypatch, chunk):
+    monkeypatch.setattr(vector_dedup, "CHUNK_ROWS", chunk)
+    # 1 and 2 are both near 3, but not near each other.
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in ((1, 0.0), (3, 0.4), (2, 0.8), (4, 2.0))]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "id long, vector array<double>")).collect()
+    assert {r.id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (2, 1), 4: (0, 4)}
+
+
 # The addresses, numbers and cards below are made up for the test.
 PHONE, CARD = "+1 (555) 010-3824", "4111111111111111"
 
