@@ -29,6 +29,7 @@ repeat a ``doc_id`` lose the same places. Columns other than ``doc_id`` and
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
@@ -47,6 +48,21 @@ COMMON = 10_000
 MARKS = 1 << 26
 #: Bits of ``edges``: the part starts its line, the part ends it.
 STARTS, ENDS = 1, 2
+#: Marks that end a sentence before a space, and those that do without one.
+SPACED_MARKS = ".!?", "\u061f\u06d4\u0964\u0965"
+UNSPACED_MARK = re.compile("[\u3002\uff01\uff1f\uff61\uff0e\u104b\u17d4\u0f0d]++[\u300d\u300f\u201d\u2019\uff09\u3011\u300b]*+")
+#: Characters of scripts without spaces between words, of which about two or four make a word.
+IDEOGRAPHS = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
+UNSPACED_LETTERS = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff]+")
+
+
+def word_count(text: str) -> int:
+    """Words of a stripped text; where a script has no spaces, estimated from its characters."""
+    words = text.count(" ") + 1
+    if text.isascii():
+        return words
+    characters = 2 * sum(map(len, IDEOGRAPHS.findall(text))) + sum(map(len, UNSPACED_LETTERS.findall(text)))
+    return words + max(0, characters // 4 - 1)
 
 
 def parts(text: str) -> list[list[int]]:
@@ -55,14 +71,16 @@ def parts(text: str) -> list[list[int]]:
     Blank parts are left out; ends are exclusive and include white space that follows.
     """
     text = text.replace("\0", " ").replace("\n", "\n\0")
-    for mark in ".!?":
+    for mark in SPACED_MARKS[0] if text.isascii() else "".join(SPACED_MARKS):
         text = text.replace(f"{mark} ", f"{mark} \0")
+    if not text.isascii():
+        text = UNSPACED_MARK.sub("\\g<0>\0", text)
     found: list[list[int]] = []
     at, edge = 0, STARTS
     for part in text.split("\0"):
         plain = part.strip()
         if plain:
-            found.append([at, at + len(part), edge, xxhash.xxh64_intdigest(plain.encode()), plain.count(" ") + 1])
+            found.append([at, at + len(part), edge, xxhash.xxh64_intdigest(plain.encode()), word_count(plain)])
             edge = 0
         elif edge != STARTS:
             found[-1][1] = at + len(part)

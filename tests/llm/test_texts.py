@@ -154,6 +154,14 @@ def test_copies_are_found_though_an_earlier_document_has_other_order(spark):
     assert (found[1], found[3], found[4]) == (texts[0][1], "", "new")
 
 
+def test_repeated_passages_without_spaces(spark):
+    chinese = "这条路沿着河流延伸然后翻过山丘通向城镇。它在那里与另一条路相遇并继续向北延伸到海边的港口。"
+    thai = "ถนนสายนี้ทอดยาวไปตามแม่น้ำแล้วข้ามเนินเขาไปยังเมือง"
+    texts = [(1, f"{chinese}\n{thai}"), (2, f"新的开头。{chinese}新的结尾"), (3, f"new\n{thai}\nend"), (4, f"{chinese}\nlast")]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_blocks(table(spark, texts)).collect()}
+    assert found == {1: texts[0][1], 2: "新的开头。新的结尾", 3: "new\nend", 4: "last"}
+
+
 def test_patience_keeps_order():
     assert line_dedup.in_order(np.array([5, 1, 2, 9, 3, 4])).tolist() == [1, 2, 4, 5]
     own, other = np.arange(5), np.array([10, 11, 3, 12, 13])
