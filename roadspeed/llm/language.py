@@ -3,8 +3,8 @@
 Four sources of evidence are combined by Bayes' rule, each as a log-likelihood per
 language:
 
-* the whole text, by a byte-trigram model fitted on a bounded sample of rows that
-  declare a language;
+* the whole text, by a byte-trigram model fitted on a sample of the rows that declare
+  each language;
 * the declared language (a markup attribute or a table's own column), weighed by how
   often each declaration goes with each language over all rows;
 * the suffix of the address, weighed the same way;
@@ -32,8 +32,10 @@ from pyspark.sql import functions as F
 
 from roadspeed.llm.common import cut_lineage, sized, slices
 
-#: Most rows, and most characters of each, that the trigram model is fitted on.
+#: Rows, and most characters of each, that the trigram model is fitted on.
 FIT_ROWS, FIT_CHARS = 4_000, 20_000
+#: Rows that a language has in the fit on average, if it has so many, however rare it is.
+LEAST_ROWS = 50
 #: Trigrams are hashed into this many cells.
 CELLS = 1 << 15
 #: Neighbouring trigrams overlap, so a text counts as this share of its trigrams.
@@ -96,16 +98,16 @@ class TrigramModel:
 
 
 def fit_model(docs: DataFrame, text: Column, declared: Column) -> TrigramModel:
-    """Fit on at most ``FIT_ROWS`` rows with a declared language, drawn from all of them.
+    """Fit on about ``FIT_ROWS`` rows with a declared language, drawn from all of them.
 
-    Tables are often sorted by language or source, so the first rows wouldn't do.
+    Tables are often sorted by language or source, so the first rows wouldn't do. Every
+    declared language is drawn from by itself, so that a rare one is known too.
     """
-    labelled = docs.where(declared.isNotNull())
-    total = labelled.count()
-    # The expected number stays so far below the limit that it cuts nothing off.
-    part = 1.0 if total <= FIT_ROWS else 0.9 * FIT_ROWS / total
-    rows = (labelled.sample(part, seed=3).select(F.substring(text, 1, FIT_CHARS).alias("t"), declared.alias("d"))
-            .where("t is not null").limit(FIT_ROWS).collect())
+    labelled = docs.select(text.alias("t"), declared.alias("d")).where("t is not null and d is not null")
+    counts = {r.d: r["count"] for r in labelled.groupBy("d").count().collect()}  # one row per language
+    part = FIT_ROWS / max(FIT_ROWS, sum(counts.values()))
+    shares = {d: min(1.0, max(part, LEAST_ROWS / n)) for d, n in counts.items()}
+    rows = labelled.sampleBy("d", shares, seed=3).select(F.substring("t", 1, FIT_CHARS).alias("t"), "d").collect()
     return TrigramModel.fit((r.t, r.d) for r in rows)
 
 

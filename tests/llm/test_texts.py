@@ -209,6 +209,11 @@ def test_languages(spark):
     assert language.identify_languages(docs.limit(0), "doc_id", F.col("text"), F.col("lang")).count() == 0
 
 
+def test_rare_languages_are_in_the_model(spark):
+    docs = spark.range(0, 400_000, 1, 8).select(F.lit("some text").alias("t"), F.when(F.col("id") % 20_000 == 7, "rare").otherwise("common").alias("d"))
+    assert language.fit_model(docs, F.col("t"), F.col("d")).languages == ["common", "rare"]
+
+
 def test_language_model_is_fitted_on_all_parts_of_a_sorted_table(spark, monkeypatch):
     monkeypatch.setattr(language, "FIT_ROWS", 100)
     docs = spark.range(0, 4000, 1, 8).select(F.lit("some text").alias("t"), F.floor(F.col("id") / 1000).cast("string").alias("d"))
