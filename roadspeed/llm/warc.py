@@ -6,8 +6,10 @@ with a smaller id becomes a ``revisit`` record that refers to it.
 The reader checks every record: the member's checksum, the header, the declared length
 and the payload digest. After a failed check it searches on from there for the next
 member that opens with a record, or the next version line, so that later records are
-recovered. The bytes in between are reported as a gap with the reason. Archives are
-read whole, one per task, so an executor needs memory for its largest archive.
+recovered. The bytes in between are reported as a gap with the reason. A member of
+several records is searched for version lines once decompressed, as far as that goes;
+if its own checksum fails, records count that their payload digest confirms. Archives
+are read whole, one per task, so an executor needs memory for its largest archive.
 
 Rows: a null page is an empty one, a null address is left out. Rows that repeat an id
 are written each, and both as responses if no smaller id has their payload. Columns
@@ -34,6 +36,7 @@ from roadspeed.llm.common import cut_lineage, sized
 VERSION = b"WARC/1.1"
 GZIP = b"\x1f\x8b\x08"
 NEXT = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/[0-9]")
+NEXT_LINE = re.compile(rb"(?<=\n)WARC/[0-9]")
 COLUMNS = ("offset long, length long, error string, type string, record_id string, refers_to string, uri string, "
            "payload binary, payload_digest string, payload_length long")
 NAMES = [c.split()[0] for c in COLUMNS.split(", ")]
@@ -62,12 +65,15 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return VERSION + b"\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def parse(data: memoryview, at: int) -> tuple[int, dict]:
-    """The record at ``at``: where it ends, and its fields. Raises ValueError if damaged."""
-    raw = bytes(data[at:at + 65536])
-    head, gap, _ = raw.partition(b"\r\n\r\n")
-    if not raw.startswith(b"WARC/") or not gap:
+def parse(data: bytes, at: int, confirmed: bool = False) -> tuple[int, dict]:
+    """The record at ``at``: where it ends, and its fields. Raises ValueError if damaged.
+
+    With ``confirmed``, a record without a payload digest to check counts as damaged.
+    """
+    blank = data.find(b"\r\n\r\n", at, at + 65536) if data.startswith(b"WARC/", at) else -1
+    if blank < 0:
         raise ValueError("header")
+    head = data[at:blank]
     fields = {k.strip().lower(): v.strip() for k, _, v in
               (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
@@ -76,12 +82,14 @@ def parse(data: memoryview, at: int) -> tuple[int, dict]:
     end = start + int(fields["content-length"])
     if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("length")
-    block = bytes(data[start:end])
+    block = data[start:end]
     kind = fields.get("warc-type")
     payload = block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").startswith("application/http") else block
     stated = fields.get("warc-payload-digest", "")
     if kind != "revisit" and stated.startswith("sha1:") and stated[5:] != digest(payload):
         raise ValueError("digest")
+    if confirmed and (kind == "revisit" or not stated.startswith("sha1:")):
+        raise ValueError("digest")
     stated_length = fields.get("warc-payload-length", "")
     return end + 4, {"type": kind, "record_id": fields.get("warc-record-id"), "refers_to": fields.get("warc-refers-to"),
                      "uri": fields.get("warc-target-uri"), "payload": None if kind == "revisit" else payload,
@@ -89,51 +97,67 @@ def parse(data: memoryview, at: int) -> tuple[int, dict]:
                      "payload_length": len(payload) if kind != "revisit" else int(stated_length) if stated_length.isdigit() else None}
 
 
-def _member(data: memoryview, at: int) -> tuple[int, bytes]:
-    """The gzip member at ``at``: where it ends, and what it holds."""
-    unzip, parts = zlib.decompressobj(31), []
+def _member(archive: bytes, at: int) -> tuple[int | None, bytes, str]:
+    """The gzip member at ``at``: where it ends, what it holds, and what is wrong with it.
+
+    A damaged member has no known end; it holds what could be decompressed.
+    """
+    unzip, parts, size = zlib.decompressobj(31), [], 65536
     while not unzip.eof:
-        chunk = data[at:at + 65536]
-        if not len(chunk):
-            raise ValueError("truncated")
+        chunk = archive[at:at + size]
+        if not chunk:
+            return None, b"".join(parts), "truncated"
+        before = unzip.copy()
         try:
             parts.append(unzip.decompress(chunk))
         except zlib.error:
-            raise ValueError("compression") from None
+            if size == 1:
+                return None, b"".join(parts), "compression"
+            unzip, size = before, size // 16  # approach the damaged byte
+            continue
         at += len(chunk)
-    return at - len(unzip.unused_data), b"".join(parts)
+    return at - len(unzip.unused_data), b"".join(parts), ""
 
 
-def _records(data: memoryview, at: int) -> tuple[int, list[dict]]:
-    """The intact records of the member or plain record at ``at``, and where it ends."""
-    if data[at:at + 3] != GZIP:
-        end, found = parse(data, at)
-        return end, [found]
-    end, plain = _member(data, at)
-    inner, own, found = memoryview(plain), 0, []
-    while own < len(inner):
-        own, fields = parse(inner, own)
-        found.append(fields)
-    return end, found
+def _records(archive: bytes, at: int) -> tuple[int | None, list[dict], str]:
+    """The member or plain record at ``at``: its end if known, intact records, first failed check."""
+    if not archive.startswith(GZIP, at):
+        try:
+            end, fields = parse(archive, at)
+        except ValueError as reason:
+            return None, [], str(reason)
+        return end, [fields], ""
+    end, plain, error = _member(archive, at)
+    own, found, confirmed = 0, [], error == "compression"
+    while own < len(plain):
+        try:
+            own, fields = parse(plain, own, confirmed)
+            found.append(fields)
+        except ValueError as reason:
+            error = error or str(reason)
+            following = NEXT_LINE.search(plain, own + 1)
+            own = following.start() if following else len(plain)
+    return end, found, error
 
 
 def salvage(archive: bytes) -> Iterator[dict]:
-    """Every intact record of an archive, and a dict with ``error`` for each gap."""
-    data, at, lost, reason = memoryview(archive), 0, None, ""
-    while at < len(data):
-        try:
-            end, found = _records(data, at)
-        except ValueError as error:
-            if lost is None:
-                lost, reason = at, str(error)
+    """Every intact record of an archive, and a dict with ``error`` for each gap.
+
+    Records of one member all have its place; so has the gap if only some are intact.
+    """
+    at, lost, reason = 0, None, ""
+    while at < len(archive):
+        end, found, error = _records(archive, at)
+        if end is None:
             following = NEXT.search(archive, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if lost is not None:
+            end = following.start() if following else len(archive)
+        if lost is not None and (found or not error):
             yield {"offset": lost, "length": at - lost, "error": reason}
             lost = None
         for fields in found:
             yield {"offset": at, "length": end - at, **fields}
+        if error and lost is None:
+            lost, reason = at, error
         at = end
     if lost is not None:
         yield {"offset": lost, "length": at - lost, "error": reason}

@@ -127,6 +127,23 @@ def test_archive_round_trip_and_salvage(spark, tmp_path):
     assert len([r for r in warc.salvage(cut) if "error" not in r]) >= 6
 
 
+def test_salvage_within_members():
+    # The pages are made up and damaged on purpose.
+    def ids(archive):
+        return [r["record_id"][10:-1] for r in warc.salvage(archive) if "error" not in r]
+
+    random = np.random.default_rng(1)
+    payloads = [random.bytes(50_000).hex().encode() for _ in range(6)]
+    records = [warc.record(i, None, p, None, "2024-01-01T00:00:00Z") for i, p in enumerate(payloads)]
+    hurt = records[2].replace(payloads[2][:20], b"x" * 20)
+    member = gzip.compress(b"".join([*records[:2], hurt, *records[3:]]), mtime=0)
+    assert ids(member) == ["0", "1", "3", "4", "5"]
+    assert [r["error"] for r in warc.salvage(member) if "error" in r] == ["digest"]
+    whole = gzip.compress(b"".join(records), mtime=0)
+    assert ids(whole[:len(whole) * 3 // 4]) == ["0", "1", "2", "3"]
+    assert ids(whole[:-8] + bytes(8)) == ["0", "1", "2", "3", "4", "5"]  # only the checksum is wrong
+
+
 def test_address_lists(spark):
     at = "timestamp'2025-0%d-01 00:00:00'"
     entries = spark.sql("select * from values " + ", ".join(
