@@ -214,6 +214,17 @@ def test_rare_languages_are_in_the_model(spark):
     assert language.fit_model(docs, F.col("t"), F.col("d")).languages == ["common", "rare"]
 
 
+def test_rows_that_share_an_id_are_dropped_by_themselves(spark):
+    import corpus_pipeline
+    a, b, c = prose(90, 60), prose(91, 60), prose(92, 60)
+    docs = table(spark, [(5, a), (5, a), (3, a), (7, b), (7, c), (7, "12 34"), (8, b), (9, c), (9, c)])
+    kept = corpus_pipeline.without_near_copies(spark, docs.where("text != '12 34'"), "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(3, a), (7, b), (7, c)])
+    known = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.text for r in known.where("doc_id = 7").collect()) == sorted([b, c])
+
+
 def test_language_model_is_fitted_on_all_parts_of_a_sorted_table(spark, monkeypatch):
     monkeypatch.setattr(language, "FIT_ROWS", 100)
     docs = spark.range(0, 4000, 1, 8).select(F.lit("some text").alias("t"), F.floor(F.col("id") / 1000).cast("string").alias("d"))
