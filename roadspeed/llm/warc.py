@@ -70,7 +70,7 @@ def parse(data: bytes, at: int, confirmed: bool = False) -> tuple[int, dict]:
 
     With ``confirmed``, a record without a payload digest to check counts as damaged.
     """
-    blank = data.find(b"\r\n\r\n", at, at + 65536) if data.startswith(b"WARC/", at) else -1
+    blank = data.find(b"\r\n\r\n", at) if data.startswith(b"WARC/", at) else -1
     if blank < 0:
         raise ValueError("header")
     head = data[at:blank]

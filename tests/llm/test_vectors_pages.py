@@ -144,6 +144,11 @@ def test_salvage_within_members():
     assert ids(whole[:-8] + bytes(8)) == ["0", "1", "2", "3", "4", "5"]  # only the checksum is wrong
 
 
+def test_records_with_very_long_headers():
+    archive = gzip.compress(warc.record(1, "data:," + "é" * 30_000, b"page", None, "2024-01-01T00:00:00Z"))
+    assert [r.get("payload") for r in warc.salvage(archive)] == [b"page"]
+
+
 def test_address_lists(spark):
     at = "timestamp'2025-0%d-01 00:00:00'"
     entries = spark.sql("select * from values " + ", ".join(
