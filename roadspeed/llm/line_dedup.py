@@ -116,7 +116,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     path = new_folder(docs.sparkSession, "lines")
     docs.where("text is not null").mapInArrow(
-        each, "doc_id long, place long, start long, end long, edges long, hash long, words long, pair long").write.parquet(path)
+        each, "doc_id long, place long, start long, end long, edges long, hash long, words long, pair long"
+    ).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -135,7 +136,10 @@ def _repeated(lines: DataFrame) -> DataFrame:
             bits = batch.column("hash").to_numpy() % MARKS
             yield batch.filter(pa.array((seen[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)))
 
-    return cut_lineage(lines.mapInArrow(each, lines.schema))
+    # Smaller than a checkpoint, whose rows aren't compressed.
+    path = new_folder(lines.sparkSession, "repeated")
+    lines.mapInArrow(each, lines.schema).write.option("compression", "zstd").parquet(path)
+    return lines.sparkSession.read.parquet(path)
 
 
 def in_order(places: np.ndarray) -> np.ndarray:
@@ -163,6 +167,8 @@ def aligned(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     holds a line more than once. Anchors are lines matched once. A repeated line aligns
     if it continues the block before or after it in step.
     """
+    if (other[1:] > other[:-1]).all():
+        return np.ones(len(own), bool)
     _, first, times = np.unique(other, return_index=True, return_counts=True)
     anchors = np.sort(first[times == 1])
     keep = np.zeros(len(own), bool)
@@ -203,8 +209,10 @@ def _blocks(doc: np.ndarray, min_words: int, min_part_words: int) -> list[tuple[
     lines = doc[doc[:, 1] == 0]
     rows = lines[np.unique(lines[:, 2], return_index=True)[1]]
     rows = rows[np.isin(rows[:, 2], places)]
-    runs = np.split(rows[:, 4:], np.flatnonzero(np.diff(rows[:, 2]) != 1) + 1)
-    gone = [_deleted(run, min_words, min_part_words) for run in runs]
+    starts = np.flatnonzero(np.diff(rows[:, 2], prepend=-2) != 1)
+    enough = np.add.reduceat(rows[:, 7], starts) >= min(min_words, min_part_words)
+    gone = [_deleted(rows[s:e, 4:], min_words, min_part_words)
+            for s, e in zip(starts[enough], np.r_[starts[1:], len(rows)][enough])]
     return [(int(x[0, 0]), int(x[-1, 1])) for x in gone if len(x)]
 
 
