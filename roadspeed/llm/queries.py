@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspeed.llm import language, line_dedup, mixing, packing, pii, search, simhash, vector_dedup, warc
+from roadspeed.llm import (alignment, language, line_dedup, mixing, packing, pii, search, simhash, substring_dedup,
+                           vector_dedup, warc, whitening)
 from roadspeed.llm.common import new_folder
 
 SEQUENCE_TOKENS = 2048
@@ -105,3 +106,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"), "payload_digest", F.col("type").alias("record_type"),
         F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that also start elsewhere."""
+    found = substring_dedup.without_repeated_strings(_read(spark, folder, "documents"), 400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["first"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary meet in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokenizers(_read(spark, folder, "documents"), *files)[0]
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in whole steps of 1/64, on the 16 whitened principal components.
+
+    Vectors with entries that are null, not finite or of 2^40 and more are left out.
+    """
+    rows = _read(spark, folder, "embeddings").where("forall(embedding, x -> coalesce(abs(x) < 1099511627776, false))")
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")).cast("long") + 1_000_000)
+    return whitening.whiten(rows.select(F.col("vec_id").cast("long").alias("id"), steps.alias("vector")), 16).withColumnRenamed("id", "vec_id")
