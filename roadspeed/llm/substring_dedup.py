@@ -33,11 +33,11 @@ from roadspeed.llm.common import cut_lineage, new_folder, slices
 from roadspeed.llm.suffix_array import common_prefixes, suffix_array
 
 #: Longest gram, in bytes; a power of two.
-GRAM = 32
+GRAM = 64
 #: Strings whose least grams are looked for at once, and at most in one stretch.
 PART_STARTS, STRETCH_STARTS = 1 << 22, 1 << 15
 #: Bytes of one shard's suffix array, and stretches of one gram in a shard.
-SHARD_BYTES, GROUP_ROWS = 4 << 20, 2_000
+SHARD_BYTES, GROUP_ROWS = 2 << 20, 6_000
 #: A byte that no UTF-8 text has; it ends the stretches of a shard.
 END = 255
 #: Bits of a place that number a block's stretches; the others number the block.
