@@ -15,8 +15,9 @@ MS_PER_DAY = 86_400_000
 
 # Publish and document times: date, 'T', time, then an offset. ``PBT`` accepts Z,
 # +HHMM, +HH:MM and +HH (or minus); stored documents use +HHMM or -HHMM only.
-OFFSET_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}(?::?\d{2})?)$"
-DOCUMENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2}):(\d{2})([+-]\d{4})$"
+# The patterns end at the very end: ``$`` would also match before a last line break.
+OFFSET_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}(?::?\d{2})?)(?![\s\S])"
+DOCUMENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2}):(\d{2})([+-]\d{4})(?![\s\S])"
 
 
 def _col(c) -> Column:

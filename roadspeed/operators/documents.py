@@ -17,21 +17,21 @@ from roadspeed.functions.text import one_json_object, location_text
 from roadspeed.functions.timefmt import DOCUMENT_TIME_PATTERN, MS_PER_HOUR, parse_offset_time_ms, utc_text
 
 DOCUMENT_COLUMNS = ("tmc_code", "location", "speed", "timestamp")
-LOCATION_PATTERN = r"^(-?\d+(?:\.\d+)?),(-?\d+(?:\.\d+)?)$"
-INT_PATTERN = r"^-?\d+$"
+LOCATION_PATTERN = r"^(-?\d+(?:\.\d+)?),(-?\d+(?:\.\d+)?)(?![\s\S])"
+INT_PATTERN = r"^-?\d+(?![\s\S])"
 
 
 def document_id(tmc_code="tmc_code", end_ms="end_ms") -> F.Column:
     return F.concat(F.col(tmc_code).cast("string"), F.lit("-"), F.col(end_ms).cast("string"))
 
 
-def to_documents(windows: DataFrame) -> DataFrame:
-    """Documents of window speeds, with ``id`` and ``end_ms`` kept for sinks."""
+def to_documents(windows: DataFrame, *keep: str) -> DataFrame:
+    """Documents of window speeds, with ``id``, ``end_ms`` and columns to ``keep`` for sinks."""
     end_ms = F.unix_millis("window_end")
     return (windows.select("tmc_code", location_text("lat", "lon").alias("location"), "speed",
-                           end_ms.alias("end_ms"))
+                           end_ms.alias("end_ms"), *keep)
             .select("tmc_code", "location", "speed", utc_text("end_ms").alias("timestamp"),
-                    document_id().alias("id"), "end_ms"))
+                    document_id().alias("id"), "end_ms", *keep))
 
 
 def bulk_lines(documents: DataFrame, index: str) -> DataFrame:

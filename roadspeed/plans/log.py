@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 
 from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import documents, lateness, messages, ordered, readings, windows
-from roadspeed.schemas import DOCUMENT_FILES, EVENT, INVALID_READINGS, READING_RECORDS
+from roadspeed.schemas import DOCUMENT_FILES, EVENT, INVALID_READINGS, LOG_RECORDS
 from roadspeed.session import job_folder, prepare, written_once
 from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
                                        read_written, table_path)
-from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, check_on_error, run_foreach_batch,
-                                       run_to_files, unwritten, write_batch)
+from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, append_events, check_on_error, producer_of,
+                                       run_foreach_batch, run_to_files, span_of, unwritten, write_batch)
 
 LOG_KEEP = ("seq", "partition", "offset", "log_time")
 
@@ -263,17 +263,19 @@ def publish_readings(spark: SparkSession, readings_path: str, log: str, quaranti
 
     Readings with a null event field go to ``quarantine``; the others are encoded and
     appended to ``log`` keyed by ``seq``. The checkpoint remembers consumed input and
-    the log holds the published ``seq`` values, so reruns, restarts and readings that
-    land again in another file publish nothing twice.
+    the log holds the published ``seq`` values, so reruns, restarts, other checkpoints and
+    readings that land again in another file publish nothing twice. Other jobs may append
+    to the same log.
     """
     prepare(spark)
     stream = read_path_stream(spark, readings_path, TABLE_SCHEMAS["speed_readings"], max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        invalid = readings.invalid_readings(batch)
-        write_batch(unwritten(invalid, quarantine, INVALID_READINGS, batch_id, "seq"), quarantine, batch_id)
-        new = unwritten(readings.valid_readings(batch), log, READING_RECORDS, batch_id, "seq", log_format, log_options)
-        write_batch(messages.encode_events(new, keep=("seq",)), log, batch_id, (), log_format, log_options)
+        producer, span = producer_of(spark, checkpoint), span_of(batch, "seq")
+        invalid = unwritten(readings.invalid_readings(batch), read_written(spark, quarantine, INVALID_READINGS),
+                            producer, batch_id, "seq", span)
+        write_batch(invalid, quarantine, batch_id, producer=producer)
+        append_events(readings.valid_readings(batch), log, "reading", "seq", "seq", span, producer, batch_id, log_format, log_options)
 
     return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
 
@@ -283,4 +285,4 @@ def publish_readings_to_log(spark: SparkSession, root: str, out: str | None = No
     folder = out or job_folder(spark, "publish_readings", root)
     publish_readings(spark, table_path(root, "speed_readings"), f"{folder}/log",
                      f"{folder}/quarantine", f"{folder}/checkpoint", AVAILABLE_NOW)
-    return read_output(spark, f"{folder}/log", READING_RECORDS).select("seq", "value")
+    return read_output(spark, f"{folder}/log", LOG_RECORDS).select(F.col("source_id").alias("seq"), "value")

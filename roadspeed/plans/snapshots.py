@@ -16,11 +16,11 @@ from roadspeed.functions.bbox import Box
 from roadspeed.operators import documents, messages, segments, snapshots, windows
 from roadspeed.plans.log import write_documents
 from roadspeed.session import job_folder, prepare
-from roadspeed.schemas import ADDED_RECORDS, DOCUMENT_FILES, REJECTED_SNAPSHOTS, SNAPSHOT_RECORDS
+from roadspeed.schemas import ADDED_RECORDS, DOCUMENT_FILES, LOG_RECORDS, REJECTED_SNAPSHOTS
 from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_response_stream,
                                        read_table, read_written, spread, table_path)
-from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, check_on_error, fail_on_first,
-                                       run_foreach_batch, unwritten, write_batch)
+from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, append_events, check_on_error, fail_on_first,
+                                       producer_of, run_foreach_batch, span_of, unwritten, write_batch)
 
 
 # Landed responses are polled once a minute, so the continuous ingest fires as often.
@@ -105,7 +105,7 @@ def repeated_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_batch(parsed: DataFrame, dimension: DataFrame, box: str | None = None):
-    """(quarantine rows, log records) of a set of parsed snapshots.
+    """(quarantine rows, speed events) of a set of parsed snapshots.
 
     ``box`` keeps only segments inside it; validation still uses the whole dimension.
     """
@@ -113,9 +113,7 @@ def ingest_batch(parsed: DataFrame, dimension: DataFrame, box: str | None = None
     quarantine = (checked.filter(~F.col("valid"))
                   .select("snapshot_id", "source_file", "fetched_at", "reason"))
     valid = snapshots.valid_parsed(parsed, dimension)
-    events = snapshots.events_of(valid, segments.in_box(dimension, box) if box else dimension)
-    records = messages.encode_events(events, keep=("snapshot_id", "order"))
-    return quarantine, records
+    return quarantine, snapshots.events_of(valid, segments.in_box(dimension, box) if box else dimension)
 
 
 def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str,
@@ -130,7 +128,8 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
     instead, one file each, and the pattern finds the snapshot id in a file's path. Each
     micro-batch appends its records to ``log`` and its rejected snapshots to
     ``quarantine``; the checkpoint remembers which landed files were ingested, and
-    snapshots that land again in another file add nothing. By default it fires every
+    snapshots that land again in another file add nothing, also when the job starts with
+    another checkpoint. Other jobs may append to the same log. By default it fires every
     60 seconds and keeps running; ``trigger="available_now"`` drains what has landed and
     stops (the batch form). ``on_error="fail"`` stops the stream at the first rejected
     snapshot instead of quarantining it; the failed batch writes nothing and is retried
@@ -153,13 +152,13 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
         # text) are kept for the rule check, the reading check and the events.
         parsed = snapshots.parse_bodies(spread(batch)).persist()
         try:
-            rejected, records = ingest_batch(parsed, dimension, box)
+            producer, span = producer_of(spark, checkpoint), span_of(batch, "snapshot_id")
+            rejected, events = ingest_batch(parsed, dimension, box)
             if on_error == "fail":
                 fail_on_first(rejected, "snapshot", "snapshot_id")
-            write_batch(unwritten(rejected, quarantine, REJECTED_SNAPSHOTS, batch_id, "snapshot_id"),
-                        quarantine, batch_id)
-            write_batch(unwritten(records, log, SNAPSHOT_RECORDS, batch_id, "snapshot_id", log_format, log_options),
-                        log, batch_id, (), log_format, log_options)
+            before = read_written(spark, quarantine, REJECTED_SNAPSHOTS)
+            write_batch(unwritten(rejected, before, producer, batch_id, "snapshot_id", span), quarantine, batch_id, producer=producer)
+            append_events(events, log, "snapshot", "snapshot_id", "order", span, producer, batch_id, log_format, log_options)
         finally:
             parsed.unpersist()
 
@@ -170,7 +169,7 @@ def _ingest(spark: SparkSession, root: str, job: str, trigger: str) -> DataFrame
     folder = job_folder(spark, job, root)
     ingest_snapshots(spark, table_path(root, "flow_snapshots"), table_path(root, "tmc_locations"),
                      f"{folder}/log", f"{folder}/quarantine", f"{folder}/checkpoint", trigger)
-    return read_output(spark, f"{folder}/log", SNAPSHOT_RECORDS).select("snapshot_id", "value")
+    return read_output(spark, f"{folder}/log", LOG_RECORDS).select(F.col("source_id").alias("snapshot_id"), "value")
 
 
 def ingest_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +185,7 @@ def ingest_responses(spark: SparkSession, landing: str, locations: str, id_patte
     """
     ingest_snapshots(spark, landing, locations, f"{out}/log", f"{out}/quarantine", f"{out}/checkpoint",
                      AVAILABLE_NOW, response_ids=id_pattern)
-    return read_output(spark, f"{out}/log", SNAPSHOT_RECORDS).select("snapshot_id", "value")
+    return read_output(spark, f"{out}/log", LOG_RECORDS).select(F.col("source_id").alias("snapshot_id"), "value")
 
 
 def ingest_snapshot_stream(spark: SparkSession, root: str, trigger: str = AVAILABLE_NOW) -> DataFrame:

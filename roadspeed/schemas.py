@@ -108,6 +108,7 @@ REJECTED_SNAPSHOTS = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("producer", T.StringType()),
     T.StructField("batch", T.LongType()),
 ])
 
@@ -118,11 +119,13 @@ ADDED_RECORDS = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-# ``order`` ranks records by snapshot and place in the body.
-SNAPSHOT_RECORDS = T.StructType([
-    T.StructField("snapshot_id", T.LongType()),
-    T.StructField("order", T.DecimalType(38, 0)),
-    T.StructField("value", T.BinaryType()),
+# The event log as the jobs here write it: the columns of a landed log, then what a record
+# was made from and the run that appended it.
+LOG_RECORDS = T.StructType([
+    *SPEED_LOG.fields,
+    T.StructField("source", T.StringType()),
+    T.StructField("source_id", T.LongType()),
+    T.StructField("producer", T.StringType()),
     T.StructField("batch", T.LongType()),
 ])
 
@@ -131,12 +134,7 @@ INVALID_READINGS = T.StructType([
     T.StructField("tmc_code", T.IntegerType()),
     T.StructField("arrived_at", T.TimestampType()),
     T.StructField("missing", T.StringType()),
-    T.StructField("batch", T.LongType()),
-])
-
-READING_RECORDS = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("value", T.BinaryType()),
+    T.StructField("producer", T.StringType()),
     T.StructField("batch", T.LongType()),
 ])
 

@@ -75,7 +75,7 @@ def written_once(df: DataFrame) -> DataFrame:
 
 # Version of the on-disk layout of job state and outputs; state written under another
 # layout is never resumed.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 from roadspeed.functions.timefmt import window_end_ms
 from roadspeed.functions.timefmt import utc_date
 from roadspeed.operators import dedup, documents, messages, readings
-from roadspeed.operators.windows import check_minutes
-from roadspeed.plans.log import archive_events_stream, archive_log
+from roadspeed.operators.windows import check_minutes, window_speeds
+from roadspeed.plans.log import archive_events_stream, archive_log, publish_readings
 from roadspeed.plans.snapshots import ingest_snapshots
 from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
-from roadspeed.schemas import DOCUMENT_FILES, FIRST_READINGS, SNAPSHOT_RECORDS, STORED_DOCUMENTS
+from roadspeed.schemas import DOCUMENT_FILES, FIRST_READINGS, LOG_RECORDS, STORED_DOCUMENTS
 from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table_stream,
                                        read_written, table_path)
 from roadspeed.streaming.runner import AVAILABLE_NOW, BATCH_FILES, run_foreach_batch, run_to_files, write_batch
@@ -190,12 +190,12 @@ def index_snapshot_log(spark: SparkSession, log: str, index: str, archive: str,
     prepare(spark)
     for folder in (log, archive):
         _make_folder(spark, folder)
-    stream = read_path_stream(spark, log, SNAPSHOT_RECORDS, None, log_format, log_options)
-    decoded = (messages.decode_messages(stream, ("snapshot_id", "order"))
+    stream = read_path_stream(spark, log, LOG_RECORDS, None, log_format, log_options)
+    decoded = (messages.decode_messages(stream, ("seq",))
                .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantine")))
     archived = run_to_files(decoded, archive, f"{checkpoint}/archive", trigger, partition_by=("status",), wait=wait)
     events = read_path_stream(spark, archive, decoded.schema).filter("status = 'ok'")
-    docs = documents.to_documents(stream_window_speeds(events, minutes, delay, "order"))
+    docs = documents.to_documents(stream_window_speeds(events, minutes, delay))
     result = run_to_files(docs.select(*documents.DOCUMENT_COLUMNS), index, f"{checkpoint}/documents", trigger,
                           wait=wait, format=index_format, options=index_options)
     return archived, result
@@ -220,6 +220,27 @@ def live_ingest_to_index(spark: SparkSession, root: str, log_format: str = "orc"
     return read_output(spark, index, STORED_DOCUMENTS, index_format, index_options)
 
 
+COUNTED_DOCUMENTS = T.StructType([*DOCUMENT_FILES.fields, T.StructField("n", T.LongType())])
+
+
+def shared_log_to_index(spark: SparkSession, root: str, minutes: int = 5, out: str | None = None) -> DataFrame:
+    """Snapshot ingest and the reading publisher write to one log, which becomes documents.
+
+    Every event of both producers counts, late ones too. Each producer resumes where it
+    stopped, and one that starts anew adds nothing twice. ``n`` is a document's events.
+    """
+    folder = out or job_folder(spark, "shared_log_to_index", root, str(minutes))
+    log = f"{folder}/log"
+    ingest_snapshots(spark, table_path(root, "flow_snapshots"), table_path(root, "tmc_locations"), log,
+                     f"{folder}/rejected", f"{folder}/checkpoint/ingest", AVAILABLE_NOW)
+    publish_readings(spark, table_path(root, "speed_readings"), log, f"{folder}/invalid", f"{folder}/checkpoint/publish")
+    events = messages.decoded_events(read_output(spark, log, LOG_RECORDS), ("seq",))
+    found = window_speeds(events, minutes)
+    docs = documents.to_documents(found, "n").withColumn("date", utc_date("end_ms"))
+    docs.write.mode("overwrite").partitionBy("date").parquet(f"{folder}/index")
+    return read_output(spark, f"{folder}/index", COUNTED_DOCUMENTS).select(*documents.DOCUMENT_COLUMNS, "n")
+
+
 DISTINCT_COLUMNS = ("seq", "mid", "timestamp", "lon", "lat", "speed", "tmc_code", "arrived_at")
 
 

@@ -9,12 +9,17 @@ consume anything twice.
 
 from __future__ import annotations
 
+import json
+import time
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadspeed.operators import messages
+from roadspeed.schemas import LOG_RECORDS
+from roadspeed.session import written_once
 from roadspeed.sources.tables import read_written
 
 AVAILABLE_NOW = "available_now"
@@ -31,36 +36,94 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def unwritten(df: DataFrame, path: str, schema, batch_id: int, key: str, format: str = "parquet",
-              options: dict | None = None) -> DataFrame:
-    """Rows of a micro-batch whose ``key`` no earlier batch has written to ``path``.
+def producer_of(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a job's checkpoint.
 
-    Input that lands again in another file thus adds nothing. Only the key range that
-    the batch covers is looked up, and the batch's own output from a broken run is not.
+    It stays the same across restarts, and a job that starts with another checkpoint has
+    another one, so what one run wrote is never taken for another run's output.
     """
-    written = read_written(df.sparkSession, path, schema, format, options)
-    if written is None:
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def unwritten(df: DataFrame, written: DataFrame | None, producer: str, batch_id: int, key: str,
+              span: tuple, written_key: str | None = None) -> DataFrame:
+    """Rows of a micro-batch whose ``key`` isn't in ``written`` yet.
+
+    Input that lands again in another file, or that a run with another checkpoint wrote,
+    thus adds nothing. Only keys in ``span`` (the batch's least and greatest) are looked
+    up, and the batch's own output from a broken run is not.
+    """
+    if written is None or span[0] is None:
         return df
-    low, high = df.agg(F.min(key), F.max(key)).first()
-    earlier = written.filter((F.col("batch") != batch_id) & F.col(key).between(low, high)).select(key).distinct()
+    own = (F.col("producer") == producer) & (F.col("batch") == batch_id)
+    found = F.col(written_key or key)
+    earlier = written.filter(~own & found.between(*span)).select(found.alias(key)).distinct()
     return df.join(earlier, key, "left_anti").select(df.columns)
 
 
+def span_of(df: DataFrame, key: str) -> tuple:
+    """The least and greatest ``key`` of a micro-batch."""
+    return tuple(df.agg(F.min(key), F.max(key)).first())
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=(), format: str = "parquet",
-                options: dict | None = None) -> None:
+                options: dict | None = None, producer: str | None = None) -> None:
     """Write one micro-batch so that replaying the batch replaces its own output.
 
     The batch id is the innermost partition column and only the partitions being
     written are replaced (dynamic overwrite), so earlier batches stay and a retried
     batch does not leave duplicates. Files appear only when the write commits. Outer
     partition columns (such as a date) come first, so readers that filter on them list
-    only the matching folders.
+    only the matching folders. Where several jobs write to one table, ``producer`` keeps
+    their batches apart.
     """
+    if producer:
+        df, partition_by = df.withColumn("producer", F.lit(producer)), (*partition_by, "producer")
     (df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, "batch").format(format).options(**(options or {})).save(path))
 
 
+def append_events(events: DataFrame, log: str, source: str, key: str, order: str, span: tuple, producer: str,
+                  batch_id: int, format: str = "parquet", options: dict | None = None) -> None:
+    """Encode the events of a micro-batch and append them to the event log, once each.
+
+    ``source`` and the column ``key`` name what an event was made from; events whose
+    source the log already has are left out. ``order`` ranks the events. A producer is a
+    partition of the log, with offsets that follow each other from 0. ``seq`` rises with
+    the time of appending, in microseconds; producers that append at the same moment may
+    share a value.
+    """
+    spark = events.sparkSession
+    written = read_written(spark, log, LOG_RECORDS, format, options)
+    same = None if written is None else written.filter(F.col("source") == source)
+    new = unwritten(events, same, producer, batch_id, key, span, "source_id")
+    ranked = new.repartitionByRange(order).sortWithinPartitions(order)
+    # Written once: a record keeps its place, and isn't encoded again for the counts below.
+    records = written_once(messages.encode_events(ranked, keep=(key,)).withColumn("at", F.monotonically_increasing_id()))
+    task = F.shiftright("at", 33)
+    before = F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    tasks = records.groupBy(task.alias("task")).agg(F.count("*").alias("n"))  # one row per task
+    tasks = tasks.select("task", F.coalesce(before, F.lit(0)).alias("before"))
+    place = F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)
+    first, now = _next_offset(written, producer, batch_id), time.time_ns() // 1000
+    rows = records.join(F.broadcast(tasks), task == F.col("task")).select(
+        (now + place).alias("seq"), F.lit(int(producer[:8], 16) & 0x7FFFFFFF).alias("partition"), (first + place).alias("offset"),
+        F.timestamp_micros(F.lit(now)).alias("log_time"), "value", F.lit(source).alias("source"), F.col(key).alias("source_id"))
+    write_batch(rows, log, batch_id, (), format, options, producer)
+
+
+def _next_offset(written: DataFrame | None, producer: str, batch_id: int) -> int:
+    """The offset after a producer's last record before ``batch_id``."""
+    if written is None or batch_id == 0:
+        return 0
+    own = written.filter((F.col("producer") == producer) & (F.col("batch") < batch_id))
+    # The batch before nearly always has records; only then is one folder enough.
+    last = own.filter(F.col("batch") == batch_id - 1).agg(F.max("offset")).first()[0]
+    last = own.agg(F.max("offset")).first()[0] if last is None else last
+    return 0 if last is None else last + 1
+
+
 def run_foreach_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
                       checkpoint: str, trigger: str, name: str | None = None,
                       wait: bool = True) -> StreamingQuery:
