@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadspeed.functions.timefmt import utc_date
-from roadspeed.operators import documents, lateness, messages, ordered, readings, windows
-from roadspeed.schemas import DOCUMENT_FILES, EVENT, INVALID_READINGS, LOG_RECORDS
+from roadspeed.operators import documents, lateness, messages, ordered, positions, readings, windows
+from roadspeed.operators.segments import sized_broadcast
+from roadspeed.schemas import DOCUMENT_FILES, EVENT, INVALID_READINGS, LOG_RECORDS, POSITION_RUNS
 from roadspeed.session import job_folder, prepare, written_once
 from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
                                        read_written, table_path)
-from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, append_events, check_on_error, producer_of,
-                                       run_foreach_batch, run_to_files, span_of, unwritten, write_batch)
+from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, append_events, batch_folder, check_on_error,
+                                       is_written, producer_of, run_foreach_batch, span_of, unwritten, write_once)
 
 LOG_KEEP = ("seq", "partition", "offset", "log_time")
 
@@ -192,31 +193,72 @@ def archive_log(spark: SparkSession, log_path: str, archive: str, checkpoint: st
     """Mirror the event log into a flat event table partitioned by event date.
 
     Streams the landed log and decodes every record once. Both outcomes go to one
-    exactly-once file sink partitioned by ``status`` and ``day``: ``status=ok`` holds
+    table partitioned by ``status`` and ``day``: ``status=ok`` holds
     the decoded events by event date, ``status=quarantine`` the undecodable records
-    with their failure kind. The sink's commit log and the checkpoint make reruns and
+    with their failure kind. Micro-batches appear whole and once, so reruns and
     restarts add nothing twice; ``on_error="fail"`` stops at the first undecodable
     record instead. Read it back with ``read_archive`` / ``read_archive_quarantine``,
-    or as a stream with ``archive_events_stream``. Log positions that the archive held
-    when the job started are not added again, whichever file they land in.
+    or as a stream with ``archive_events_stream``.
+
+    Log positions that an earlier micro-batch archived are not added again, whichever file
+    they land in, also by a job that starts with another checkpoint. A ledger beside the
+    archive names them in runs of offsets, so no archived event is read for that.
     """
     prepare(spark)
     check_on_error(on_error)
     stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"], max_files, log_format, log_options)
-    archived = read_written(spark, archive, ARCHIVE_SCHEMA)
-    if archived is not None:
-        stream = stream.join(archived.select("partition", "offset").distinct(), ["partition", "offset"], "left_anti")
-    decoded = messages.decode_messages(stream, LOG_KEEP)
+    ledger = f"{archive.rstrip('/')}_ledger"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        producer = producer_of(spark, checkpoint)
+        if not is_written(spark, archive, producer, batch_id):
+            write_once(_archive_rows(_unarchived(batch, archive), on_error), archive, producer, batch_id, ("status", "day"))
+        added = spark.read.schema(ARCHIVE_SCHEMA).parquet(batch_folder(archive, producer, batch_id))
+        found = added.select("partition", "offset", (F.col("status") == "ok").alias("decodes"))
+        write_once(positions.offset_runs(found), ledger, producer, batch_id)
+
+    return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
+
+
+def _unarchived(batch: DataFrame, archive: str) -> DataFrame:
+    """Log records whose positions the archive's ledger doesn't have."""
+    known = read_ledger(batch.sparkSession, archive)
+    if known is None:
+        return batch
+    known = sized_broadcast(written_once(positions.covered(known).withColumnRenamed("partition", "_partition")))
+    return batch.join(known, (F.col("partition") == F.col("_partition"))
+                      & F.col("offset").between(F.col("first_offset"), F.col("last_offset")), "left_anti")
+
+
+def _archive_rows(log: DataFrame, on_error: str) -> DataFrame:
+    decoded = messages.decode_messages(log, LOG_KEEP)
     if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("log record "), F.col("seq").cast("string"),
                                          F.lit(" rejected: "), F.col("reason")))
         decoded = decoded.filter(F.coalesce(F.when(F.col("reason").isNotNull(), failure),
                                             F.lit(True)))
-    rows = (decoded
+    return (decoded
             .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantine"))
             .withColumn("day", utc_date("timestamp")))
-    return run_to_files(rows, archive, checkpoint, trigger, partition_by=("status", "day"),
-                        wait=wait)
+
+
+def read_ledger(spark: SparkSession, archive: str) -> DataFrame | None:
+    """Runs of archived and quarantined offsets per log partition; None without a ledger."""
+    runs = read_written(spark, f"{archive.rstrip('/')}_ledger", POSITION_RUNS)
+    return None if runs is None else positions.joined_runs(runs)
+
+
+def log_position_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every position of the log as archived, quarantined or missing, in runs of offsets.
+
+    Brings the archive of ``archive_log_to_table`` up to date first.
+    """
+    folder = out or job_folder(spark, "archive_log", root)
+    archive_log(spark, table_path(root, "speed_log"), f"{folder}/archive", f"{folder}/checkpoint", AVAILABLE_NOW)
+    ledger = read_ledger(spark, f"{folder}/archive")
+    if ledger is None:
+        return spark.createDataFrame([], POSITION_RUNS).select(*positions.RUN_COLUMNS)
+    return positions.with_missing(ledger)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -274,7 +316,7 @@ def publish_readings(spark: SparkSession, readings_path: str, log: str, quaranti
         producer, span = producer_of(spark, checkpoint), span_of(batch, "seq")
         invalid = unwritten(readings.invalid_readings(batch), read_written(spark, quarantine, INVALID_READINGS),
                             producer, batch_id, "seq", span)
-        write_batch(invalid, quarantine, batch_id, producer=producer)
+        write_once(invalid, quarantine, producer, batch_id)
         append_events(readings.valid_readings(batch), log, "reading", "seq", "seq", span, producer, batch_id, log_format, log_options)
 
     return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)

@@ -20,7 +20,7 @@ from roadspeed.schemas import ADDED_RECORDS, DOCUMENT_FILES, LOG_RECORDS, REJECT
 from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_response_stream,
                                        read_table, read_written, spread, table_path)
 from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, append_events, check_on_error, fail_on_first,
-                                       producer_of, run_foreach_batch, span_of, unwritten, write_batch)
+                                       producer_of, run_foreach_batch, span_of, unwritten, write_once)
 
 
 # Landed responses are polled once a minute, so the continuous ingest fires as often.
@@ -157,7 +157,7 @@ def ingest_snapshots(spark: SparkSession, landing: str, locations: str, log: str
             if on_error == "fail":
                 fail_on_first(rejected, "snapshot", "snapshot_id")
             before = read_written(spark, quarantine, REJECTED_SNAPSHOTS)
-            write_batch(unwritten(rejected, before, producer, batch_id, "snapshot_id", span), quarantine, batch_id, producer=producer)
+            write_once(unwritten(rejected, before, producer, batch_id, "snapshot_id", span), quarantine, producer, batch_id)
             append_events(events, log, "snapshot", "snapshot_id", "order", span, producer, batch_id, log_format, log_options)
         finally:
             parsed.unpersist()

@@ -112,6 +112,16 @@ REJECTED_SNAPSHOTS = T.StructType([
     T.StructField("batch", T.LongType()),
 ])
 
+# What an archive holds of its log, in runs of offsets.
+POSITION_RUNS = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("first_offset", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
+
 # Log records of segments that the dimension gained later.
 ADDED_RECORDS = T.StructType([
     T.StructField("snapshot_id", T.LongType()),

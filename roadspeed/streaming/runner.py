@@ -67,23 +67,53 @@ def span_of(df: DataFrame, key: str) -> tuple:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=(), format: str = "parquet",
-                options: dict | None = None, producer: str | None = None) -> None:
+                options: dict | None = None) -> None:
     """Write one micro-batch so that replaying the batch replaces its own output.
 
     The batch id is the innermost partition column and only the partitions being
     written are replaced (dynamic overwrite), so earlier batches stay and a retried
     batch does not leave duplicates. Files appear only when the write commits. Outer
     partition columns (such as a date) come first, so readers that filter on them list
-    only the matching folders. Where several jobs write to one table, ``producer`` keeps
-    their batches apart.
+    only the matching folders. Only one job with one checkpoint may write to ``path``.
     """
-    if producer:
-        df, partition_by = df.withColumn("producer", F.lit(producer)), (*partition_by, "producer")
     (df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, "batch").format(format).options(**(options or {})).save(path))
 
 
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def batch_folder(path: str, producer: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/producer={producer}/batch={batch_id}"
+
+
+def is_written(spark: SparkSession, path: str, producer: str, batch_id: int) -> bool:
+    """Whether ``write_once`` has finished for this batch."""
+    files, folder = _file_system(spark, batch_folder(path, producer, batch_id))
+    return files.exists(folder)
+
+
+def write_once(df: DataFrame, path: str, producer: str, batch_id: int, partition_by=(), format: str = "parquet",
+               options: dict | None = None) -> None:
+    """Add a micro-batch to a table that several jobs, or runs with other checkpoints, share.
+
+    The batch is written aside and then renamed to a folder of its own, so readers see all
+    of it or nothing, and a replayed batch that was finished is left as it is.
+    """
+    spark = df.sparkSession
+    if is_written(spark, path, producer, batch_id):
+        return
+    aside = f"{path.rstrip('/')}/_unfinished/{producer}-{batch_id}"
+    df.write.mode("overwrite").partitionBy(*partition_by).format(format).options(**(options or {})).save(aside)
+    files, folder = _file_system(spark, batch_folder(path, producer, batch_id))
+    files.mkdirs(folder.getParent())
+    if not files.rename(_file_system(spark, aside)[1], folder):
+        raise OSError(f"can't rename {aside} to {folder.toString()}")
+
+
 def append_events(events: DataFrame, log: str, source: str, key: str, order: str, span: tuple, producer: str,
                   batch_id: int, format: str = "parquet", options: dict | None = None) -> None:
     """Encode the events of a micro-batch and append them to the event log, once each.
@@ -95,6 +125,8 @@ def append_events(events: DataFrame, log: str, source: str, key: str, order: str
     share a value.
     """
     spark = events.sparkSession
+    if is_written(spark, log, producer, batch_id):
+        return
     written = read_written(spark, log, LOG_RECORDS, format, options)
     same = None if written is None else written.filter(F.col("source") == source)
     new = unwritten(events, same, producer, batch_id, key, span, "source_id")
@@ -110,7 +142,7 @@ def append_events(events: DataFrame, log: str, source: str, key: str, order: str
     rows = records.join(F.broadcast(tasks), task == F.col("task")).select(
         (now + place).alias("seq"), F.lit(int(producer[:8], 16) & 0x7FFFFFFF).alias("partition"), (first + place).alias("offset"),
         F.timestamp_micros(F.lit(now)).alias("log_time"), "value", F.lit(source).alias("source"), F.col(key).alias("source_id"))
-    write_batch(rows, log, batch_id, (), format, options, producer)
+    write_once(rows, log, producer, batch_id, (), format, options)
 
 
 def _next_offset(written: DataFrame | None, producer: str, batch_id: int) -> int:
