@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspeed.functions.timefmt import parse_offset_time_ms, utc_date, utc_text
+from roadspeed.functions.timefmt import MS_PER_HOUR, parse_offset_time_ms, utc_date, utc_text
 from roadspeed.operators import documents, messages, readings, windows
 from roadspeed.schemas import MERGED_INDEX, ROLLED_INDEX
 from roadspeed.plans.log import log_window_documents
@@ -135,20 +135,23 @@ def table_of_record(spark: SparkSession, records: str) -> DataFrame | None:
     return rows.join(latest, ["date", "v"]).drop("v")
 
 
-def merge_into_index(spark: SparkSession, existing: DataFrame, new: DataFrame, records: str,
-                     first: bool) -> DataFrame:
-    """Merge ``new`` documents into ``existing`` ones and record the touched dates.
+def merge_into_index(spark: SparkSession, existing: DataFrame, new: DataFrame, records: str) -> DataFrame:
+    """Merge ``new`` documents into ``existing`` and recorded ones and record what changed.
 
     The table of record under ``records`` is partitioned by window-end ``date`` and
-    version ``v``; a merge writes a new version of only the dates its new documents
-    touch (all dates on the ``first`` merge), and readers take each date's latest
-    version. Merging the same new documents again yields the same rows.
+    version ``v``; a merge writes a new version of only the dates whose documents differ
+    from their latest one, and readers take each date's latest version. Merging the same
+    documents again writes nothing.
     """
-    if not first:
-        existing = existing.join(new.select("date").distinct(), "date", "left_semi")
-    merged = documents.upsert(existing, new, extra=("date",))
+    current = table_of_record(spark, records)
+    if current is not None:
+        existing = existing.unionByName(current.join(existing.select("id"), "id", "left_anti").select(existing.columns))
+    merged = written_once(documents.upsert(existing, new, extra=("date",)))
+    changed = _fingerprints(merged)
+    if current is not None:
+        changed = changed.join(_fingerprints(current), ["date", "n", "sum"], "left_anti")
     version = _latest_version(spark, records) + 1
-    (merged.withColumn("v", F.lit(version)).write.mode("append")
+    (merged.join(F.broadcast(changed.select("date")), "date").withColumn("v", F.lit(version)).write.mode("append")
      .partitionBy("date", "v").parquet(records))
     merged_table = table_of_record(spark, records)
     if merged_table is None:
@@ -156,6 +159,11 @@ def merge_into_index(spark: SparkSession, existing: DataFrame, new: DataFrame, r
     return merged_table.select(*MERGED_COLUMNS)
 
 
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    """One row per date that tells its documents from any others."""
+    return docs.groupBy("date").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*MERGED_COLUMNS).cast("decimal(38,0)")).alias("sum"))
+
+
 def _latest_version(spark: SparkSession, records: str) -> int:
     """Highest committed version under ``records`` (0 when there is none yet)."""
     return int(read_output(spark, records, MERGED_INDEX).agg(F.max("v")).first()[0] or 0)
@@ -164,33 +172,33 @@ def _latest_version(spark: SparkSession, records: str) -> int:
 def index_upsert_by_window(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge documents recomputed from the log into the index, one per (segment, window).
 
-    The first run starts from the stored documents (latest copy per id); later runs
-    start from the table of record they wrote, so repeating a merge changes nothing.
+    Every run takes the stored documents of that moment (latest copy per id), also those
+    stored since the last one; repeating a merge changes nothing.
     """
     prepare(spark)
     records = f"{out or job_folder(spark, 'index_upsert_by_window', root)}/records"
-    current = table_of_record(spark, records)
-    first = current is None
-    existing = _stored_as_documents(_stored(spark, root)) if first else current
     events = messages.decoded_events(read_table(spark, root, "speed_log"), ("seq",))
     new = written_once(log_window_documents(events, 5).withColumn("date", utc_date("end_ms")))
-    return merge_into_index(spark, existing, new, records, first)
+    return merge_into_index(spark, _stored_as_documents(_stored(spark, root)), new, records)
 
 
 def rollup_speed_index(spark: SparkSession, root: str, cutoff: str = "2026-03-09T00:00:00Z",
                        out: str | None = None) -> DataFrame:
     """Shrink the stored index: documents up to ``cutoff`` become one per segment and hour.
 
-    The result becomes the stored index of ``out``, which later runs start from; running
-    again changes nothing.
+    The result becomes the stored index of ``out``. Documents stored since the last run are
+    included; running again without any changes nothing. An hour of a segment whose
+    documents have been deleted from the folder since keeps what the index has.
     """
     prepare(spark)
-    path = f"{out or job_folder(spark, 'rollup_speed_index', root, cutoff)}/index"
+    path = f"{out or job_folder(spark, 'rollup_speed_index', root)}/index"
+    docs = documents.latest_documents(_stored(spark, root)).withColumn("docs", F.lit(1).cast("long"))
     rolled = read_written(spark, path, ROLLED_INDEX)
-    if rolled is None:
-        docs = documents.latest_documents(_stored(spark, root)).withColumn("docs", F.lit(1).cast("long"))
-    else:
-        docs = rolled.withColumn("window_end", F.timestamp_millis(parse_offset_time_ms(F.col("timestamp"))))
+    if rolled is not None:
+        hour = F.ceil(F.unix_millis("window_end") / MS_PER_HOUR)
+        before = (rolled.withColumn("window_end", F.timestamp_millis(parse_offset_time_ms(F.col("timestamp"))))
+                  .withColumn("hour", hour).join(docs.select("tmc_code", hour.alias("hour")).distinct(), ["tmc_code", "hour"], "left_anti"))
+        docs = docs.unionByName(before.select(docs.columns))
     # Written aside first: the stored index is replaced while it would be read.
     written_once(documents.hourly_before(docs, cutoff)).write.mode("overwrite").parquet(path)
     return read_output(spark, path, ROLLED_INDEX)
