@@ -112,6 +112,19 @@ REJECTED_SNAPSHOTS = T.StructType([
     T.StructField("batch", T.LongType()),
 ])
 
+# Stored documents as typed rows, with the cell they lie in.
+TYPED_DOCUMENTS = T.StructType([
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("indexed_at", T.TimestampType()),
+    T.StructField("tmc_code", T.IntegerType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("speed", T.DoubleType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("cell", T.StringType()),
+    T.StructField("date", T.DateType()),
+])
+
 # What an archive holds of its log, in runs of offsets.
 POSITION_RUNS = T.StructType([
     T.StructField("partition", T.IntegerType()),
