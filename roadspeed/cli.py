@@ -7,6 +7,9 @@
     python -m roadspeed publish --readings R --log G --quarantine Q --checkpoint C
     python -m roadspeed backfill --log G --out O [--window 5]
 
+``aggregate`` and ``archive`` read the log from a message broker instead with
+``--log-format kafka --log-option subscribe=speeds --log-option kafka.bootstrap.servers=...``.
+
 ``--trigger available_now`` processes what has landed and exits; any other value is a
 processing-time interval and the job runs until stopped.
 """
@@ -25,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     def job(name, help_text, *paths, trigger="60 seconds"):
         p = jobs.add_parser(name, help=help_text)
         for path in paths:
-            p.add_argument(f"--{path}", required=True)
+            p.add_argument(f"--{path}", required=path != "log" or name not in ("aggregate", "archive"))
         p.add_argument("--trigger", default=trigger)
         p.add_argument("--master", default=None)
         return p
@@ -40,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     archive = job("archive", "event log into a day-partitioned event table",
                   "log", "archive", "checkpoint")
     archive.add_argument("--on-error", default="quarantine", choices=("quarantine", "fail"))
+    for reader in (aggregate, archive):
+        reader.add_argument("--log-format", default="parquet")
+        reader.add_argument("--log-option", action="append", default=[], metavar="NAME=VALUE")
     job("publish", "landed readings into the event log",
         "readings", "log", "quarantine", "checkpoint")
     backfill = job("backfill", "documents rebuilt from an archived log under the late rule",
@@ -48,6 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _options(args) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in args.log_option)
+
+
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(args.master, app_name=f"roadspeed-{args.job}")
@@ -59,10 +69,12 @@ def main(argv=None) -> None:
                                              box=args.bbox, on_error=args.on_error)
     elif args.job == "aggregate":
         started = jobs.aggregate_log(spark, args.log, args.documents, args.archive,
-                                     args.checkpoint, minutes=args.window, trigger=args.trigger)
+                                     args.checkpoint, minutes=args.window, trigger=args.trigger,
+                                     log_format=args.log_format, log_options=_options(args))
     elif args.job == "archive":
         started = log.archive_log(spark, args.log, args.archive, args.checkpoint,
-                                  args.trigger, on_error=args.on_error)
+                                  args.trigger, on_error=args.on_error, log_format=args.log_format,
+                                  log_options=_options(args))
     elif args.job == "publish":
         started = log.publish_readings(spark, args.readings, args.log, args.quarantine,
                                        args.checkpoint, args.trigger)

@@ -18,7 +18,7 @@ from roadspeed.operators import documents, lateness, messages, ordered, position
 from roadspeed.operators.segments import sized_broadcast
 from roadspeed.schemas import DOCUMENT_FILES, EVENT, INVALID_READINGS, LOG_RECORDS, POSITION_RUNS
 from roadspeed.session import job_folder, prepare, written_once
-from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table,
+from roadspeed.sources.tables import (TABLE_SCHEMAS, read_log_stream, read_output, read_path_stream, read_table,
                                        read_written, table_path)
 from roadspeed.streaming.runner import (AVAILABLE_NOW, BATCH_FILES, append_events, batch_folder, check_on_error,
                                        is_written, producer_of, run_foreach_batch, span_of, unwritten, write_once)
@@ -187,7 +187,7 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 
 
-def archive_log(spark: SparkSession, log_path: str, archive: str, checkpoint: str,
+def archive_log(spark: SparkSession, log_path: str | None, archive: str, checkpoint: str,
                 trigger: str = AVAILABLE_NOW, wait: bool = True, on_error: str = "quarantine",
                 log_format: str = "parquet", log_options: dict | None = None, max_files: int = BATCH_FILES):
     """Mirror the event log into a flat event table partitioned by event date.
@@ -200,13 +200,17 @@ def archive_log(spark: SparkSession, log_path: str, archive: str, checkpoint: st
     record instead. Read it back with ``read_archive`` / ``read_archive_quarantine``,
     or as a stream with ``archive_events_stream``.
 
+    ``log_format`` may also name a message broker's source, such as ``kafka``, with what it
+    needs in ``log_options``; ``log_path`` is None then. The checkpoint keeps the position in
+    each log partition.
+
     Log positions that an earlier micro-batch archived are not added again, whichever file
     they land in, also by a job that starts with another checkpoint. A ledger beside the
     archive names them in runs of offsets, so no archived event is read for that.
     """
     prepare(spark)
     check_on_error(on_error)
-    stream = read_path_stream(spark, log_path, TABLE_SCHEMAS["speed_log"], max_files, log_format, log_options)
+    stream = read_log_stream(spark, log_path, max_files, log_format, log_options)
     ledger = f"{archive.rstrip('/')}_ledger"
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -86,6 +86,24 @@ def read_path_stream(spark: SparkSession, path: str, schema, max_files_per_trigg
     return reader.format(format).options(**(options or {})).load(stream_path(path))
 
 
+#: Formats that are files below a path; any other is a source with options of its own.
+FILE_FORMATS = ("parquet", "orc", "json", "avro")
+
+
+def read_log_stream(spark: SparkSession, path: str | None, max_files_per_trigger: int | None = None,
+                    format: str = "parquet", options: dict | None = None) -> DataFrame:
+    """The event log as a stream, from files or from a message broker.
+
+    A broker's source gets neither a schema nor a path. It must supply ``partition``,
+    ``offset``, ``timestamp`` (of appending) and ``value``, as Spark's Kafka source does;
+    its messages have no ``seq``.
+    """
+    if format in FILE_FORMATS:
+        return read_path_stream(spark, path, schemas.SPEED_LOG, max_files_per_trigger, format, options)
+    messages = spark.readStream.format(format).options(**(options or {})).load()
+    return messages.select(F.lit(None).cast("long").alias("seq"), "partition", "offset", F.col("timestamp").alias("log_time"), "value")
+
+
 def read_response_stream(spark: SparkSession, folder: str, id_pattern: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of raw responses, one file each, as a stream of snapshots.

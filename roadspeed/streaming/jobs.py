@@ -23,7 +23,7 @@ from roadspeed.plans.snapshots import ingest_snapshots
 from roadspeed.plans.readings import CLOSED_WINDOW_SPEEDS_SQL, DISTINCT_READINGS_SQL
 from roadspeed.session import job_folder, prepare
 from roadspeed.schemas import DOCUMENT_FILES, FIRST_READINGS, LOG_RECORDS, STORED_DOCUMENTS
-from roadspeed.sources.tables import (TABLE_SCHEMAS, read_output, read_path_stream, read_table_stream,
+from roadspeed.sources.tables import (FILE_FORMATS, TABLE_SCHEMAS, read_output, read_path_stream, read_table_stream,
                                        read_written, table_path)
 from roadspeed.streaming.runner import AVAILABLE_NOW, BATCH_FILES, run_foreach_batch, run_to_files, write_batch
 
@@ -82,14 +82,19 @@ def readings_stream_windows(spark: SparkSession, root: str, minutes: int = 5,
 
 def aggregate_archive(spark: SparkSession, archive: str, out: str, checkpoint: str,
                       minutes: int = 5, delay: str = "60 seconds",
-                      trigger: str = "60 seconds", wait: bool = True):
+                      trigger: str = "60 seconds", wait: bool = True, by_position: bool = False):
     """Stream an archive's decoded events into speed documents of closed windows.
 
+    ``by_position`` takes a window's location from the event appended first, ties by log
+    partition and offset, instead of the lowest ``seq``, which a broker's messages lack.
+
     Documents (ids ``<code>-<end ms>``) are appended to ``out`` by window-end date
     once the watermark has closed their window; nothing is decoded again.
     """
     prepare(spark)
     events = archive_events_stream(spark, archive)
+    if by_position:
+        events = events.withColumn("seq", F.struct("log_time", "partition", "offset"))
     docs = (documents.to_documents(stream_window_speeds(events, minutes, delay))
             .withColumn("date", utc_date("end_ms")))
     return run_to_files(docs, out, checkpoint, trigger, partition_by=("date",), wait=wait)
@@ -101,20 +106,22 @@ def _make_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
-def aggregate_log(spark: SparkSession, log_path: str, out: str, archive: str,
+def aggregate_log(spark: SparkSession, log_path: str | None, out: str, archive: str,
                   checkpoint: str, minutes: int = 5, delay: str = "60 seconds",
-                  trigger: str = "60 seconds", wait: bool = True, max_files: int | None = None):
+                  trigger: str = "60 seconds", wait: bool = True, max_files: int | None = None,
+                  log_format: str = "parquet", log_options: dict | None = None):
     """Stream the event log into speed documents of closed windows.
 
     Two chained exactly-once streams: the archive decodes each record once and
     quarantines undecodable ones; the window aggregation reads the archive's
-    committed events. Returns the (archive, documents) queries.
+    committed events. ``log_format`` and ``log_options`` are those of ``archive_log``, so the
+    log may be a message broker's. Returns the (archive, documents) queries.
     """
     _make_folder(spark, archive)
     archived = archive_log(spark, log_path, archive, f"{checkpoint}/archive", trigger,
-                           wait=wait, max_files=max_files)
+                           wait=wait, max_files=max_files, log_format=log_format, log_options=log_options)
     result = aggregate_archive(spark, archive, out, f"{checkpoint}/documents", minutes, delay,
-                               trigger, wait=wait)
+                               trigger, wait=wait, by_position=log_format not in FILE_FORMATS)
     return archived, result
 
 
