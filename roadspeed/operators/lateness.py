@@ -57,14 +57,17 @@ def with_prior_max(events: DataFrame, order: str = "seq", value: str = "timestam
 
 
 def mark_late(events: DataFrame, minutes: int = 5, delay_ms: int = 60_000,
-              order: str = "seq") -> DataFrame:
-    """Add ``window_end_ms`` and ``late`` to every event under the live job's rule."""
+              order: str = "seq", before: int | None = None) -> DataFrame:
+    """Add ``window_end_ms`` and ``late`` to every event under the live job's rule.
+
+    ``before`` is the highest event time that came before all of ``events``.
+    """
     minutes = check_minutes(minutes)
     end = window_end_ms("timestamp", minutes)
     return (with_prior_max(events, order=order)
             .withColumn("window_end_ms", end)
             .withColumn("late", F.coalesce(
-                (F.col("window_end_ms") - 1) <= (F.col("prior_max") - F.lit(delay_ms)),
+                (F.col("window_end_ms") - 1) <= (F.greatest("prior_max", F.lit(before).cast("long")) - F.lit(delay_ms)),
                 F.lit(False)))
             .drop("prior_max"))
 

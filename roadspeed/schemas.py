@@ -125,6 +125,23 @@ TYPED_DOCUMENTS = T.StructType([
     T.StructField("date", T.DateType()),
 ])
 
+# What a micro-batch adds to its windows: readings in time and late ones.
+WINDOW_SUMS = T.StructType([
+    T.StructField("tmc_code", T.IntegerType()),
+    T.StructField("end_ms", T.LongType()),
+    T.StructField("kept_sum", T.DoubleType()),
+    T.StructField("kept", T.LongType()),
+    T.StructField("late_sum", T.DoubleType()),
+    T.StructField("late", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("newest", T.LongType()),
+    T.StructField("producer", T.StringType()),
+    T.StructField("batch", T.LongType()),
+    T.StructField("day", T.DateType()),
+])
+
 # What an archive holds of its log, in runs of offsets.
 POSITION_RUNS = T.StructType([
     T.StructField("partition", T.IntegerType()),

@@ -5,10 +5,10 @@ import pytest
 from compare import diff, duck
 from conftest import data_dir
 from roadspeed.plans import areas, index, log, readings, snapshots
-from roadspeed.streaming import jobs
+from roadspeed.streaming import corrections, jobs
 
 CASES = [
-    (mod, name) for mod in (readings, log, index, areas, snapshots, jobs)
+    (mod, name) for mod in (readings, log, index, areas, snapshots, jobs, corrections)
     for name in dir(mod) if name.endswith("_SQL") and callable(getattr(mod, name[:-4].lower(), None))
 ]
 
