@@ -36,6 +36,14 @@ from roadspeed.llm.common import cut_lineage, sized, slices
 FIT_ROWS, FIT_CHARS = 4_000, 20_000
 #: Rows that a language has in the fit on average, if it has so many, however rare it is.
 LEAST_ROWS = 50
+#: The two-letter language codes of ISO 639-1.
+LANGUAGE_CODES = """
+aa ab ae af ak am an ar as av ay az ba be bg bh bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et eu
+fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk kl km kn
+ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny oc oj om or os
+pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk tl tn to tr ts tt tw
+ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+"""
 #: Trigrams are hashed into this many cells.
 CELLS = 1 << 15
 #: Neighbouring trigrams overlap, so a text counts as this share of its trigrams.
@@ -97,11 +105,21 @@ class TrigramModel:
         return totals, numbers
 
 
+def known_code(declared: Column) -> Column:
+    """The two-letter code that a declaration such as ``en`` or ``en-US`` begins with, or null.
+
+    Web pages declare much else, which would only become more languages to tell apart.
+    """
+    code = F.regexp_extract(F.lower(declared), "^([a-z]{2})(?:[-_].*)?$", 1)
+    return F.when(code.isin(LANGUAGE_CODES.split()), code)
+
+
 def fit_model(docs: DataFrame, text: Column, declared: Column) -> TrigramModel:
     """Fit on about ``FIT_ROWS`` rows with a declared language, drawn from all of them.
 
     Tables are often sorted by language or source, so the first rows wouldn't do. Every
-    declared language is drawn from by itself, so that a rare one is known too.
+    declared language is drawn from by itself, so that a rare one is known too. The rows
+    drawn are bounded if declarations are; see ``known_code``.
     """
     labelled = docs.select(text.alias("t"), declared.alias("d")).where("t is not null and d is not null")
     counts = {r.d: r["count"] for r in labelled.groupBy("d").count().collect()}  # one row per language

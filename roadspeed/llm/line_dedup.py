@@ -36,7 +36,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspeed.llm.common import cut_lineage, new_folder, shuffle_partitions, sized, slices
@@ -46,6 +46,8 @@ MIN_WORDS, MIN_PART_WORDS = 8, 20
 COMMON = 10_000
 #: Bits of the map of repeated hashes; a multiple of 64.
 MARKS = 1 << 26
+#: Rows of the table of changed documents, which is broadcast; each holds 64 bits.
+ID_CELLS = 1 << 18
 #: Bits of ``edges``: the part starts its line, the part ends it.
 STARTS, ENDS = 1, 2
 #: Marks that end a sentence before a space, and those that do without one.
@@ -267,8 +269,8 @@ def without_repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_par
     Adds ``repeats``: null where nothing was deleted, else the ``blocks`` and
     ``partners`` of ``repeated_blocks`` (an input column of that name is replaced).
     """
-    repeats = repeated_blocks(docs, min_words, min_part_words).select(
-        F.col("doc_id").alias("__repeats_of"), F.struct("blocks", "partners").alias("repeats"))
+    repeats = cut_lineage(repeated_blocks(docs, min_words, min_part_words).select(
+        F.col("doc_id").alias("__repeats_of"), F.struct("blocks", "partners").alias("repeats")))
     # What stays: the text before the first block, between blocks, and after the last.
     blocks, whole = F.col("repeats.blocks"), F.col("text")
     starts = F.concat(F.array(F.lit(0)), F.transform(blocks, lambda b: b["end"]))
@@ -276,5 +278,26 @@ def without_repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_par
     stay = F.zip_with(starts, ends, lambda s, e: F.substr(whole, s + 1, e - s))
     text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.rtrim(F.array_join(stay, ""), F.lit("\n")))
     kept = docs.drop("repeats")
-    return (kept.join(repeats, kept["doc_id"] == repeats["__repeats_of"], "left").drop("__repeats_of")
-            .withColumn("text", text))
+    changed = _marked(kept, repeats.select("__repeats_of"))
+    same = changed.where("not __marked").withColumn("repeats", F.lit(None).cast(repeats.schema["repeats"].dataType))
+    found = changed.where("__marked").join(repeats, F.col("doc_id") == F.col("__repeats_of"), "left").withColumn("text", text)
+    return same.select(*kept.columns, "repeats").unionByName(found.select(*kept.columns, "repeats"))
+
+
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``__marked``: true for all whose ``doc_id`` is in ``ids``, and few others.
+
+    The others then needn't be shuffled to find that out. A table of bits by hashed id, of at
+    most ``ID_CELLS`` rows, tells them apart; if there are too many ids for it, more documents
+    are marked than need be.
+    """
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(64 * ID_CELLS))
+
+    def mask(column: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (bit(column) % 64).cast("int"))
+
+    bits = (ids.select(F.floor(bit("__repeats_of") / 64).alias("__cell"), mask("__repeats_of").alias("__bit"))
+            .groupBy("__cell").agg(F.bit_or("__bit").alias("__bits")))
+    return (docs.withColumn("__cell", F.floor(bit("doc_id") / 64)).join(F.broadcast(bits), "__cell", "left")
+            .withColumn("__marked", F.coalesce(F.col("__bits").bitwiseAND(mask("doc_id")) != 0, F.lit(False))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadspeed.llm import (alignment, language, line_dedup, mixing, packing, pii, search, simhash, substring_dedup,
                            vector_dedup, warc, whitening)
-from roadspeed.llm.common import new_folder
+from roadspeed.llm.common import cut_lineage, new_folder
 
 SEQUENCE_TOKENS = 2048
 
@@ -57,15 +57,15 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, from its text, its declared language and its source."""
     return language.identify_languages(_read(spark, folder, "documents"), "doc_id", F.col("text"),
-                                       declared=F.col("lang"), host=F.col("source"))
+                                       declared=language.known_code(F.col("lang")), host=F.col("source"))
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each web page, from its text, markup, host and address suffix."""
     host = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]{0,1000}?\slang\s*=\s*[\"']?([A-Za-z]{2,8})", 1))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z]{2,8})", 1))
     text = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>", " "), r"<[^>]*>", " ")
-    return language.identify_languages(_read(spark, folder, "pages"), "page_id", text, declared=F.nullif(declared, F.lit("")),
+    return language.identify_languages(_read(spark, folder, "pages"), "page_id", text, declared=language.known_code(declared),
                                        host=F.nullif(host, F.lit("")), suffix=F.nullif(F.regexp_extract(host, r"\.([A-Za-z]+)$", 1), F.lit("")))
 
 
@@ -98,11 +98,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages to web archives, read these back, and list what they hold."""
+    """Write all pages to web archives, read these back, and list what they hold.
+
+    Damaged parts that the reader skips are listed in the folder ``gaps`` beside the archives.
+    """
     path = new_folder(spark, "archives")
-    warc.write_archives(_read(spark, folder, "pages"), path)
+    warc.write_archives(_read(spark, folder, "pages"), f"{path}/files")
+    return _archived(spark, f"{path}/files", f"{path}/gaps")
+
+
+def _archived(spark: SparkSession, path: str, gaps: str) -> DataFrame:
     number = r"<urn:page:(-?[0-9]+)>"
-    return warc.read_archives(spark, path).where("error is null").select(
+    found = cut_lineage(warc.read_archives(spark, path).drop("payload"))
+    found.where("error is not null").select("file", "offset", "length", "error").write.parquet(gaps)
+    return found.where("error is null").select(
         F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"), "payload_digest", F.col("type").alias("record_type"),
         F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"))

@@ -29,8 +29,8 @@ FAR = "timestamp'9999-01-01 00:00:00'"
 
 
 def normal_pattern(pattern: Column) -> Column:
-    """Lower-case domain without ``www.``, with the path if there is one."""
-    plain = F.regexp_replace(F.trim(pattern), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[wW]{3}\.)?", "")
+    """Lower-case domain without ``www.``, with the path if there is one (``www.com`` stays)."""
+    plain = F.regexp_replace(F.trim(pattern), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[wW]{3}\.(?=[^./]+\.[^./]))?", "")
     domain = F.lower(F.rtrim(F.substring_index(plain, "/", 1), F.lit(".")))
     return F.rtrim(F.concat(domain, F.regexp_extract(plain, "(/.*)$", 1)), F.lit("/"))
 
@@ -55,7 +55,8 @@ def lookup_keys(url: Column, most_labels: int, most_steps: int) -> Column:
     Patterns have at most ``most_labels`` in their domain and ``most_steps`` in all
     between slashes, so longer ones needn't be looked up.
     """
-    address = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?([^?#]*)"
+    address = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)(?::[0-9]*)?([^?#]*)"
+    # A bracketed IPv6 address has no dots, so it is one label.
     host = F.rtrim(F.lower(F.regexp_extract(url, address, 1)), F.lit("."))
     labels, steps = F.split(host, r"\."), F.split(F.rtrim(F.regexp_extract(url, address, 2), F.lit("/")), "/")
     suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels))),

@@ -229,3 +229,20 @@ def test_language_model_is_fitted_on_all_parts_of_a_sorted_table(spark, monkeypa
     monkeypatch.setattr(language, "FIT_ROWS", 100)
     docs = spark.range(0, 4000, 1, 8).select(F.lit("some text").alias("t"), F.floor(F.col("id") / 1000).cast("string").alias("d"))
     assert language.fit_model(docs, F.col("t"), F.col("d")).languages == ["0", "1", "2", "3"]
+
+
+def test_junk_declarations_are_no_languages(spark):
+    rows = [(i, prose(i, 30), ("en-US", "de", f"junk{i}", "{{lang}}")[i % 4]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_model(docs, F.col("text"), language.known_code(F.col("lang"))).languages == ["de", "en"]
+
+
+def test_changed_documents_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "ID_CELLS", 1)  # most documents share a bit with a changed one
+    lines = [f"this is line number {i} of a text that other documents repeat word for word" for i in range(60)]
+    docs = table(spark, [(i, "\n".join([prose(i, 20), *(lines[:5] if i % 3 == 0 else [])])) for i in range(300)], "repeats")
+    found = {r.doc_id: r for r in line_dedup.without_repeated_blocks(docs).collect()}
+    assert len(found) == 300
+    for i, row in found.items():
+        assert (row.repeats is not None) == (i % 3 == 0 and i > 0)
+        assert (lines[0] in row.text) == (i == 0)

@@ -164,3 +164,26 @@ def test_address_lists(spark):
     assert found.count() == 12 and found.where("blocked != (want = 1)").count() == 0
     assert url_filter.judge_captures(captures.limit(0), entries).count() == 0
     assert url_filter.judge_captures(captures, entries.limit(0)).where("blocked").count() == 0
+
+
+def test_gaps_of_archives_are_listed(spark, tmp_path):
+    from roadspeed.llm import queries
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", f"<p>page {i}</p>" * 50) for i in range(6)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "files"))
+    assert queries._archived(spark, str(tmp_path / "files"), str(tmp_path / "none")).count() == 6
+    [file] = glob.glob(str(tmp_path / "files" / "part-*"))
+    data = bytearray(open(file, "rb").read())
+    data[len(data) // 2:len(data) // 2 + 20] = bytes(20)  # damaged on purpose
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "archive").write_bytes(data)
+    assert 0 < queries._archived(spark, str(tmp_path / "damaged"), str(tmp_path / "gaps")).count() < 6
+    assert spark.read.parquet(str(tmp_path / "gaps")).count() > 0
+
+
+def test_top_level_domains_and_ip_addresses(spark):
+    entries = spark.createDataFrame([("www.com", "a"), ("www.bad.example", "b"), ("[2001:db8::1]", "c")], "pattern string, category string")
+    entries = entries.selectExpr("*", "timestamp'2020-01-01' as changed_at", "true as listed")
+    urls = ["https://news.example.com/a", "http://www.com/", "http://bad.example/x", "http://[2001:db8::1]:80/x"]
+    captures = spark.createDataFrame([(u,) for u in urls], "url string").selectExpr("url", "timestamp'2021-01-01' as fetched_at")
+    found = {r.url: r.blocked for r in url_filter.judge_captures(captures, entries).collect()}
+    assert [found[u] for u in urls] == [False, True, True, True]
