@@ -15,25 +15,25 @@ from roadspeed.llm.queries import SEQUENCE_TOKENS, default_tokenizer
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` of each row's own, since several rows may share a ``doc_id``.
+    """``docs`` with a ``__row_key`` of each row's own, since several rows may share a ``doc_id``.
 
     Written once, so that a row has the same key whenever it is read.
     """
     path = new_folder(docs.sparkSession, "numbered")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    docs.withColumn("__row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` without those whose ``row_key`` is in ``keys``, which move if they are few."""
-    return rows.join(sized(cut_lineage(keys)), "row_key", "left_anti").drop("row_key")
+    """``rows`` without those whose ``__row_key`` is in ``keys``, which move if they are few."""
+    return rows.join(sized(cut_lineage(keys)), "__row_key", "left_anti").drop("__row_key")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: no letters, or no language that stands out."""
     rows = _numbered(docs)
-    found = language.identify_languages(rows, "row_key", F.col("text"), declared=F.col("lang"), host=F.col("source"))
-    return _without(rows, found.where("not accepted").select("row_key"))
+    found = language.identify_languages(rows, "__row_key", F.col("text"), declared=language.known_code(F.col("lang")), host=F.col("source"))
+    return _without(rows, found.where("not accepted").select("__row_key"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +47,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies."""
     rows = _numbered(docs)
-    found = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), words=3, radius=3)
-    found = cut_lineage(found.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key"))
-    kept = (found.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("kept"), F.count("*").alias("size"))
-            .where("size > 1").select("component_id", F.col("kept.row_key").alias("kept")))
-    return _without(rows, found.join(sized(cut_lineage(kept)), "component_id").where("row_key != kept").select("row_key"))
+    found = simhash.near_duplicates(rows.select(F.col("__row_key").alias("doc_id"), "text"), words=3, radius=3)
+    found = cut_lineage(found.select(F.col("doc_id").alias("__row_key"), "component_id").join(rows.select("__row_key", "doc_id"), "__row_key"))
+    kept = (found.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row_key")).alias("kept"), F.count("*").alias("size"))
+            .where("size > 1").select("component_id", F.col("kept.__row_key").alias("kept")))
+    return _without(rows, found.join(sized(cut_lineage(kept)), "component_id").where("__row_key != kept").select("__row_key"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
