@@ -10,6 +10,8 @@ shuffle key is (segment, window), which spreads even a hot segment over many tas
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +103,29 @@ def speed_tiles(windows: DataFrame, precision: int = 6) -> DataFrame:
                  F.avg("lon").alias("lon"), F.count_distinct("tmc_code").alias("segments")))
 
 
+def tile_sums(windows: DataFrame, precision: int = 7) -> DataFrame:
+    """Per geohash cell: sums from which the tiles of this and every coarser level follow."""
+    return (windows.groupBy(geohash("lat", "lon", precision).alias("cell"))
+            .agg(F.count("*").alias("windows"), F.sum("n").alias("readings"), *(F.sum(c).alias(c) for c in ("speed", "lat", "lon"))))
+
+
+def tile_pyramid(sums: DataFrame, precision: int = 7) -> DataFrame:
+    """Tiles of all zoom levels, each summed from the next finer one.
+
+    ``sums`` are those of ``tile_sums`` at ``precision``. A tile's speed is the unweighted
+    mean of its windows' speeds, as in ``speed_tiles``.
+    """
+    levels = []
+    for level in range(precision, 0, -1):
+        if level < precision:
+            sums = (sums.groupBy(F.substring("cell", 1, level).alias("cell"))
+                    .agg(*(F.sum(c).alias(c) for c in ("windows", "readings", "speed", "lat", "lon"))))
+        means = [(F.col(c) / F.col("windows")).alias(c) for c in ("lat", "lon")]
+        levels.append(sums.select(F.lit(level).alias("precision"), "cell", (F.col("speed") / F.col("windows")).alias("speed"),
+                                  "windows", "readings", *means))
+    return reduce(DataFrame.unionByName, levels)
+
+
 def tile_window_series(windows: DataFrame, precision: int = 5, minutes: int = 5) -> DataFrame:
     """Hourly geohash tiles for a time-lapse map: mean window speed per cell and hour."""
     start = F.unix_millis("window_end") - minutes * 60_000

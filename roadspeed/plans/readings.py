@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from roadspeed.functions.timefmt import MS_PER_HOUR, utc_date
 from roadspeed.operators import dedup, lateness, readings, segments, windows
-from roadspeed.session import job_folder, prepare
-from roadspeed.sources.tables import read_table
+from roadspeed.schemas import TILES
+from roadspeed.session import job_folder, prepare, written_once
+from roadspeed.sources.tables import read_output, read_table
 
 DEFAULT_BOX = "51.05,6.90;50.95,7.10"
 
@@ -232,6 +233,19 @@ def speed_tiles(spark: SparkSession, root: str, precision: int = 6) -> DataFrame
     return windows.speed_tiles(windows.window_speeds(_valid(spark, root), 5), precision)
 
 
+MAP_TILE_PYRAMID_SQL = f"WITH w AS ({SEGMENT_WINDOW_SPEEDS_SQL}) " + " UNION ALL ".join(
+    f"""SELECT {level} AS precision, {_geohash_sql('lat', 'lon', level)} AS cell, avg(speed) AS speed, count(*) AS windows,
+       sum(n) AS readings, avg(lat) AS lat, avg(lon) AS lon FROM w GROUP BY 2""" for level in range(1, 8))
+
+
+def map_tile_pyramid(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Speed tiles of all zoom levels, written as a table partitioned by level."""
+    path = f"{out or job_folder(spark, 'map_tile_pyramid', root)}/tiles"
+    finest = written_once(windows.tile_sums(windows.window_speeds(_valid(spark, root), 5)))
+    windows.tile_pyramid(finest).write.mode("overwrite").partitionBy("precision").parquet(path)
+    return read_output(spark, path, TILES).select(TILES.names)
+
+
 TILE_WINDOW_SERIES_SQL = f"""
 WITH w AS ({SEGMENT_WINDOW_SPEEDS_SQL})
 SELECT {_geohash_sql('lat', 'lon', 5)} AS cell, date_trunc('hour', window_end - INTERVAL 5 MINUTE) AS hour,

@@ -142,6 +142,26 @@ WINDOW_SUMS = T.StructType([
     T.StructField("day", T.DateType()),
 ])
 
+# Map tiles of all zoom levels.
+TILES = T.StructType([
+    T.StructField("precision", T.IntegerType()),
+    T.StructField("cell", T.StringType()),
+    T.StructField("speed", T.DoubleType()),
+    T.StructField("windows", T.LongType()),
+    T.StructField("readings", T.LongType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+])
+
+# Arrival delays of the readings that a micro-batch brought for a day.
+DELAY_SKETCHES = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("sketch", T.BinaryType()),
+    T.StructField("producer", T.StringType()),
+    T.StructField("batch", T.LongType()),
+])
+
 # What an archive holds of its log, in runs of offsets.
 POSITION_RUNS = T.StructType([
     T.StructField("partition", T.IntegerType()),
