@@ -5,10 +5,11 @@ miss what is written unusually: a phone number whose second mention lacks the co
 code, or two card numbers with only a space between them. A conditional random field
 labels those. Its nodes are the words with a digit or an at sign. Words that follow each
 other share a potential, and so do distant words that are the same once punctuation is
-set aside; these skip links carry a label from one mention to the next. Loopy message
+set aside, or numbers with the same last digits; these skip links carry a label from one
+mention to the next. Loopy message
 passing spreads the labels over a document, with the words of pattern matches held
 fixed. The weights are fitted by pseudo-likelihood on a bounded sample of documents,
-labelled by the patterns.
+labelled by the patterns, with the prior belief that similar words share their label.
 
 Pattern matches are always kept as they are. A word labelled by the field becomes a
 span of its own or joins its neighbours' span, never overlapping a pattern match.
@@ -36,6 +37,14 @@ FIT_DOCS, FIT_CHARS = 2_000, 20_000
 #: Least probability of a label for a span beyond the patterns.
 LEAST = 0.9
 
+#: Numbers are similar if they end with the same digits, as many as this if they have them.
+ENDING = 7
+
+#: Log-potential that two similar words have one label, before any data is seen, and how
+#: strongly that holds against the data. Few documents repeat a number in another form, so a
+#: sample alone would not teach it.
+AGREEMENT, SKIP_DECAY = 8.0, 0.01
+
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -103,7 +112,7 @@ class Graph:
     looks: np.ndarray
     labels: np.ndarray  # of pattern matches: kind number + 1, else 0
     chain: np.ndarray  # pairs of neighbours
-    skip: np.ndarray  # pairs of equal words
+    skip: np.ndarray  # pairs of equal or similar words
 
     @classmethod
     def of(cls, text: str, known: list[tuple[int, int, int]]) -> Graph | None:
@@ -120,7 +129,7 @@ class Graph:
             if before == number - 1 and node:
                 chain.append((node - 1, node))
             before = number
-            same = word.lower() if "@" in word or any(c.isalpha() for c in word) else _digits(word)
+            same = word.lower() if "@" in word or any(c.isalpha() for c in word) else _digits(word)[-ENDING:]
             if len(same) >= 4:
                 if same in last:
                     skip.append((last[same], node))
@@ -155,11 +164,15 @@ class SkipChain:
         one = np.eye(n)[labels]
         # A word that looks like a find but is in no match may be one that the patterns missed.
         sure = (labels > 0) | ~looks[:, [7, 10, 11]].any(axis=1)
+        # So may one that is similar to a find: from it, skip links would learn to have no effect.
+        a, b = pairs["skip"].T
+        sure[a[(labels[a] == 0) & (labels[b] > 0)]] = sure[b[(labels[b] == 0) & (labels[a] > 0)]] = False
         near = {k: (np.zeros_like(one), np.zeros_like(one)) for k in pairs}
         for k, p in pairs.items():
             np.add.at(near[k][0], p[:, 1], one[p[:, 0]])  # labels before
             np.add.at(near[k][1], p[:, 0], one[p[:, 1]])  # labels after
-        weights = [np.zeros((width, n)), np.zeros((n, n)), np.zeros((n, n))]
+        expected = [np.zeros((width, n)), np.zeros((n, n)), AGREEMENT * np.eye(n)]
+        weights = [w.copy() for w in expected]
         means, squares = ([np.zeros_like(w) for w in weights] for _ in range(2))
         for step in range(1, steps + 1 if len(labels) else 1):
             logits = looks @ weights[0]
@@ -171,7 +184,7 @@ class SkipChain:
             slopes = [looks.T @ off, *[before.T @ off + (after.T @ off).T for before, after in near.values()]]
             slopes[2] = (slopes[2] + slopes[2].T) / 2  # equal words have no order
             for i, (w, g) in enumerate(zip(weights, slopes)):
-                g = g - decay * w
+                g = g - (decay, decay, SKIP_DECAY)[i] * (w - expected[i])
                 means[i], squares[i] = 0.9 * means[i] + 0.1 * g, 0.99 * squares[i] + 0.01 * g * g
                 w += rate * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.99 ** step)) + 1e-8)
         return cls(*weights)
@@ -179,6 +192,8 @@ class SkipChain:
     def marginals(self, graph: Graph, rounds: int = 30) -> np.ndarray:
         """Label probabilities of every word, by loopy sum-product message passing."""
         own = graph.looks @ self.looks
+        # An address without its at sign, or its four numbers, is none, however alike to one it is.
+        own[graph.looks[:, 8] == 0, 1] = own[graph.looks[:, 10] == 0, 2] = -50
         fixed = graph.labels > 0
         own[fixed] = np.where(np.eye(own.shape[1], dtype=bool)[graph.labels[fixed]], 0, -50)
         source = np.concatenate([graph.chain[:, 0], graph.skip[:, 0], graph.chain[:, 1], graph.skip[:, 1]])
@@ -223,9 +238,13 @@ class SkipChain:
 
 
 def fit_field(docs: DataFrame) -> SkipChain:
-    """Fit the field on at most ``FIT_DOCS`` documents that hold a digit or an at sign."""
-    rows = (docs.select(F.substring(F.col("text").cast("string"), 1, FIT_CHARS).alias("t"))
-            .where(F.col("t").rlike(MARK.pattern)).limit(FIT_DOCS).collect())
+    """Fit the field on at most ``FIT_DOCS`` documents that hold a digit or an at sign.
+
+    They are drawn from the whole table, whose first rows may be of one source.
+    """
+    marked = (docs.select(F.substring(F.col("text").cast("string"), 1, FIT_CHARS).alias("t"))
+              .where(F.col("t").rlike(MARK.pattern)))
+    rows = marked.sample(min(1.0, 0.9 * FIT_DOCS / max(1, marked.count())), seed=3).limit(FIT_DOCS).collect()
     return SkipChain.fit([g for r in rows if (g := Graph.of(r.t, pattern_spans(r.t)))])
 
 

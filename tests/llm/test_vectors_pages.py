@@ -92,6 +92,20 @@ def test_patterns_and_field(spark):
     assert pii.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_skip_links_find_second_mentions():
+    # Made-up numbers: other forms of one mentioned before, and order numbers.
+    random = np.random.default_rng(5)
+    numbers = [f"{a}-{b:04}" for a, b in zip(random.integers(100, 999, 300), random.integers(0, 9999, 300))]
+    filler = [f"Call +1 555-{n} or write a{n}@mail.example.com from 10.0.{i % 250}.7 about order {10 ** 9 + 7919 * i} of {i} roads" for i, n in enumerate(numbers)]
+    field = pii.SkipChain.fit([pii.Graph.of(t, pii.pattern_spans(t)) for t in filler])
+    alone = pii.SkipChain(field.looks, field.chain, np.zeros_like(field.skip))
+    for second in ("5550103824", "555-010-3824"):
+        text = f"Call +1 555-010-3824 by day, and at night {second}; that is for order 8850103999, and again 8850103999."
+        known = pii.pattern_spans(text)
+        assert [(k, text[a:b]) for k, a, b in field.spans(text, known)] == [(3, second)]
+        assert alone.spans(text, known) == []
+
+
 def test_email_span_is_leftmost():
     import re
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
