@@ -66,8 +66,12 @@ class Pair:
 
     def encode(self, texts: list[str]) -> list[pa.Array]:
         """Token ids of ``texts``, one list each."""
-        first = [e.ids for e in self.first.encode_batch([" " + t for t in texts], add_special_tokens=False)]
-        return [pa.array(ids, pa.list_(pa.int32())) for ids in (first, self.second.encode(texts, num_threads=1))]
+        kind, first, second = pa.list_(pa.int32()), [], []
+        for i in range(0, max(1, len(texts)), 10_000):  # an encoding takes far more room than its ids
+            some = texts[i:i + 10_000]
+            first.append(pa.array([e.ids for e in self.first.encode_batch([" " + t for t in some], add_special_tokens=False)], kind))
+            second.append(pa.array(self.second.encode(some, num_threads=1), kind))
+        return [pa.concat_arrays(first), pa.concat_arrays(second)]
 
 
 @functools.lru_cache(maxsize=1)
