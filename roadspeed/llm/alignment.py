@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from roadspeed.llm.common import cut_lineage, new_folder, slices
 
 #: Bytes of text in one block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: White space where cutting at spaces would change tokens.
 JOINED_SPACE = re.compile(r"\s\s|^\s|\s$|▁")
 
