@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -48,6 +49,7 @@ class Pair:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer, pre_tokenizers
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; each thread would keep memory
         self.first = Tokenizer.from_file(first)
         self.first.encode_special_tokens = True  # their strings in a text are ordinary text
         self.second = SentencePieceProcessor(model_file=second)
@@ -193,6 +195,8 @@ def align_tokenizers(docs: DataFrame, first: str, second: str) -> tuple[DataFram
                 found = _block(number, part.column("doc_id").to_pylist(), part.column("text"), tools)
                 yield pa.RecordBatch.from_arrays([pa.array([found[name]], types[kind]) for name, kind in fields], names=[n for n, _ in fields])
                 number += 1
+                del found
+                pa.default_memory_pool().release_unused()
 
     spark = docs.sparkSession
     path = new_folder(spark, "aligned")
