@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -114,6 +115,16 @@ def test_aligned_tokens_equal_plain_comparison(spark):
     assert alignment.align_tokenizers(docs.limit(0), *files)[0].count() == 0
 
 
+def test_blocks_are_read_one_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 20)
+    monkeypatch.setattr(alignment, "new_folder", lambda *_: str(tmp_path / "aligned"))
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(12)], "doc_id long, text string").coalesce(1)
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES]
+    assert alignment.align_tokenizers(docs, *files)[0].count() == 12
+    written = [pq.ParquetFile(f).metadata for f in (tmp_path / "aligned").glob("*.parquet")]
+    assert sum(m.num_rows for m in written) == sum(m.num_row_groups for m in written) == 12
+
+
 def test_principal_components():
     random = np.random.default_rng(0)
     for turn in range(30):
