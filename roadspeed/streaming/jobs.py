@@ -10,7 +10,7 @@ repeating output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -333,18 +333,18 @@ def stream_late_drop_counts(spark: SparkSession, root: str, trigger: str = AVAIL
                             out: str | None = None) -> DataFrame:
     """Readings a window stream over a data folder drops as late, per segment and window.
 
-    With ``available_now`` every landed file is one micro-batch. Nothing is late in the
-    first one, so a folder landed as a single file gives no rows.
+    Files count in the order in which they landed. Nothing is late in the first one, so a
+    folder landed as a single file gives no rows.
     """
     folder = out or job_folder(spark, "stream_late_drop_counts", root)
     query = count_late_drops(spark, table_path(root, "speed_readings"), folder, f"{folder}/checkpoint",
-                             trigger=trigger, max_files=1)
+                             trigger=trigger, by_file=True)
     return read_late_drops(spark, folder) if trigger == AVAILABLE_NOW else query
 
 
 def count_late_drops(spark: SparkSession, landing: str, out: str, checkpoint: str,
                      minutes: int = 5, delay_ms: int = 60_000, trigger: str = "60 seconds",
-                     wait: bool = True, max_files: int = BATCH_FILES):
+                     wait: bool = True, max_files: int = BATCH_FILES, by_file: bool = False):
     """Live counter of the readings a window stream over ``landing`` drops as late.
 
     Every micro-batch records the highest event time so far in ``out/marks``; its rows are
@@ -352,26 +352,34 @@ def count_late_drops(spark: SparkSession, landing: str, out: str, checkpoint: st
     minus the delay), as the window aggregation does, and the late ones are counted
     per segment and window into ``out/counts``. Both are written per batch id, so a
     replayed batch sees the same earlier marks and replaces its own output.
+
+    With ``by_file`` the watermark also moves on after each file, as if every file were a
+    micro-batch, though up to ``max_files`` are read at once. Files count by modification
+    time, then path.
     """
     prepare(spark)
     minutes = check_minutes(minutes)
     stream = read_path_stream(spark, landing, TABLE_SCHEMAS["speed_readings"], max_files)
     marks, counts = f"{out}/marks", f"{out}/counts"
+    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path") if by_file else F.lit(0)
+    valid = readings.valid_readings(stream.withColumn("landed", landed)).select("landed", "tmc_code", "timestamp")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = readings.valid_readings(batch).persist()
+        # All readings of a window that landed together are late, or none is.
+        windows = (batch.groupBy("landed", "tmc_code", window_end_ms("timestamp", minutes).alias("end_ms"))
+                   .agg(F.count("*").alias("dropped"), F.max("timestamp").alias("timestamp")).persist())
         try:
             prior = _prior_mark(spark, marks, batch_id)
-            _write_mark(valid, prior, marks, batch_id)
-            if prior is None:
-                return
-            late = valid.filter(window_end_ms("timestamp", minutes) <= F.lit(prior - delay_ms))
-            write_batch(late.groupBy("tmc_code", window_end_ms("timestamp", minutes).alias("end_ms"))
-                        .agg(F.count("*").alias("dropped")), counts, batch_id)
+            _write_mark(windows, prior, marks, batch_id)
+            earlier = Window.orderBy("landed").rowsBetween(Window.unboundedPreceding, -1)
+            files = windows.groupBy("landed").agg(F.max("timestamp").alias("latest"))  # at most ``max_files`` rows
+            before = files.select("landed", F.greatest(F.max("latest").over(earlier), F.lit(prior).cast("long")).alias("before"))
+            late = windows.join(F.broadcast(before), "landed").filter(F.col("end_ms") <= F.col("before") - delay_ms)
+            write_batch(late.groupBy("tmc_code", "end_ms").agg(F.sum("dropped").alias("dropped")), counts, batch_id)
         finally:
-            valid.unpersist()
+            windows.unpersist()
 
-    return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
+    return run_foreach_batch(valid, handle, checkpoint, trigger, wait=wait)
 
 
 def _prior_mark(spark: SparkSession, marks: str, batch_id: int):

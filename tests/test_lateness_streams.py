@@ -111,6 +111,23 @@ def test_live_late_drop_counter(spark):
     assert got == [(1, T0 + 5 * 60000, 1)]
 
 
+def test_late_drops_of_many_files_take_one_batch(spark, tmp_path):
+    # Made-up readings: each file but the first brings one whose window an earlier file has closed.
+    from roadspeed import schemas
+    folder = tmp_path / "speed_readings.parquet"
+    folder.mkdir()
+    for i in range(4):
+        rows = [(2 * i, "m", T0 + i * 600_000, 7.0, 51.0, 30.0, 1), (2 * i + 1, "m", T0 + (i - 2) * 600_000, 7.0, 51.0, 30.0, 1)]
+        df = spark.createDataFrame(rows, "seq long, mid string, timestamp long, lon double, lat double, speed double, tmc_code int")
+        df = df.withColumn("arrived_at", F.timestamp_millis("timestamp"))
+        df.select([F.col(f.name).cast(f.dataType) for f in schemas.SPEED_READINGS.fields]).toPandas().to_parquet(
+            folder / f"{9 - i}.parquet", coerce_timestamps="us")
+        os.utime(folder / f"{9 - i}.parquet", (1_000_000 + i * 60, 1_000_000 + i * 60))
+    found = jobs.stream_late_drop_counts(spark, str(tmp_path), out=str(tmp_path / "out")).collect()
+    assert {(int(r.window_end.timestamp() * 1000), r.dropped) for r in found} == {(T0 + i * 600_000 - 300_000, 1) for i in range(3)}
+    assert len(list((tmp_path / "out" / "marks").glob("batch=*"))) == 1
+
+
 def test_distinct_stream_over_several_batches(spark):
     # Made-up readings landed in three files: copies of one identity arrive in the
     # same file and in a later one; a copy far behind the watermark arrives last.
