@@ -27,6 +27,8 @@ AVAILABLE_NOW = "available_now"
 # Files of one micro-batch of the jobs that handle rows one by one, so that a long
 # backlog is worked off in parts.
 BATCH_FILES = 1000
+# A raw response is a file of some KB. A micro-batch costs seconds whatever it holds, so it takes many of them.
+BATCH_RESPONSES = 100_000
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:

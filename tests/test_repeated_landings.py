@@ -89,6 +89,17 @@ def test_raw_responses(spark, tmp_path):
     assert {(r.snapshot_id, r.reason) for r in bad} == {(3, "parse"), (4, "parse")} and len(bad) == 2
 
 
+def test_many_responses_are_one_batch(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(1001):
+        (tmp_path / "in" / f"{i}.json").write_text(BODY % ('"m"', "1", "2"))
+    places = str(tmp_path / "places")
+    spark.createDataFrame([("1", 1.0, 2.0, 0, None, None)], schemas.TMC_LOCATIONS).write.parquet(places)
+    found = plans.ingest_responses(spark, str(tmp_path / "in"), places, r"/([0-9]+)[.]json", str(tmp_path / "out"))
+    assert sorted(r.snapshot_id for r in found.collect()) == list(range(1001))
+    assert len(list((tmp_path / "out" / "log").glob("producer=*/batch=*"))) == 1
+
+
 def test_history_keeps_old_places(spark):
     places = spark.createDataFrame([("1", 1.0, 1.0, 0, None, None), ("1", 2.0, 2.0, 1772409600000, None, None),
                                     ("1", 3.0, 3.0, 1772409600001, None, None), ("2", 4.0, 4.0, 1772409600001, None, None)] * 2,
